@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import expenses, reports
+from tidemark.operators import cdc
+from tidemark.plans import checks, expenses, lookups, reports, sketches
 from tidemark.plans.expenses import Feeds, Model
+from tidemark.sources.feeds import read_fx_rates
 from tidemark.sources.storage import publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
@@ -21,6 +23,8 @@ from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 # The running card statement: a claim with versions across the whole span.
 DEFAULT_CLAIM = "CLM-000000000000"
+# Default capture time for time travel over the claim feed.
+DEFAULT_STATE_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59)
 
 
 def store_root(spark: SparkSession) -> str:
@@ -149,3 +153,163 @@ def claim_status_history(spark: SparkSession, feed_dir: str, claim_id: str = DEF
         expenses.claim_changes(claims_history), expenses.first_approvals(claims_history)
     )
     return reports.claim_status_history(changes, claim_id)
+
+
+# Data-quality checks.
+def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_not_null(model(spark, feed_dir))
+
+
+def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_unique(model(spark, feed_dir))
+
+
+def check_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_relationships(model(spark, feed_dir))
+
+
+def expense_data_tests(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.expense_data_tests(model(spark, feed_dir))
+
+
+def check_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_orphans(model(spark, feed_dir))
+
+
+def check_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_reconciliation(model(spark, feed_dir))
+
+
+def check_value_loss(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_value_loss(model(spark, feed_dir))
+
+
+def check_version_ties(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_version_ties(model(spark, feed_dir))
+
+
+def check_late_captures(spark: SparkSession, feed_dir: str, lag_seconds: int = 3600) -> DataFrame:
+    return checks.check_late_captures(model(spark, feed_dir), lag_seconds)
+
+
+def check_duplicate_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_duplicate_versions(model(spark, feed_dir))
+
+
+def check_manager_references(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_manager_references(model(spark, feed_dir))
+
+
+# Feed-level operators.
+def claims_current_by_commit_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return cdc.current_by_sequence(cdc.stage(model(spark, feed_dir).feeds.claims, CLAIMS, keep_sequence=True), CLAIMS)
+
+
+def claims_state_as_of(spark: SparkSession, feed_dir: str, as_of: dt.datetime = DEFAULT_STATE_AS_OF) -> DataFrame:
+    staged = cdc.stage(model(spark, feed_dir).feeds.claims, CLAIMS, keep_sequence=True)
+    return cdc.state_as_of(staged, CLAIMS, F.lit(as_of).cast("timestamp_ntz"))
+
+
+def history_deleted_flag(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return cdc.ever_deleted(model(spark, feed_dir).history(CLAIMS), "claim_id").select(
+        "claim_id", "version_number", "valid_from", "valid_to", "status", "is_deleted", "was_ever_deleted"
+    )
+
+
+def dedupe_redeliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Removes exact redeliveries from the claim feed and stores the result as a table."""
+    claims = model(spark, feed_dir).feeds.claims
+    return publish_table(cdc.distinct_rows(claims), store_root(spark), "clean", "raw_expense_claims_distinct")
+
+
+def employee_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    hist = model(spark, feed_dir).history(EMPLOYEES, keep_sequence=True)
+    return cdc.change_log(hist, EMPLOYEES, list(EMPLOYEES.tracked)).select(
+        F.col("entity_id").alias("employee_id"), "changed_field", "previous_value", "current_value", "valid_from"
+    )
+
+
+def supplier_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    hist = model(spark, feed_dir).history(SUPPLIERS, keep_sequence=True)
+    return cdc.change_log(hist, SUPPLIERS, list(SUPPLIERS.tracked)).select(
+        F.col("entity_id").alias("supplier_id"), "changed_field", "previous_value", "current_value", "valid_from"
+    )
+
+
+# Lifecycle reports.
+def monthly_spend_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return reports.monthly_spend_by_department(model(spark, feed_dir).claim_fact())
+
+
+def awaiting_payment_aging(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return reports.awaiting_payment_aging(model(spark, feed_dir).claim_fact(), as_of)
+
+
+def approval_cycle_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return reports.approval_cycle_times(model(spark, feed_dir).milestones())
+
+
+def post_approval_edits_by_employee(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return reports.post_approval_edits_by_employee(reports.changes_after_approval(m.audit_log()), m.claim_fact())
+
+
+def missing_receipts_on_paid_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return reports.missing_receipts_on_paid_claims(m.current(LINE_ITEMS), m.claim_fact())
+
+
+def top_suppliers_by_spend(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFrame:
+    return reports.top_suppliers_by_spend(model(spark, feed_dir).claim_fact(), top)
+
+
+def claims_by_calendar(
+    spark: SparkSession, feed_dir: str, start_date: dt.date = dt.date(2022, 1, 1), end_date: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    return reports.claims_by_calendar(model(spark, feed_dir).claim_fact(), start_date, end_date)
+
+
+# Point-in-time lookups.
+def department_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return lookups.department_as_of_approval(m.claim_fact(), m.history(EMPLOYEES, keep_sequence=True))
+
+
+def supplier_category_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return lookups.supplier_category_as_of_approval(m.claim_fact(), m.history(SUPPLIERS, keep_sequence=True))
+
+
+def spend_by_department_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    fact = m.claim_fact()
+    departments = lookups.department_as_of_approval(fact, m.history(EMPLOYEES, keep_sequence=True))
+    return lookups.spend_by_department_as_of_approval(fact, departments)
+
+
+def line_versions_with_claim_status(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return lookups.line_versions_with_claim_status(m.history(LINE_ITEMS), m.history(CLAIMS, keep_sequence=True))
+
+
+def claims_fx_converted(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return lookups.claims_fx_converted(model(spark, feed_dir).claim_fact(), read_fx_rates(spark, feed_dir))
+
+
+def spend_by_department_in_gbp(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    fact = model(spark, feed_dir).claim_fact()
+    converted = lookups.claims_fx_converted(fact, read_fx_rates(spark, feed_dir))
+    return lookups.spend_by_department_in_gbp(fact, converted, as_of)
+
+
+# Sketches: approximate answers within stated error bounds.
+def approx_claim_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sketches.amount_quantiles(model(spark, feed_dir).claim_fact())
+
+
+def approx_distinct_claimants_by_supplier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sketches.distinct_claimants(model(spark, feed_dir).current(CLAIMS))
+
+
+def approx_capture_latency_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return sketches.capture_latency_quantiles(model(spark, feed_dir).feeds)

@@ -90,3 +90,106 @@ def claim_status_history(audit: DataFrame, claim_id: str) -> DataFrame:
         .select("claim_id", "changed_field", "current_value", "valid_from")
         .orderBy(F.col("valid_from").desc_nulls_last())
     )
+
+
+def monthly_spend_by_department(fact: DataFrame) -> DataFrame:
+    """Approved spend per month of first approval and department; later payment or deletion does not move it."""
+    return (
+        fact.where(F.col("approved_at").isNotNull())
+        .groupBy(F.trunc(F.to_date("approved_at"), "month").alias("month"), "employee_department")
+        .agg(F.count(F.lit(1)).alias("approved_claims"), money_sum("total_amount").alias("approved_spend"))
+    )
+
+
+def awaiting_payment_aging(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Claims awaiting payment approved on or before ``as_of``, with calendar days waited."""
+    day = F.lit(as_of)
+    return fact.where(F.col("is_awaiting_payment") & (F.to_date("approved_at") <= day)).select(
+        "claim_id", "employee_department", "total_amount", "currency", "approved_at",
+        F.datediff(day, F.to_date("approved_at")).alias("days_waiting"),
+    )
+
+
+def approval_cycle_times(milestones: DataFrame) -> DataFrame:
+    """Seconds from first submission to first approval and from first approval to first payment.
+
+    Differences are not clamped: steps recorded out of order give negative values.
+    """
+    from tidemark.operators.quality import whole_seconds
+
+    return milestones.where(F.col("first_approved_at").isNotNull()).select(
+        "claim_id", "first_submitted_at", "first_approved_at", "first_paid_at",
+        whole_seconds(F.col("first_submitted_at"), F.col("first_approved_at")).alias("submit_to_approve_seconds"),
+        whole_seconds(F.col("first_approved_at"), F.col("first_paid_at")).alias("approve_to_pay_seconds"),
+    )
+
+
+def post_approval_edits_by_employee(changes: DataFrame, fact: DataFrame) -> DataFrame:
+    """Changes after first approval per claimant: edits, distinct claims and the latest edit."""
+    owners = fact.select("claim_id", "employee_id")
+    return (
+        changes.join(owners, "claim_id", "left")
+        .groupBy("employee_id")
+        .agg(
+            F.count(F.lit(1)).alias("edits"),
+            F.count_distinct("claim_id").alias("claims"),
+            F.max("valid_from").alias("last_edit_at"),
+        )
+    )
+
+
+def missing_receipts_on_paid_claims(lines_current: DataFrame, fact: DataFrame) -> DataFrame:
+    """Live current lines with a NULL receipt on claims that have a payment milestone."""
+    paid = fact.where(F.col("paid_at").isNotNull()).select("claim_id", "paid_at")
+    return (
+        lines_current.where(~F.col("is_deleted") & F.col("receipt_url").isNull())
+        .join(paid, "claim_id", "inner")
+        .select("claim_id", "line_item_id", "amount", "paid_at")
+    )
+
+
+def top_suppliers_by_spend(fact: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` suppliers by approved and paid spend (a top-k report; ties broken by supplier id)."""
+    return (
+        fact.where(F.col("latest_status").isin(*SPEND_STATUSES) & F.col("supplier_id").isNotNull())
+        .groupBy("supplier_id")
+        .agg(
+            F.first("supplier_name", ignorenulls=True).alias("supplier_name"),
+            F.first("supplier_category", ignorenulls=True).alias("supplier_category"),
+            F.count(F.lit(1)).alias("claims"),
+            money_sum("total_amount").alias("spend"),
+        )
+        .orderBy(F.col("spend").desc_nulls_last(), F.col("supplier_id").asc())
+        .limit(top)
+    )
+
+
+def claims_by_calendar(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily approvals and payments for every date in [start, end], zero on empty days.
+
+    Approvals and payments are aggregated per day first (partial combine),
+    then joined to the generated calendar, which is one row per day and so
+    bounded by the range, not by the data.
+    """
+    spark = fact.sparkSession
+    days = spark.range(0, (end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+
+    def daily(milestone: str, prefix: str) -> DataFrame:
+        return (
+            fact.where(F.col(milestone).isNotNull())
+            .groupBy(F.to_date(milestone).alias("date"))
+            .agg(F.count(F.lit(1)).alias(f"{prefix}_claims"), money_sum("total_amount").alias(f"{prefix}_amount"))
+        )
+
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (
+        days.join(daily("approved_at", "approved"), "date", "left")
+        .join(daily("paid_at", "paid"), "date", "left")
+        .select(
+            "date",
+            F.coalesce("approved_claims", F.lit(0)).cast("long").alias("approved_claims"),
+            F.coalesce("approved_amount", zero).alias("approved_amount"),
+            F.coalesce("paid_claims", F.lit(0)).cast("long").alias("paid_claims"),
+            F.coalesce("paid_amount", zero).alias("paid_amount"),
+        )
+    )
