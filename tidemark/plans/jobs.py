@@ -8,12 +8,14 @@ Jobs that store tables write them under the session's warehouse folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
-from tidemark.plans import checks, expenses, lookups, reports, sketches
+from tidemark.plans import checks, expenses, lookups, maintenance, organisation, reports, sketches
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.sources.feeds import read_fx_rates
 from tidemark.sources.storage import publish_table, publish_view, warehouse
@@ -27,6 +29,12 @@ DEFAULT_CLAIM = "CLM-000000000000"
 DEFAULT_STATE_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59)
 
 
+SNAPSHOT_COLUMNS = [
+    "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
+    "created_at", "updated_at", "_sdc_extracted_at", "is_deleted", "valid_from", "valid_to",
+]
+
+
 def store_root(spark: SparkSession) -> str:
     return f"{warehouse(spark)}/tidemark"
 
@@ -313,3 +321,53 @@ def approx_distinct_claimants_by_supplier(spark: SparkSession, feed_dir: str) ->
 
 def approx_capture_latency_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sketches.capture_latency_quantiles(model(spark, feed_dir).feeds)
+
+
+# Reporting lines.
+def management_chain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return organisation.management_chain(organisation.manager_walks(model(spark, feed_dir).current(EMPLOYEES)))
+
+
+def check_manager_cycles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return organisation.check_manager_cycles(organisation.manager_walks(model(spark, feed_dir).current(EMPLOYEES)))
+
+
+def spend_by_management_subtree(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return organisation.spend_by_management_subtree(organisation.manager_walks(m.current(EMPLOYEES)), m.claim_fact())
+
+
+# Incremental upkeep.  Each job keeps its state under a folder of its own per feed folder.
+def _state_root(spark: SparkSession, feed_dir: str, job: str) -> str:
+    tag = hashlib.sha1(feed_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{store_root(spark)}/incremental/{tag}/{job}"
+
+
+def incremental_history_append(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Streams the landed claim files into the append-only history store and returns it."""
+    root = _state_root(spark, feed_dir, "claim_history")
+    stored = maintenance.append_claim_history(
+        spark, feed_dir, f"{CLAIMS.name}*.parquet", f"{root}/store", f"{root}/stream-checkpoint"
+    )
+    return stored.select(*maintenance.CLOSED_HISTORY_COLUMNS[:-2])
+
+
+def close_intervals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return maintenance.closed_claim_history(incremental_history_append(spark, feed_dir))
+
+
+def snapshot_scd2(spark: SparkSession, feed_dir: str) -> DataFrame:
+    path = f"{_state_root(spark, feed_dir, 'claim_snapshot')}/snapshot"
+    return maintenance.snapshot_history(spark, model(spark, feed_dir).feeds.claims, path).select(
+        *SNAPSHOT_COLUMNS
+    )
+
+
+def incremental_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, f"audit-{uuid.uuid4().hex[:8]}")
+    return maintenance.incremental_audit_log(spark, model(spark, feed_dir).feeds, root)
+
+
+def incremental_claim_fact_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, f"fact-{uuid.uuid4().hex[:8]}")
+    return maintenance.incremental_claim_fact(spark, model(spark, feed_dir).feeds, root)
