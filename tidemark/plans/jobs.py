@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import cdc
 from tidemark.plans import checks, expenses, lookups, maintenance, organisation, reports, sketches
 from tidemark.plans.expenses import Feeds, Model
+from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates
+from tidemark.streaming import feeds as streams
 from tidemark.sources.storage import publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
@@ -29,6 +31,10 @@ DEFAULT_CLAIM = "CLM-000000000000"
 DEFAULT_STATE_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59)
 
 
+CURRENT_CLAIM_COLUMNS = [
+    "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
+    "created_at", "updated_at", "_sdc_extracted_at", "is_deleted",
+]
 SNAPSHOT_COLUMNS = [
     "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
     "created_at", "updated_at", "_sdc_extracted_at", "is_deleted", "valid_from", "valid_to",
@@ -371,3 +377,40 @@ def incremental_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
 def incremental_claim_fact_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     root = _state_root(spark, feed_dir, f"fact-{uuid.uuid4().hex[:8]}")
     return maintenance.incremental_claim_fact(spark, model(spark, feed_dir).feeds, root)
+
+
+# Streaming jobs over the landed feed files.
+def streaming_current_state(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, "stream_current_claims")
+    table = KeyedTable(spark, f"{root}/table", "claim_id")
+    stream = streams.read_stream(spark, feed_dir, CLAIMS)
+    streams.run_upserts(streams.current_state_stream(stream, CLAIMS), table, streams.shape_current(CLAIMS), f"{root}/checkpoint")
+    return table.read().select(*CURRENT_CLAIM_COLUMNS)
+
+
+def streaming_awaiting_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, "stream_awaiting_payment")
+    table = KeyedTable(spark, f"{root}/table", "claim_id")
+    stream = streams.read_stream(spark, feed_dir, CLAIMS)
+    streams.run_upserts(streams.awaiting_stream(stream, CLAIMS), table, streams.shape_awaiting(CLAIMS), f"{root}/checkpoint")
+    return table.read().where(F.col("is_awaiting_payment")).select(
+        "claim_id", "latest_status", "total_amount", "is_awaiting_payment"
+    )
+
+
+def streaming_capture_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, "stream_capture_quality")
+    table = KeyedTable(spark, f"{root}/table", "feed_day")
+    sources = {s.name: (streams.read_stream(spark, feed_dir, s), s) for s in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)}
+    streams.run_upserts(streams.quality_stream(sources), table, streams.shape_quality, f"{root}/checkpoint")
+    return table.read().drop("feed_day")
+
+
+def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    root = _state_root(spark, feed_dir, "stream_audit_log")
+    stores = maintenance.ExpenseStores(spark, f"{root}/state")
+    streams.audit_log_stream(
+        spark, streams.read_stream(spark, feed_dir, CLAIMS), streams.read_stream(spark, feed_dir, LINE_ITEMS),
+        stores, f"{root}/checkpoint",
+    )
+    return stores.audit.read().select(*expenses.AUDIT_COLUMNS)

@@ -100,10 +100,16 @@ def audit_touched_claims(lines: DataFrame, batch_claims: DataFrame, batch_lines:
     return batch_claims.select("claim_id").unionByName(ever).distinct()
 
 
-def refresh_audit_log(stores: ExpenseStores, batch_claims: DataFrame, batch_lines: DataFrame) -> None:
+def refresh_audit_log(
+    stores: ExpenseStores, batch_claims: DataFrame, batch_lines: DataFrame, label: str | None = None
+) -> None:
     """Lands a batch and recomputes the audit rows of the claims it touches."""
-    stores.feeds[CLAIMS.name].land(batch_claims)
-    stores.feeds[LINE_ITEMS.name].land(batch_lines)
+    stores.feeds[CLAIMS.name].land(batch_claims, label)
+    stores.feeds[LINE_ITEMS.name].land(batch_lines, label)
+    if not stores.audit.exists():
+        claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
+        stores.audit.overwrite(expenses.fct_expense_claim_audit_log(_history(claims, CLAIMS), _history(lines, LINE_ITEMS)))
+        return
     claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
     keys = audit_touched_claims(lines, batch_claims, batch_lines).cache()
     key_match = F.col("claim_id").eqNullSafe(F.col("_k"))
