@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
-from tidemark.plans import checks, expenses, lookups, maintenance, organisation, reports, sketches
+from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates
@@ -414,3 +414,22 @@ def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
         stores, f"{root}/checkpoint",
     )
     return stores.audit.read().select(*expenses.AUDIT_COLUMNS)
+
+
+def claim_rejection_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rejection probability of each claim awaiting a decision, learned from decided claims."""
+    m = model(spark, feed_dir)
+    features = risk.claim_features(m.claim_fact(), m.milestones(), m.current(LINE_ITEMS)).persist()
+    fitted = risk.fit(features)
+    return risk.score(fitted, features)
+
+
+# Landing.
+def load_raw_feeds(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Lands the four feeds as typed raw tables, replaced in full, and reports what was loaded."""
+    return landing.load_raw_feeds(spark, feed_dir, store_root(spark), fmt)
+
+
+def validate_feed_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Splits each feed into accepted rows and quarantined rows failing its required-column tests."""
+    return landing.quarantine_feeds(model(spark, feed_dir).feeds, store_root(spark))
