@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
@@ -137,13 +137,6 @@ def fct_expense_claims(
     )
 
 
-def claim_changes(claims_history: DataFrame) -> DataFrame:
-    """Status and total changes and deletions of claims, as audit rows without the approval flags."""
-    return cdc.change_log(
-        claims_history, CLAIMS, ["status", "total_amount"], added_ids=[], carry=["claim_id"]
-    ).withColumn("entity_type", F.lit("claim"))
-
-
 def line_changes(lines_history: DataFrame) -> DataFrame:
     """Line field changes, additions and deletions as audit rows.
 
@@ -159,12 +152,9 @@ def line_changes(lines_history: DataFrame) -> DataFrame:
     ).withColumn("entity_type", F.lit("line_item"))
 
 
-def flag_after_approval(changes: DataFrame, first_approved: DataFrame) -> DataFrame:
-    """Attaches each claim's first approval and flags later changes and the approved-to-paid step.
-
-    Both flags follow SQL three-valued logic.
-    """
-    return changes.join(first_approved, "claim_id", "left").select(
+def _flags(changes: DataFrame) -> DataFrame:
+    """Adds the two approval flags, in SQL three-valued logic, to rows carrying ``first_approved_at``."""
+    return changes.select(
         "claim_id", "entity_type", "entity_id", "changed_field", "previous_value", "current_value",
         "valid_from", "first_approved_at",
         (F.col("first_approved_at").isNotNull() & (F.col("valid_from") > F.col("first_approved_at"))).alias(
@@ -178,20 +168,39 @@ def flag_after_approval(changes: DataFrame, first_approved: DataFrame) -> DataFr
     )
 
 
+def flag_after_approval(changes: DataFrame, first_approved: DataFrame) -> DataFrame:
+    """Attaches each claim's first approval (left join) and flags later changes and the approved-to-paid step."""
+    return _flags(changes.join(first_approved, "claim_id", "left"))
+
+
 def first_approvals(claims_history: DataFrame) -> DataFrame:
     return cdc.milestones(claims_history, "claim_id", {"first_approved_at": F.col("status") == "approved"})
 
 
+def first_approval_over_claim() -> Column:
+    """Each claim version's first approval, as a window over the claim's versions."""
+    approved = (F.col("status") == "approved") & ~F.col("is_deleted")
+    return F.min(F.when(approved, F.col("valid_from"))).over(Window.partitionBy("claim_id"))
+
+
+def claim_audit_rows(claims_history: DataFrame) -> DataFrame:
+    """Claim rows of the audit log: the first approval comes from a window over the same claim partition
+    as the change pairing, so this side needs neither a join nor a second scan."""
+    with_approval = claims_history.withColumn("first_approved_at", first_approval_over_claim())
+    changes = cdc.change_log(
+        with_approval, CLAIMS, ["status", "total_amount"], added_ids=[], carry=["claim_id", "first_approved_at"]
+    ).withColumn("entity_type", F.lit("claim"))
+    return _flags(changes)
+
+
 def fct_expense_claim_audit_log(claims_history: DataFrame, lines_history: DataFrame) -> DataFrame:
     """Field-level audit log of claims and their lines (histories must carry the log position).
 
-    Claim rows meet the first approvals without a shuffle, since both come
-    from the claim history partitioned by claim; line rows are shuffled once
-    by claim, where adaptive execution splits the claim that holds many lines.
+    Line rows are shuffled once by claim to meet the claims' first approvals,
+    where adaptive execution splits a claim that holds many lines.
     """
-    approvals = first_approvals(claims_history)
-    claims = flag_after_approval(claim_changes(claims_history), approvals)
-    lines = flag_after_approval(line_changes(lines_history), approvals)
+    claims = claim_audit_rows(claims_history)
+    lines = flag_after_approval(line_changes(lines_history), first_approvals(claims_history))
     return claims.unionByName(lines)
 
 

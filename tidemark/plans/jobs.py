@@ -162,11 +162,7 @@ def changes_after_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
 def claim_status_history(spark: SparkSession, feed_dir: str, claim_id: str = DEFAULT_CLAIM) -> DataFrame:
     """Status changes of one claim; only the claim side of the audit log can hold them."""
     m = model(spark, feed_dir)
-    claims_history = m.history(CLAIMS, keep_sequence=True)
-    changes = expenses.flag_after_approval(
-        expenses.claim_changes(claims_history), expenses.first_approvals(claims_history)
-    )
-    return reports.claim_status_history(changes, claim_id)
+    return reports.claim_status_history(expenses.claim_audit_rows(m.history(CLAIMS, keep_sequence=True)), claim_id)
 
 
 # Data-quality checks.
