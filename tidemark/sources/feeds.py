@@ -28,18 +28,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.csv(
-            path,
-            schema=schema,
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            nullValue="",
-            emptyValue=None,
-            timestampNTZFormat=TIMESTAMP_FORMAT,
-            multiLine=True,
-            escape='"',
-        )
+        options = {
+            "header": "true",
+            "enforceSchema": "false",
+            "mode": "FAILFAST",
+            "nullValue": "",
+            "timestampNTZFormat": TIMESTAMP_FORMAT,
+            "multiLine": "true",
+            "escape": '"',
+        }
+        return spark.read.schema(schema).options(**options).csv(path)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported feed format {fmt!r}")
