@@ -16,6 +16,9 @@ from tidemark.operators.incremental import FeedStore, KeyedTable
 from tidemark.plans import expenses
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS, FeedSpec
 
+# Landing label of the rows loaded before the first daily batch.
+BACKFILL = "backfill"
+
 CLOSED_HISTORY_COLUMNS = [
     "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
     "created_at", "updated_at", "valid_from", "_sdc_lsn", "is_deleted", "valid_to", "version_number",
@@ -155,8 +158,8 @@ def incremental_audit_log(spark: SparkSession, feeds: expenses.Feeds, root: str,
     stores = ExpenseStores(spark, root)
     last = feeds.claims.select(_day(CLAIMS).alias("d")).unionByName(feeds.line_items.select(_day(LINE_ITEMS).alias("d"))).agg(F.max("d")).first()[0]
     cutoff = F.date_sub(F.lit(last), daily_batches)
-    stores.feeds[CLAIMS.name].land(feeds.claims.where(_day(CLAIMS) <= cutoff))
-    stores.feeds[LINE_ITEMS.name].land(feeds.line_items.where(_day(LINE_ITEMS) <= cutoff))
+    stores.feeds[CLAIMS.name].land(feeds.claims.where(_day(CLAIMS) <= cutoff), BACKFILL)
+    stores.feeds[LINE_ITEMS.name].land(feeds.line_items.where(_day(LINE_ITEMS) <= cutoff), BACKFILL)
     stores.audit.overwrite(
         expenses.fct_expense_claim_audit_log(_history(stores.feed(CLAIMS), CLAIMS), _history(stores.feed(LINE_ITEMS), LINE_ITEMS))
     )
@@ -177,7 +180,7 @@ def incremental_claim_fact(spark: SparkSession, feeds: expenses.Feeds, root: str
     last = days.agg(F.max("d")).first()[0]
     cutoff = F.date_sub(F.lit(last), daily_batches)
     for spec in specs:
-        stores.feeds[spec.name].land(feeds.of(spec).where(_day(spec) <= cutoff))
+        stores.feeds[spec.name].land(feeds.of(spec).where(_day(spec) <= cutoff), BACKFILL)
     stores.fact.overwrite(stores.model().claim_fact())
     for offset in range(daily_batches - 1, -1, -1):
         on = F.date_sub(F.lit(last), offset)

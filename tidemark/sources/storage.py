@@ -21,16 +21,14 @@ def warehouse(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be set on the session (on a cluster it is shared
-    storage); the SparkContext is pointed at it when it is not yet.
+    On a cluster this names shared storage.  Where the session leaves it
+    unset, a folder under the warehouse (also shared) is used instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
