@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC = [
@@ -55,11 +55,18 @@ def claim_features(fact: DataFrame, milestones: DataFrame, lines_current: DataFr
     label = F.coalesce(F.col("_rejected"), F.lit(0))
     decided = F.coalesce(F.col("_decided"), F.lit(0)) == 1
     base = base.withColumn("label", label.cast("double")).withColumn("decided", decided)
-    # Leave-one-out rejection rate of the claimant over decided claims.
-    by_claimant = Window.partitionBy("employee_id")
+    # Leave-one-out rejection rate of the claimant over decided claims.  Totals per
+    # claimant come from a grouped aggregation (combined map-side, so a claimant
+    # with many claims is never gathered into one task) joined back by claimant.
     own = F.when(F.col("decided"), F.col("label")).otherwise(F.lit(0.0))
-    n_decided = F.sum(F.col("decided").cast("double")).over(by_claimant) - F.col("decided").cast("double")
-    n_rejected = F.sum(own).over(by_claimant) - own
+    totals = base.groupBy("employee_id").agg(
+        F.sum(F.col("decided").cast("double")).alias("_all_decided"),
+        F.sum(own).alias("_all_rejected"),
+        F.count(F.lit(1)).alias("_all_claims"),
+    )
+    base = base.join(totals, base["employee_id"].eqNullSafe(totals["employee_id"]), "left").drop(totals["employee_id"])
+    n_decided = F.col("_all_decided") - F.col("decided").cast("double")
+    n_rejected = F.col("_all_rejected") - own
     return base.select(
         "claim_id", "employee_id", "supplier_id", "total_amount", "latest_status", "label", "decided",
         F.log1p(F.greatest(F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
@@ -69,7 +76,7 @@ def claim_features(fact: DataFrame, milestones: DataFrame, lines_current: DataFr
         F.coalesce("line_categories", F.lit(0)).cast("double").alias("line_categories"),
         F.col("supplier_id").isNull().cast("double").alias("no_supplier"),
         F.when(n_decided > 0, (n_rejected + 1) / (n_decided + 2)).otherwise(F.lit(0.5)).alias("claimant_reject_rate"),
-        F.log1p(F.count(F.lit(1)).over(by_claimant).cast("double")).alias("claimant_claims"),
+        F.log1p(F.col("_all_claims").cast("double")).alias("claimant_claims"),
         F.coalesce("supplier_category", F.lit("(none)")).alias("supplier_category"),
         F.coalesce("employee_department", F.lit("(none)")).alias("employee_department"),
     )
