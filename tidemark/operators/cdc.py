@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import as_text, business_order, capture_order, changed, is_deleted
+from tidemark.functions.columns import as_text, capture_order, changed, is_deleted
+from tidemark.operators import sequence
 from tidemark.spec import FeedSpec
 
 
@@ -75,40 +76,62 @@ def state_as_of(feed: DataFrame, spec: FeedSpec, as_of: Column) -> DataFrame:
     return current_state(feed.where(F.col(spec.capture_time) <= as_of), spec)
 
 
-def history(feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False) -> DataFrame:
+def history(
+    feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False, share: float | None = sequence.HOT_SHARE
+) -> DataFrame:
     """Version history as validity intervals (type-2), one row per feed row.
 
     ``valid_from`` is the business time of the version and ``valid_to`` the
     business time of the next version in business order (NULL on the last).
-    ``version_number`` counts versions from 1 in capture order.  Both windows
-    share the key partitioning, so the plan has one shuffle and two sorts.
-    Exact copies tie on every order column; using the version number as the
-    final business-order tie-breaker gives the lower number to the copy that
-    comes first, so the zero-length interval lands on it.
+    ``version_number`` counts versions from 1 in capture order.  Both orders
+    share the key partitioning, so the plan has one shuffle and two sorts;
+    keys holding at least ``share`` of the rows are split by time bucket
+    (see ``tidemark.operators.sequence``).  Exact copies tie on every order
+    column; using the version number as the final business-order tie-breaker
+    gives the lower number to the copy that comes first, so the zero-length
+    interval lands on it.
     """
-    by_key = Window.partitionBy(spec.key)
-    numbered = feed.withColumn(
-        "version_number", F.row_number().over(by_key.orderBy(*capture_order(spec))).cast(T.LongType())
+    ext, upd, seq = spec.capture_time, spec.business_time, spec.sequence
+    hot = sequence.hot_keys(feed, spec.key, share)
+    numbered = sequence.ordered(
+        feed, spec.key, [(ext, False), (upd, True), (seq, False)], sequence.hour_bucket(F.col(ext)),
+        number="version_number", hot=hot,
+    )
+    out = sequence.ordered(
+        numbered, spec.key, [(upd, True), (ext, False), (seq, False), ("version_number", False)],
+        sequence.hour_bucket(F.col(upd)), leads={"valid_to": upd}, hot=hot,
     )
-    in_business_order = by_key.orderBy(*business_order(spec), F.col("version_number").asc())
-    out = numbered.withColumn("valid_to", F.lead(spec.business_time).over(in_business_order))
     columns = [
         *[F.col(c) for c in spec.leading_names],
         F.col("created_at"),
-        F.col(spec.business_time).alias("valid_from"),
+        F.col(upd).alias("valid_from"),
         F.col("valid_to"),
-        F.col(spec.capture_time),
+        F.col(ext),
         F.col("version_number"),
         is_deleted(spec).alias("is_deleted"),
     ]
     if keep_sequence:
-        columns.append(F.col(spec.sequence))
+        columns.append(F.col(seq))
     return out.select(*columns)
 
 
+def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str], share: float | None = sequence.HOT_SHARE) -> DataFrame:
+    """Adds ``_prev_<c>`` for each column: its value on the key's previous version in business order."""
+    order = [("valid_from", True), (spec.capture_time, False), (spec.sequence, False)]
+    return sequence.ordered(
+        hist, spec.key, order, sequence.hour_bucket(F.col("valid_from")),
+        lags={f"_prev_{c}": c for c in columns}, share=share,
+    )
+
+
 def ever_deleted(hist: DataFrame, key: str) -> DataFrame:
-    """Adds ``was_ever_deleted``: true on every version of a key that has any tombstone."""
-    return hist.withColumn("was_ever_deleted", F.bool_or("is_deleted").over(Window.partitionBy(key)))
+    """Adds ``was_ever_deleted``: true on every version of a key that has any tombstone.
+
+    The flag comes from a grouped aggregation joined back by key, so a key
+    with many versions is combined map-side rather than held in one window.
+    """
+    flags = hist.groupBy(key).agg(F.bool_or("is_deleted").alias("was_ever_deleted"))
+    return hist.join(flags, key, "left")
 
 
 def milestones(hist: DataFrame, key: str, predicates: Mapping[str, Column], time: str = "valid_from") -> DataFrame:
@@ -152,9 +175,8 @@ def change_log(
     Returns ``carry`` columns, ``entity_id``, ``changed_field``,
     ``previous_value``, ``current_value`` and ``valid_from``.
     """
-    w = Window.partitionBy(spec.key).orderBy(*business_order(spec, time="valid_from"))
-    lagged = [F.lag(c).over(w).alias(f"_prev_{c}") for c in [*fields, "valid_from", "is_deleted"]]
-    paired = hist.select(*{spec.key, *carry, *fields, "valid_from", "is_deleted"}, *lagged)
+    base = hist.select(*{spec.key, *carry, *fields, "valid_from", "is_deleted", spec.capture_time, spec.sequence})
+    paired = business_pairs(base, spec, [*fields, "valid_from", "is_deleted"])
 
     first = F.col("_prev_valid_from").isNull()
     null_text = F.lit(None).cast("string")
@@ -195,11 +217,8 @@ def value_loss(hist: DataFrame, spec: FeedSpec, attributes: Sequence[str] | None
     ``valid_from`` of the version that lost the value.
     """
     attributes = list(attributes or spec.attributes)
-    w = Window.partitionBy(spec.key).orderBy(*business_order(spec, time="valid_from"))
-    paired = hist.select(
-        spec.key, "valid_from", "is_deleted", *attributes,
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in attributes],
-    )
+    base = hist.select(spec.key, "valid_from", "is_deleted", spec.capture_time, spec.sequence, *attributes)
+    paired = business_pairs(base, spec, attributes)
     losses = [
         F.when(
             F.col(f"_prev_{c}").isNotNull() & F.col(c).isNull(),
