@@ -150,3 +150,14 @@ def test_empty_feeds_give_empty_results_with_schemas(spark):
     assert fact.count() == 0 and fact.columns[0] == "claim_id"
     assert jobs.fct_expense_claim_audit_log(spark, feeds).count() == 0
     assert jobs.spend_by_department(spark, feeds).count() == 0
+
+
+def test_vat_numbers_match_across_spellings(spark):
+    r = Rows()
+    r.add(SUPPLIERS, ("SUP-7", "Made Up A", "misc", "GB", True, "gb 123 456"), t(0))
+    r.add(SUPPLIERS, ("SUP-8", "Made Up B", "misc", "GB", True, "GB123456"), t(0))
+    r.add(SUPPLIERS, ("SUP-9", "Made Up C", "misc", "GB", True, "GB999"), t(0))
+    rows = jobs.check_supplier_vat_duplicates(spark, build(spark, r)).collect()
+    assert sorted((x.vat_key, x.supplier_id, x.suppliers) for x in rows) == [
+        ("GB123456", "SUP-7", 2), ("GB123456", "SUP-8", 2),
+    ]

@@ -205,3 +205,32 @@ def check_manager_references(model: Model) -> DataFrame:
             F.when(F.col("manager_id") == F.col("employee_id"), F.lit("self")).otherwise(F.lit("unknown")).alias("problem"),
         )
     )
+
+
+# Characters dropped when comparing VAT numbers: spaces, tabs and line breaks.
+VAT_BLANKS = "[ \t\r\n]"
+
+
+def check_supplier_vat_duplicates(model: Model) -> DataFrame:
+    """Current suppliers that share a VAT number once spacing and case are ignored.
+
+    The same registration spelled 'gb 123' and 'GB123' under two supplier ids
+    is usually one supplier entered twice.  Group sizes come from a grouped
+    aggregation joined back, so a VAT number shared by many suppliers is
+    combined map-side.
+    """
+    vat = F.upper(F.regexp_replace(F.col("vat_number"), VAT_BLANKS, ""))
+    suppliers = (
+        model.current(SUPPLIERS)
+        .where(F.col("vat_number").isNotNull())
+        .select("supplier_id", "supplier_name", "vat_number", vat.alias("vat_key"))
+        .where(F.col("vat_key") != "")
+    )
+    shared = (
+        suppliers.groupBy("vat_key")
+        .agg(F.count_distinct("supplier_id").alias("suppliers"))
+        .where(F.col("suppliers") > 1)
+    )
+    return suppliers.join(shared, "vat_key").select(
+        "vat_key", "supplier_id", "supplier_name", "vat_number", F.col("suppliers").cast("long")
+    )

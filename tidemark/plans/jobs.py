@@ -429,3 +429,12 @@ def load_raw_feeds(spark: SparkSession, feed_dir: str, fmt: str = "parquet") ->
 def validate_feed_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Splits each feed into accepted rows and quarantined rows failing its required-column tests."""
     return landing.quarantine_feeds(model(spark, feed_dir).feeds, store_root(spark))
+
+
+def check_supplier_vat_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return checks.check_supplier_vat_duplicates(model(spark, feed_dir))
+
+
+def receipt_coverage_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return reports.receipt_coverage_by_department(m.current(LINE_ITEMS), m.claim_fact())

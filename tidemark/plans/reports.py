@@ -193,3 +193,34 @@ def claims_by_calendar(fact: DataFrame, start: dt.date, end: dt.date) -> DataFra
             F.coalesce("paid_amount", zero).alias("paid_amount"),
         )
     )
+
+
+def receipt_coverage_by_department(lines_current: DataFrame, fact: DataFrame) -> DataFrame:
+    """Share of live line items, by count and amount, that carry a receipt, per claimant department.
+
+    Lines are summed per claim before meeting the fact, so the claim holding
+    most lines contributes one row to the join rather than all of its lines.
+    """
+    has_receipt = F.col("receipt_url").isNotNull()
+    per_claim = (
+        lines_current.where(~F.col("is_deleted") & F.col("claim_id").isNotNull())
+        .groupBy("claim_id")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_if(has_receipt).alias("_with"),
+            money_sum("amount").alias("_amount"),
+            money_sum(F.when(has_receipt, F.col("amount"))).alias("_amount_with"),
+        )
+    )
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (
+        per_claim.join(fact.select("claim_id", "employee_department"), "claim_id")
+        .groupBy("employee_department")
+        .agg(
+            F.sum("_lines").cast("long").alias("lines"),
+            F.sum("_with").cast("long").alias("lines_with_receipt"),
+            F.coalesce(money_sum("_amount"), zero).alias("amount"),
+            F.coalesce(money_sum("_amount_with"), zero).alias("amount_with_receipt"),
+        )
+        .withColumn("receipt_share", F.round(F.col("lines_with_receipt") / F.col("lines"), 6))
+    )
