@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 HOT_SHARE = 0.01
 # ... and at least this many rows, about one task's worth.
 HOT_MIN_ROWS = 1_000_000
+# No row takes fewer bytes than this in the optimizer's size estimate, so an
+# input estimated below HOT_MIN_ROWS * MIN_ROW_BYTES cannot hold a hot key.
+MIN_ROW_BYTES = 16
 # Bucket for rows whose bucketing time is NULL: after every real bucket.
 LAST_BUCKET = 10**12
 
@@ -43,6 +46,8 @@ def hot_keys(df: DataFrame, key: str, share: float | None = HOT_SHARE, min_rows:
     if share is None:
         return []
     min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    if estimated_bytes(df) < min_rows * MIN_ROW_BYTES:
+        return []
     keys = df.select(key)
     memo = (keys._jdf.queryExecution().analyzed().semanticHash(), key, share, min_rows)
     if memo not in _FOUND:
@@ -50,6 +55,11 @@ def hot_keys(df: DataFrame, key: str, share: float | None = HOT_SHARE, min_rows:
     return _FOUND[memo]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 # Hot keys found per (plan, key, thresholds) in this process.  A stale entry can
 # only change which of two equal plans runs, never the result.
 _FOUND: dict[tuple, list] = {}
