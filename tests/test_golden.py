@@ -106,3 +106,28 @@ def test_department_as_of_approval_matches_fact_here(spark, feeds):
     rows = jobs.department_as_of_approval(spark, feeds).collect()
     assert len(rows) == 4
     assert all(r.department_at_approval == r.current_department for r in rows)
+
+
+def test_options(spark, feeds):
+    from tidemark.plans.expenses import Feeds, Model
+
+    m = Model(Feeds.read(spark, feeds))
+    assert m.audit_log(parent_added=False).count() == 28
+    r5 = [r.current_value for r in jobs.claim_status_history(spark, feeds, "CLM-003", include_initial=True).collect()]
+    assert r5 == ["approved", "submitted", "rejected", "submitted", "draft"]
+    from tidemark.plans import reports
+
+    fact = m.claim_fact()
+    assert reports.spend_by_supplier_category(fact, include_deleted=False).count() == 3
+    assert reports.claims_awaiting_payment(fact, include_deleted=False).count() == 1
+
+
+def test_round_trips(spark, feeds):
+    from collections import Counter
+
+    from tests.compare import rows_of_spark
+    from tidemark.plans.expenses import Feeds
+
+    raw = Feeds.read(spark, feeds).claims
+    assert Counter(rows_of_spark(jobs.csv_feed_roundtrip(spark, feeds))) == Counter(rows_of_spark(raw))
+    assert Counter(rows_of_spark(jobs.mart_roundtrip(spark, feeds))) == Counter(rows_of_spark(jobs.fct_expense_claims(spark, feeds)))

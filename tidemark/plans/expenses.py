@@ -137,17 +137,19 @@ def fct_expense_claims(
     )
 
 
-def line_changes(lines_history: DataFrame) -> DataFrame:
+def line_changes(lines_history: DataFrame, parent_added: bool = True) -> DataFrame:
     """Line field changes, additions and deletions as audit rows.
 
     A new line yields two ``added`` rows: one under its own id and one under
-    its claim's id, both typed ``line_item``.
+    its claim's id, both typed ``line_item``.  ``parent_added=False`` keeps
+    only the first.
     """
+    added = [F.col("line_item_id"), F.col("claim_id")] if parent_added else [F.col("line_item_id")]
     return cdc.change_log(
         lines_history,
         LINE_ITEMS,
         ["amount", "category", "description", "receipt_url"],
-        added_ids=[F.col("line_item_id"), F.col("claim_id")],
+        added_ids=added,
         carry=["claim_id"],
     ).withColumn("entity_type", F.lit("line_item"))
 
@@ -193,14 +195,16 @@ def claim_audit_rows(claims_history: DataFrame) -> DataFrame:
     return _flags(changes)
 
 
-def fct_expense_claim_audit_log(claims_history: DataFrame, lines_history: DataFrame) -> DataFrame:
+def fct_expense_claim_audit_log(
+    claims_history: DataFrame, lines_history: DataFrame, parent_added: bool = True
+) -> DataFrame:
     """Field-level audit log of claims and their lines (histories must carry the log position).
 
     Line rows are shuffled once by claim to meet the claims' first approvals,
     where adaptive execution splits a claim that holds many lines.
     """
     claims = claim_audit_rows(claims_history)
-    lines = flag_after_approval(line_changes(lines_history), first_approvals(claims_history))
+    lines = flag_after_approval(line_changes(lines_history, parent_added), first_approvals(claims_history))
     return claims.unionByName(lines)
 
 
@@ -228,8 +232,8 @@ class Model:
     def claim_fact(self) -> DataFrame:
         return fct_expense_claims(self.current(CLAIMS), self.history(CLAIMS), self.dim_employees(), self.dim_suppliers())
 
-    def audit_log(self) -> DataFrame:
-        return fct_expense_claim_audit_log(self.history(CLAIMS, True), self.history(LINE_ITEMS, True))
+    def audit_log(self, parent_added: bool = True) -> DataFrame:
+        return fct_expense_claim_audit_log(self.history(CLAIMS, True), self.history(LINE_ITEMS, True), parent_added)
 
     def milestones(self) -> DataFrame:
         return claim_milestones(self.history(CLAIMS))

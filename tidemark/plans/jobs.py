@@ -18,7 +18,7 @@ from tidemark.operators import cdc
 from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
-from tidemark.sources.feeds import read_fx_rates
+from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
 from tidemark.streaming import feeds as streams
 from tidemark.sources.storage import publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
@@ -159,10 +159,13 @@ def changes_after_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.changes_after_approval(model(spark, feed_dir).audit_log())
 
 
-def claim_status_history(spark: SparkSession, feed_dir: str, claim_id: str = DEFAULT_CLAIM) -> DataFrame:
+def claim_status_history(
+    spark: SparkSession, feed_dir: str, claim_id: str = DEFAULT_CLAIM, include_initial: bool = False
+) -> DataFrame:
     """Status changes of one claim; only the claim side of the audit log can hold them."""
-    m = model(spark, feed_dir)
-    return reports.claim_status_history(expenses.claim_audit_rows(m.history(CLAIMS, keep_sequence=True)), claim_id)
+    hist = model(spark, feed_dir).history(CLAIMS, keep_sequence=True).where(F.col("claim_id") == claim_id)
+    initial = reports.initial_status(hist) if include_initial else None
+    return reports.claim_status_history(expenses.claim_audit_rows(hist), claim_id, initial)
 
 
 # Data-quality checks.
@@ -340,9 +343,13 @@ def spend_by_management_subtree(spark: SparkSession, feed_dir: str) -> DataFrame
 
 
 # Incremental upkeep.  Each job keeps its state under a folder of its own per feed folder.
+def _tag(feed_dir: str) -> str:
+    """A short name for a feed folder, so state kept for different folders never mixes."""
+    return hashlib.sha1(feed_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _state_root(spark: SparkSession, feed_dir: str, job: str) -> str:
-    tag = hashlib.sha1(feed_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{store_root(spark)}/incremental/{tag}/{job}"
+    return f"{store_root(spark)}/incremental/{_tag(feed_dir)}/{job}"
 
 
 def incremental_history_append(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -438,3 +445,16 @@ def check_supplier_vat_duplicates(spark: SparkSession, feed_dir: str) -> DataFra
 def receipt_coverage_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
     return reports.receipt_coverage_by_department(m.current(LINE_ITEMS), m.claim_fact())
+
+
+# Round trips through the sources and sinks.
+def csv_feed_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Writes the claim feed as header CSV and reads it back with its declared types."""
+    path = f"{store_root(spark)}/roundtrip/{_tag(feed_dir)}/raw_expense_claims.csv"
+    write_csv(model(spark, feed_dir).feeds.claims, path)
+    return read_table(spark, path, CLAIMS.schema, "csv")
+
+
+def mart_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stores the claim fact as a table and reads the stored rows back."""
+    return publish_table(model(spark, feed_dir).claim_fact(), store_root(spark), "roundtrip", "fct_expense_claims")

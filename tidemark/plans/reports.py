@@ -22,7 +22,12 @@ def _status_spend(prefix_amount: str = "_amount") -> list:
     ]
 
 
-def spend_by_department(fact: DataFrame) -> DataFrame:
+def live(fact: DataFrame, include_deleted: bool) -> DataFrame:
+    """The fact, without deleted claims unless ``include_deleted`` (the default everywhere)."""
+    return fact if include_deleted else fact.where(~F.col("is_deleted"))
+
+
+def spend_by_department(fact: DataFrame, include_deleted: bool = True) -> DataFrame:
     """Approved and paid spend per (claim update time, department), as the finance report groups them.
 
     The group is the full ``updated_at`` timestamp, not a day: this is the
@@ -30,13 +35,13 @@ def spend_by_department(fact: DataFrame) -> DataFrame:
     month-to-date view.
     """
     return (
-        fact.where(F.col("latest_status").isin(*SPEND_STATUSES))
+        live(fact, include_deleted).where(F.col("latest_status").isin(*SPEND_STATUSES))
         .groupBy(F.col("updated_at").alias("date"), "employee_department")
         .agg(*_status_spend())
     )
 
 
-def spend_by_department_mtd(fact: DataFrame, as_of: dt.date) -> DataFrame:
+def spend_by_department_mtd(fact: DataFrame, as_of: dt.date, include_deleted: bool = True) -> DataFrame:
     """Month-to-date approved and paid spend per department as of ``as_of``.
 
     Keeps claims last updated from the first of ``as_of``'s month up to the
@@ -47,24 +52,24 @@ def spend_by_department_mtd(fact: DataFrame, as_of: dt.date) -> DataFrame:
     end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
     updated = F.col("updated_at")
     return (
-        fact.where(F.col("latest_status").isin(*SPEND_STATUSES))
+        live(fact, include_deleted).where(F.col("latest_status").isin(*SPEND_STATUSES))
         .where((updated >= F.lit(start).cast("timestamp_ntz")) & (updated < F.lit(end).cast("timestamp_ntz")))
         .groupBy("employee_department")
         .agg(*_status_spend())
     )
 
 
-def claims_awaiting_payment(fact: DataFrame) -> DataFrame:
-    """Claims currently approved and never paid; deleted claims included."""
-    return fact.where(F.col("is_awaiting_payment")).select(
+def claims_awaiting_payment(fact: DataFrame, include_deleted: bool = True) -> DataFrame:
+    """Claims currently approved and never paid; deleted claims included by default."""
+    return live(fact, include_deleted).where(F.col("is_awaiting_payment")).select(
         "claim_id", "latest_status", "total_amount", "is_awaiting_payment"
     )
 
 
-def spend_by_supplier_category(fact: DataFrame) -> DataFrame:
+def spend_by_supplier_category(fact: DataFrame, include_deleted: bool = True) -> DataFrame:
     """Approved and paid spend per supplier category and awaiting flag, NULL category last."""
     return (
-        fact.where(F.col("latest_status").isin(*SPEND_STATUSES))
+        live(fact, include_deleted).where(F.col("latest_status").isin(*SPEND_STATUSES))
         .groupBy("supplier_category", "is_awaiting_payment")
         .agg(money_sum("total_amount").alias("spend"))
         .select("supplier_category", "spend", "is_awaiting_payment")
@@ -83,13 +88,27 @@ def changes_after_approval(audit: DataFrame) -> DataFrame:
     )
 
 
-def claim_status_history(audit: DataFrame, claim_id: str) -> DataFrame:
-    """Status changes of one claim, newest first (the initial status is not a change)."""
-    return (
-        audit.where((F.col("claim_id") == claim_id) & (F.col("changed_field") == "status"))
-        .select("claim_id", "changed_field", "current_value", "valid_from")
-        .orderBy(F.col("valid_from").desc_nulls_last())
+def claim_status_history(audit: DataFrame, claim_id: str, initial: DataFrame | None = None) -> DataFrame:
+    """Status changes of one claim, newest first.
+
+    The initial status is not a change, so it is absent unless ``initial``
+    (rows of claim_id, changed_field, current_value, valid_from) supplies it.
+    """
+    changes = audit.where((F.col("claim_id") == claim_id) & (F.col("changed_field") == "status")).select(
+        "claim_id", "changed_field", "current_value", "valid_from"
+    )
+    if initial is not None:
+        changes = changes.unionByName(initial.where(F.col("claim_id") == claim_id))
+    return changes.orderBy(F.col("valid_from").desc_nulls_last())
+
+
+def initial_status(claims_history: DataFrame) -> DataFrame:
+    """Each claim's first status in business order, as a status-history row."""
+    first = claims_history.groupBy("claim_id").agg(
+        F.min(F.struct(F.col("valid_from").isNull().alias("n"), "valid_from", "_sdc_extracted_at", "_sdc_lsn", "status")).alias("f")
     )
+    return first.select("claim_id", F.lit("status").alias("changed_field"), F.col("f.status").alias("current_value"),
+                        F.col("f.valid_from").alias("valid_from"))
 
 
 def monthly_spend_by_department(fact: DataFrame) -> DataFrame:
