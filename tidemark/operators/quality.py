@@ -60,9 +60,19 @@ def duplicate_rows(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def distinct_versions(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One row per distinct version, projected to the key, both clocks and the log position.
+
+    Rows equal in (key, capture time, log position) are copies, so distinct
+    projected rows are exactly the distinct feed rows, without shuffling the
+    wide text columns.
+    """
+    return feed.select(spec.key, spec.business_time, spec.capture_time, spec.sequence).dropDuplicates()
+
+
 def version_ties(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Times shared by two or more distinct versions of one key, per clock."""
-    rows = feed.dropDuplicates()
+    rows = distinct_versions(feed, spec)
     out = None
     for clock in (spec.business_time, spec.capture_time):
         ties = (
@@ -92,7 +102,7 @@ def late_captures(feed: DataFrame, spec: FeedSpec, max_lag_seconds: int = 3600)
     structs, so a key with many versions is combined map-side.
     """
     upd, ext, seq = F.col(spec.business_time), F.col(spec.capture_time), F.col(spec.sequence)
-    rows = feed.select(spec.key, spec.business_time, spec.capture_time, spec.sequence).dropDuplicates()
+    rows = distinct_versions(feed, spec)
     micros = F.timestamp_diff("MICROSECOND", upd, ext)
     lag = whole_seconds(upd, ext)
     late = rows.where(upd.isNotNull() & (micros > F.lit(max_lag_seconds * 1_000_000).cast(T.LongType()))).select(
