@@ -5,5 +5,3 @@ change logs, as-of lookups, data-quality checks, incremental maintenance)
 live in ``tidemark.operators``; the expense-claims model built from them
 lives in ``tidemark.plans``.
 """
-
-__all__ = ["spec"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.spec import FEEDS, FX_RATES_SCHEMA, FeedSpec
+from tidemark.spec import FX_RATES_SCHEMA, FeedSpec
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -63,7 +63,3 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
-
-
-def spec_for(name: str) -> FeedSpec:
-    return FEEDS[name]
