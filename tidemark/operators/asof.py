@@ -46,7 +46,8 @@ def as_of_join(
     ``payload`` maps output names to right columns.  Left rows with a NULL key
     or time, and right rows with a NULL time, never match; unmatched left rows
     get NULL payload.  ``right_order`` breaks ties between right rows with the
-    same time (the greatest wins).
+    same time (the greatest wins); (time, *order) should identify a right row
+    within its key, or the rows sharing it should carry the same payload.
     """
     left_cols = left.columns
     rkey, rtime = F.col(right_key), F.col(right_time)
