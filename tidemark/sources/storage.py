@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,9 +35,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` to the reliable checkpoint folder and returns it."""
+    """Materialises ``df`` to the reliable checkpoint folder and returns it.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint files.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
