@@ -1,4 +1,4 @@
-"""The rejection model learns a signal that is planted in made-up claims, judged on held-out claims."""
+"""The rejection model learns a signal planted in made-up claims, measured on held-out claims."""
 
 from __future__ import annotations
 
