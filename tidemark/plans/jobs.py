@@ -422,7 +422,7 @@ def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
 def claim_rejection_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rejection probability of each claim awaiting a decision, learned from decided claims."""
     m = model(spark, feed_dir)
-    features = risk.claim_features(m.claim_fact(), m.milestones(), m.current(LINE_ITEMS)).persist()
+    features = risk.claim_features(m.claim_fact(), m.milestones(), m.current(LINE_ITEMS))
     fitted = risk.fit(features)
     return risk.score(fitted, features)
 
