@@ -20,7 +20,7 @@ from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
 from tidemark.streaming import feeds as streams
-from tidemark.sources.storage import publish_table, publish_view, warehouse
+from tidemark.sources.storage import cut_lineage, publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
 # Default as-of day for month-to-date and aging reports: a month end inside the captured span.
@@ -422,7 +422,7 @@ def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
 def claim_rejection_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rejection probability of each claim awaiting a decision, learned from decided claims."""
     m = model(spark, feed_dir)
-    features = risk.claim_features(m.claim_fact(), m.milestones(), m.current(LINE_ITEMS))
+    features = cut_lineage(risk.claim_features(m.claim_fact(), m.milestones(), m.current(LINE_ITEMS)))
     fitted = risk.fit(features)
     return risk.score(fitted, features)
 
