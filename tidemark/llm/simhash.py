@@ -6,8 +6,8 @@ their wording differ in few bits.  Texts whose fingerprints differ in at most
 ``radius`` bits are linked, and linked texts form groups.
 
 Only distinct fingerprints are compared, so exact copies cost nothing.  Split into
-``radius + 1`` blocks, two fingerprints within the radius agree in one block at
-least.  Fingerprints that agree in a block form tiles by their number of set bits,
+``radius + 2`` blocks, two fingerprints within the radius agree in two blocks at
+least.  Fingerprints that agree in two blocks form tiles by their number of set bits,
 which differs by at most the radius as well; tiles further apart are never
 paired.  A pair of tiles is compared in full with exclusive-or and bit counts.
 Large tiles are cut into parts of bounded size, whose pairs are dealt out over
@@ -17,7 +17,7 @@ the tasks, and only as many links leave a pair of tiles as its groups need.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -89,32 +89,32 @@ def forest(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray
 
 def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Links (a, b) that join all distinct values of ``fingerprint`` within ``radius`` bits of each other, directly or through others."""
-    blocks = radius + 1
+    blocks = radius + 2
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
+    bits = [F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    keyed = distinct.select(
-        "fingerprint", F.bit_count("fingerprint").cast("int").alias("ones"),
-        F.posexplode(F.array(*[F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])])).alias("block", "value"),
-    )
-    keyed = cut_lineage(keyed)
-    tile = ["block", "value", "ones"]
+    buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), bits[i], bits[j]) for i, j in combinations(range(blocks), 2)])
+    keyed = distinct.select("fingerprint", F.bit_count("fingerprint").cast("int").alias("ones"), F.explode(buckets).alias("bucket"))
+    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    keyed = cut_lineage(keyed.join(shared, "bucket"))
+    tile = ["bucket", "ones"]
     sizes = keyed.groupBy(*tile).agg(F.count(F.lit(1)).alias("size")).withColumn("parts", F.ceil(F.col("size") / TILE).cast("int"))
     # A tile meets itself and the tiles with up to ``radius`` more set bits.
     pairs = (
-        sizes.select("block", "value", F.col("ones").alias("low"), F.col("parts").alias("low_parts"), F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"))
+        sizes.select("bucket", F.col("ones").alias("low"), F.col("parts").alias("low_parts"), F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"))
         .join(sizes, tile)
         .where("low < ones or size > 1")
-        .select("block", "value", "low", F.col("ones").alias("high"), "low_parts", F.col("parts").alias("high_parts"))
+        .select("bucket", "low", F.col("ones").alias("high"), "low_parts", F.col("parts").alias("high_parts"))
     )
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     sides = []
     for side, other in (("low", "high"), ("high", "low")):
-        own = pairs.select("block", "value", F.col(side).alias("ones"), F.col(f"{side}_parts").alias("parts"), "low", "high", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias("met"))
+        own = pairs.select("bucket", F.col(side).alias("ones"), F.col(f"{side}_parts").alias("parts"), "low", "high", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias("met"))
         met = keyed.join(own, tile)
         low_part, high_part = (part, F.col("met")) if side == "low" else (F.col("met"), part)
-        sides.append(met.select("block", "value", "low", "high", low_part.alias("i"), high_part.alias("j"), F.lit(side == "low").alias("left"), "fingerprint"))
+        sides.append(met.select("bucket", "low", "high", low_part.alias("i"), high_part.alias("j"), F.lit(side == "low").alias("left"), "fingerprint"))
     # Pairs whose hashes clash meet in one group, which only compares a little more.
-    pair = F.xxhash64("block", "value", "low", "high", "i", "j").alias("pair")
+    pair = F.xxhash64("bucket", "low", "high", "i", "j").alias("pair")
     dealt = sides[0].unionByName(sides[1]).where("low < high or i <= j").select(pair, "left", "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
