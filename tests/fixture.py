@@ -1,6 +1,6 @@
-"""A small hand-checked set of change feeds (January 2024, all amounts GBP).
+"""A small set of change feeds, made up for the tests (March 2023, all amounts GBP).
 
-Names, e-mails and URLs are made up for the tests.  Each version's capture
+Each version's capture
 follows its business time by a few seconds, in the same order, and the log
 position increases in commit order.
 """
@@ -18,13 +18,8 @@ from pyspark.sql import SparkSession
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS, FeedSpec
 
 
-def jan(day: int, hms: str) -> dt.datetime:
-    h, m, s = (int(x) for x in hms.split(":"))
-    return dt.datetime(2024, 1, day, h, m, s)
-
-
-def at(y: int, mo: int, d: int) -> dt.datetime:
-    return dt.datetime(y, mo, d, 9, 0, 0)
+def mar(day: int, hms: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(f"2023-03-{day:02d} {hms}")
 
 
 class _Log:
@@ -52,125 +47,80 @@ def _versions(log: _Log, versions: list[tuple], lag_seconds: int = 3) -> list[tu
 
 
 def employees(log: _Log) -> list[tuple]:
-    rows = []
-    mail = "@example.test"
-    rows += _versions(log, [
-        (("EMP-101", "Ada Lind", "ada" + mail, "Engineering", "CC-10", "active", "EMP-105"), at(2023, 11, 1), False),
-        (("EMP-101", "Ada Lind", "ada" + mail, "Product", "CC-20", "active", "EMP-105"), at(2023, 12, 1), False),
-    ])
-    rows += _versions(log, [
-        (("EMP-102", "Bo Strand", "bo" + mail, "Sales", "CC-30", "active", "EMP-105"), at(2023, 11, 1), False),
-        (("EMP-102", "Bo Strand", "bo" + mail, "Partnerships", "CC-31", "active", "EMP-105"), at(2023, 12, 2), False),
-    ])
-    rows += _versions(log, [
-        (("EMP-103", "Cy Moor", "cy" + mail, "Finance", "CC-40", "active", "EMP-104"), at(2023, 11, 1), False),
-        (("EMP-103", "Cy Moor", "cy" + mail, "Finance", "CC-40", "active", "EMP-105"), at(2023, 12, 3), False),
-    ])
-    rows += _versions(log, [
-        (("EMP-104", "Di Vale", "di" + mail, "Engineering", "CC-10", "active", "EMP-105"), at(2023, 11, 1), False),
-        (("EMP-104", "Di Vale", "di" + mail, "Engineering", "CC-10", "terminated", None), at(2023, 12, 4), False),
-    ])
-    rows += _versions(log, [
-        (("EMP-105", "Ed Holm", "ed" + mail, "Marketing", "CC-50", "active", None), at(2023, 11, 1), False),
-    ])
-    return rows
+    def person(key, name, department, status="active", manager="E-boss"):
+        return key, name, f"{key.lower()}@mail.test", department, f"cc-{department.lower()}", status, manager
+
+    return [
+        *_versions(log, [(person("E-boss", "Ruth Amsel", "Board", manager=None), mar(1, "08:00:00"), False)]),
+        *_versions(log, [
+            (person("E-nomad", "Ivo Falk", "Design"), mar(1, "08:00:00"), False),
+            (person("E-nomad", "Ivo Falk", "Research"), mar(2, "08:00:00"), False),
+            (person("E-nomad", "Ivo Falk", "Research", manager=None), mar(3, "08:00:00"), False),
+        ]),
+        *_versions(log, [
+            (person("E-leaver", "Una Pike", "Legal"), mar(1, "08:00:00"), False),
+            (person("E-leaver", "Una Pike", "Legal", status="terminated"), mar(4, "08:00:00"), False),
+        ]),
+    ]
 
 
 def suppliers(log: _Log) -> list[tuple]:
-    rows = []
-    rows += _versions(log, [
-        (("SUP-501", "Harbour Cafe", "meals", "GB", True, "GB123"), at(2023, 10, 1), False),
-        (("SUP-501", "Harbour Cafe", "catering", "GB", True, "GB123"), at(2023, 11, 1), False),
-        (("SUP-501", "Harbour Cafe", "meals_and_entertainment", "GB", True, "GB123"), at(2023, 12, 1), False),
-    ])
-    rows += _versions(log, [(("SUP-502", "Rail Co", "transport", "GB", True, "GB456"), at(2023, 10, 1), False)])
-    rows += _versions(log, [
-        (("SUP-503", "Cab Line", "transport", "GB", True, "GB789"), at(2023, 10, 1), False),
-        (("SUP-503", "Cab Line", "transport", "GB", False, "GB789"), at(2023, 12, 5), False),
-    ])
-    rows += _versions(log, [
-        (("SUP-504", "Paper Shop", "office_supplies", "GB", True, None), at(2023, 10, 1), False),
-        (("SUP-504", "Paper Shop Ltd", "office_supplies", "GB", False, None), at(2023, 12, 6), False),
-    ])
-    rows += _versions(log, [
-        (("SUP-505", "Cloud Host", "software", "IE", True, "IE1"), at(2023, 10, 1), False),
-        (("SUP-505", "Cloud Host", "cloud_infrastructure", "IE", True, "IE1"), at(2023, 12, 7), False),
-    ])
-    rows += _versions(log, [(("SUP-506", "Print Hub", "office_supplies", "GB", True, "GB000"), at(2023, 10, 1), False)])
-    return rows
-
-
-def _claim(cid, emp, sup, steps):
-    """steps: (status, amount, updated, deleted); submitted_at is the latest submission so far."""
-    out, submitted = [], None
-    for status, amount, updated, deleted in steps:
-        if status == "submitted":
-            submitted = updated
-        out.append(((cid, emp, sup, Decimal(amount), "GBP", status, submitted), updated, deleted))
-    return out
+    return [
+        *_versions(log, [
+            (("S-ferry", "Island Ferries", "boats", "NO", True, "NO77"), mar(1, "07:00:00"), False),
+            (("S-ferry", "Island Ferries", "crossings", "NO", True, "NO77"), mar(2, "07:00:00"), False),
+        ]),
+        *_versions(log, [(("S-inn", "Mountain Inn", "rooms", "AT", True, None), mar(1, "07:00:00"), False)]),
+    ]
 
 
 def claims(log: _Log) -> list[tuple]:
-    rows = []
-    rows += _versions(log, _claim("CLM-001", "EMP-101", "SUP-501", [
-        ("draft", "142.50", jan(8, "09:12:00"), False),
-        ("submitted", "142.50", jan(8, "09:45:11"), False),
-        ("approved", "142.50", jan(10, "14:22:08"), False),
-        ("approved", "189.00", jan(11, "16:05:52"), False),
-        ("paid", "189.00", jan(14, "09:30:00"), False),
-    ]))
-    rows += _versions(log, _claim("CLM-002", "EMP-102", "SUP-502", [
-        ("draft", "88.00", jan(9, "10:05:00"), False),
-        ("submitted", "88.00", jan(9, "11:00:44"), False),
-        ("approved", "88.00", jan(11, "09:10:30"), False),
-        ("paid", "88.00", jan(13, "12:00:00"), False),
-    ]))
-    rows += _versions(log, _claim("CLM-003", "EMP-103", "SUP-501", [
-        ("draft", "310.00", jan(10, "08:30:00"), False),
-        ("submitted", "310.00", jan(11, "10:15:00"), False),
-        ("rejected", "310.00", jan(12, "09:00:00"), False),
-        ("submitted", "310.00", jan(13, "14:45:00"), False),
-        ("approved", "310.00", jan(15, "10:00:00"), False),
-    ]))
-    rows += _versions(log, _claim("CLM-004", "EMP-104", "SUP-503", [
-        ("draft", "55.00", jan(11, "07:55:00"), False),
-        ("submitted", "55.00", jan(12, "10:30:00"), False),
-        ("approved", "55.00", jan(14, "11:00:00"), False),
-        ("paid", "55.00", jan(16, "09:00:00"), False),
-    ]))
-    rows += _versions(log, _claim("CLM-005", "EMP-102", "SUP-504", [
-        ("draft", "200.00", jan(15, "08:00:00"), False),
-        ("draft", "200.00", jan(15, "08:45:00"), True),
-    ]))
-    return rows
-
-
-def _line(lid, cid, desc, amount, category, receipt, updated, deleted=False):
-    return ((lid, cid, desc, Decimal(amount), "GBP", category, receipt), updated, deleted)
+    """One claim edited while approved, one rejected first and still unpaid, one deleted draft."""
+
+    def versions(key, employee, supplier, *steps):
+        submitted, out = None, []
+        for status, amount, updated, deleted in steps:
+            submitted = updated if status == "submitted" else submitted
+            out.append(((key, employee, supplier, Decimal(amount), "GBP", status, submitted), updated, deleted))
+        return _versions(log, out)
+
+    return [
+        *versions(
+            "C-edited", "E-nomad", "S-ferry",
+            ("submitted", "70.25", mar(5, "10:00:00"), False), ("approved", "70.25", mar(6, "10:00:00"), False),
+            ("approved", "71.75", mar(7, "10:00:00"), False), ("paid", "71.75", mar(8, "10:00:00"), False),
+        ),
+        *versions(
+            "C-unpaid", "E-leaver", "S-inn",
+            ("draft", "405.00", mar(5, "11:00:00"), False), ("submitted", "405.00", mar(5, "12:00:00"), False), ("rejected", "405.00", mar(6, "12:00:00"), False),
+            ("submitted", "405.00", mar(7, "12:00:00"), False), ("approved", "405.00", mar(9, "12:00:00"), False),
+        ),
+        *versions("C-dropped", "E-nomad", None, ("draft", "9.99", mar(5, "13:00:00"), False), ("draft", "9.99", mar(5, "14:00:00"), True)),
+    ]
 
 
 def lines(log: _Log) -> list[tuple]:
-    url = "https://receipts.example.test/"
-    rows = []
-    rows += _versions(log, [
-        _line("LI-001", "CLM-001", "Team lunch", "142.50", "meals", url + "1", jan(8, "09:12:03")),
-        _line("LI-001", "CLM-001", "Team lunch", "142.50", "meals", url + "1", jan(11, "16:05:50")),
-        _line("LI-001", "CLM-001", "Team lunch", "189.00", "meals", url + "1", jan(11, "16:09:50")),
-    ])
-    rows += _versions(log, [_line("LI-002", "CLM-002", "Train fare", "88.00", "travel", url + "2", jan(9, "10:05:02"))])
-    rows += _versions(log, [
-        _line("LI-003", "CLM-003", "Hosting", "200.00", "software", url + "3", jan(10, "08:30:05")),
-        _line("LI-003", "CLM-003", "Hosting", "200.00", "cloud_infrastructure", None, jan(15, "09:57:55")),
-    ])
-    rows += _versions(log, [_line("LI-004", "CLM-003", "Domains", "110.00", "software", url + "4", jan(10, "08:30:06"))])
-    rows += _versions(log, [_line("LI-005", "CLM-004", "Taxi", "55.00", "travel", url + "5", jan(11, "07:55:01"))])
-    rows += _versions(log, [
-        _line("LI-006", "CLM-005", "Paper", "200.00", "office", url + "6", jan(15, "08:00:04")),
-        _line("LI-006", "CLM-005", "Paper", "200.00", "office", None, jan(15, "08:45:50"), True),
-    ])
-    rows += _versions(log, [_line("LI-007", "CLM-006", "Flight", "340.00", "travel", url + "7", jan(17, "11:00:00"))])
-    rows += _versions(log, [_line("LI-008", "CLM-006", "Hotel", "62.00", "lodging", url + "8", jan(17, "11:00:28"))])
-    return rows
+    """Every kind of line change: each field, a deletion, and a line whose claim never came."""
+
+    def line(key, claim, text, amount, category, receipt, updated, deleted=False):
+        return (key, claim, text, Decimal(amount), "GBP", category, receipt), updated, deleted
+
+    return [
+        *_versions(log, [
+            line("L-deck", "C-edited", "deck seat", "70.25", "sea", "r/1", mar(5, "10:00:01")),
+            line("L-deck", "C-edited", "deck seat", "71.75", "sea", "r/1", mar(7, "10:00:01")),
+            line("L-deck", "C-edited", "cabin seat", "71.75", "sea", "r/1", mar(7, "11:00:00")),
+        ]),
+        *_versions(log, [
+            line("L-room", "C-unpaid", "two nights", "405.00", "rooms", "r/2", mar(5, "11:00:01")),
+            line("L-room", "C-unpaid", "two nights", "405.00", "lodging", None, mar(6, "09:00:00")),
+        ]),
+        *_versions(log, [
+            line("L-pen", "C-dropped", "pen", "9.99", "desk", "r/3", mar(5, "13:00:01")),
+            line("L-pen", "C-dropped", "pen", "9.99", "desk", "r/3", mar(5, "14:00:01"), True),
+        ]),
+        *_versions(log, [line("L-stray", "C-missing", "map", "3.00", "desk", "r/4", mar(5, "15:00:00"))]),
+    ]
 
 
 def feed_rows() -> dict[str, list[tuple]]:

@@ -1,4 +1,4 @@
-"""Hand-derived results on the small fixture."""
+"""Results worked out by hand on the small made-up feeds."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.fixture import feed_rows, jan, write_feeds
-from tidemark.plans import jobs
+from tests.compare import rows_of_spark
+from tests.fixture import feed_rows, mar, write_feeds
+from tidemark.plans import jobs, reports
+from tidemark.plans.expenses import Feeds, Model
 
 
 @pytest.fixture(scope="module")
@@ -18,116 +20,70 @@ def feeds(spark):
 
 
 def test_row_counts(spark, feeds):
-    expected = {
-        "employees": (9, 5, 0, 9),
-        "suppliers": (11, 6, 0, 11),
-        "expense_claims": (20, 5, 1, 20),
-        "expense_line_items": (12, 8, 1, 12),
-    }
-    for name, (staged, current, deleted, history) in expected.items():
-        assert getattr(jobs, f"stg_{name}")(spark, feeds).count() == staged
-        cur = getattr(jobs, f"int_{name}_current")(spark, feeds)
-        assert cur.count() == current
-        assert cur.where("is_deleted").count() == deleted
-        assert getattr(jobs, f"int_{name}_history")(spark, feeds).count() == history
+    expected = {"employees": (6, 3, 0), "suppliers": (3, 2, 0), "expense_claims": (11, 3, 1), "expense_line_items": (8, 4, 1)}
+    for name, (versions, keys, deleted) in expected.items():
+        current = getattr(jobs, f"int_{name}_current")(spark, feeds)
+        assert (current.count(), current.where("is_deleted").count()) == (keys, deleted)
+        assert getattr(jobs, f"stg_{name}")(spark, feeds).count() == getattr(jobs, f"int_{name}_history")(spark, feeds).count() == versions
 
 
 def test_claim_fact(spark, feeds):
-    rows = {r.claim_id: r for r in jobs.fct_expense_claims(spark, feeds).collect()}
-    expected = {
-        "CLM-001": ("Product", "meals_and_entertainment", "189.00", "paid", jan(10, "14:22:08"), jan(14, "09:30:00"), False, False),
-        "CLM-002": ("Partnerships", "transport", "88.00", "paid", jan(11, "09:10:30"), jan(13, "12:00:00"), False, False),
-        "CLM-003": ("Finance", "meals_and_entertainment", "310.00", "approved", jan(15, "10:00:00"), None, True, False),
-        "CLM-004": ("Engineering", "transport", "55.00", "paid", jan(14, "11:00:00"), jan(16, "09:00:00"), False, False),
-        "CLM-005": ("Partnerships", "office_supplies", "200.00", "draft", None, None, False, True),
+    columns = ("claim_id", "employee_department", "supplier_category", "total_amount", "latest_status", "approved_at", "paid_at", "is_awaiting_payment", "is_deleted")
+    assert {tuple(r) for r in jobs.fct_expense_claims(spark, feeds).select(*columns).collect()} == {
+        ("C-edited", "Research", "crossings", Decimal("71.75"), "paid", mar(6, "10:00:00"), mar(8, "10:00:00"), False, False),
+        ("C-unpaid", "Legal", "rooms", Decimal("405.00"), "approved", mar(9, "12:00:00"), None, True, False),
+        ("C-dropped", "Research", None, Decimal("9.99"), "draft", None, None, False, True),
     }
-    assert set(rows) == set(expected)
-    for cid, (dept, cat, amount, status, approved, paid, awaiting, deleted) in expected.items():
-        r = rows[cid]
-        assert (r.employee_department, r.supplier_category, r.total_amount, r.latest_status) == (dept, cat, Decimal(amount), status)
-        assert (r.approved_at, r.paid_at, r.is_awaiting_payment, r.is_deleted) == (approved, paid, awaiting, deleted)
 
 
 def test_audit_log(spark, feeds):
-    log = jobs.fct_expense_claim_audit_log(spark, feeds).collect()
-    assert len(log) == 36
-    per_claim = Counter(r.claim_id for r in log)
-    assert per_claim == {"CLM-001": 7, "CLM-002": 5, "CLM-003": 10, "CLM-004": 5, "CLM-005": 5, "CLM-006": 4}
-    branches = Counter((r.entity_type, r.changed_field, r.entity_id == r.claim_id) for r in log)
-    assert branches[("claim", "status", True)] == 13
-    assert branches[("line_item", "added", True)] == 8
-    assert branches[("line_item", "added", False)] == 8
-    assert branches[("line_item", "receipt_url", False)] == 2
-    assert sum(1 for r in log if r.changed_after_first_approval) == 5
-    assert sum(1 for r in log if r.is_approved_to_paid) == 3
-    assert sum(1 for r in log if r.first_approved_at is None) == 9
+    """All ten kinds of event; a change counts as late only after the claim's first approval."""
+    log = jobs.fct_expense_claim_audit_log(spark, feeds)
+    kinds = Counter((r.entity_type, r.changed_field, r.entity_id == r.claim_id) for r in log.collect())
+    assert kinds == {
+        ("claim", "status", True): 6, ("claim", "total_amount", True): 1, ("claim", "deleted", True): 1,
+        ("line_item", "added", True): 4, ("line_item", "added", False): 4, ("line_item", "deleted", False): 1,
+        ("line_item", "amount", False): 1, ("line_item", "category", False): 1, ("line_item", "description", False): 1, ("line_item", "receipt_url", False): 1,
+    }
+    late = log.where("changed_after_first_approval").select("entity_id", "changed_field", "previous_value", "current_value", "is_approved_to_paid")
+    assert {tuple(r) for r in late.collect()} == {
+        ("C-edited", "total_amount", "70.25", "71.75", False), ("C-edited", "status", "approved", "paid", True),
+        ("L-deck", "amount", "70.25", "71.75", False), ("L-deck", "description", "deck seat", "cabin seat", False),
+    }
+    assert Model(Feeds.read(spark, feeds)).audit_log(parent_added=False).count() == 21 - 4
 
 
 def test_reports(spark, feeds):
-    r1 = {(r.employee_department, r.approved_amount, r.paid_amount) for r in jobs.spend_by_department(spark, feeds).collect()}
-    assert r1 == {
-        ("Partnerships", None, Decimal("88.00")), ("Product", None, Decimal("189.00")),
-        ("Finance", Decimal("310.00"), None), ("Engineering", None, Decimal("55.00")),
-    }
-    r2 = [tuple(r) for r in jobs.claims_awaiting_payment(spark, feeds).collect()]
-    assert r2 == [("CLM-003", "approved", Decimal("310.00"), True)]
-    r3 = [tuple(r) for r in jobs.spend_by_supplier_category(spark, feeds).collect()]
-    assert sorted(r3[:2], key=str) == sorted(
-        [("meals_and_entertainment", Decimal("189.00"), False), ("meals_and_entertainment", Decimal("310.00"), True)], key=str
-    )
-    assert r3[2] == ("transport", Decimal("143.00"), False)
-    r4 = jobs.changes_after_approval(spark, feeds).collect()
-    assert sorted((r.entity_type, r.changed_field, r.previous_value, r.current_value, r.valid_from) for r in r4) == [
-        ("claim", "total_amount", "142.50", "189.00", jan(11, "16:05:52")),
-        ("line_item", "amount", "142.50", "189.00", jan(11, "16:09:50")),
+    spend = {("Research", None, Decimal("71.75")), ("Legal", Decimal("405.00"), None)}
+    assert {(r.employee_department, r.approved_amount, r.paid_amount) for r in jobs.spend_by_department(spark, feeds).collect()} == spend
+    assert {(r.employee_department, r.approved_amount, r.paid_amount) for r in jobs.spend_by_department_mtd(spark, feeds, dt.date(2023, 3, 9)).collect()} == spend
+    assert jobs.spend_by_department_mtd(spark, feeds, dt.date(2023, 2, 28)).count() == 0
+    assert [tuple(r) for r in jobs.claims_awaiting_payment(spark, feeds).collect()] == [("C-unpaid", "approved", Decimal("405.00"), True)]
+    assert [tuple(r) for r in jobs.spend_by_supplier_category(spark, feeds).collect()] == [("crossings", Decimal("71.75"), False), ("rooms", Decimal("405.00"), True)]
+    assert jobs.changes_after_approval(spark, feeds).count() == 3
+    assert [tuple(r)[1:] for r in jobs.post_approval_edits_by_employee(spark, feeds).select("employee_id", "edits", "claims", "last_edit_at").collect()] == [(3, 1, mar(7, "11:00:00"))]
+    assert [tuple(r) for r in jobs.top_suppliers_by_spend(spark, feeds).collect()] == [
+        (1, "S-inn", "Mountain Inn", Decimal("405.00"), 1), (2, "S-ferry", "Island Ferries", Decimal("71.75"), 1),
     ]
-    r5 = [r.current_value for r in jobs.claim_status_history(spark, feeds, "CLM-003").collect()]
-    assert r5 == ["approved", "submitted", "rejected", "submitted"]
-    r6 = {(r.employee_department, r.approved_amount, r.paid_amount)
-          for r in jobs.spend_by_department_mtd(spark, feeds, dt.date(2024, 1, 31)).collect()}
-    assert r6 == r1
-
-
-def test_checks(spark, feeds):
-    assert jobs.check_unique(spark, feeds).count() == 0
-    assert jobs.check_relationships(spark, feeds).count() == 0
-    assert jobs.check_reconciliation(spark, feeds).count() == 0
-    assert jobs.check_version_ties(spark, feeds).count() == 0
-    assert all(r.failures == 0 for r in jobs.check_not_null(spark, feeds).collect())
-    tests = jobs.expense_data_tests(spark, feeds).collect()
-    assert len(tests) == 34 and all(r.passed for r in tests)
-    orphans = sorted((r.kind, r.claim_id, r.line_item_id) for r in jobs.check_orphans(spark, feeds).collect())
-    assert orphans == [("line_without_claim", "CLM-006", "LI-007"), ("line_without_claim", "CLM-006", "LI-008")]
-    loss = sorted((r.entity_id, r.column_name) for r in jobs.check_value_loss(spark, feeds).collect())
-    assert loss == [("EMP-104", "manager_id"), ("LI-003", "receipt_url")]
-
-
-def test_department_as_of_approval_matches_fact_here(spark, feeds):
-    rows = jobs.department_as_of_approval(spark, feeds).collect()
-    assert len(rows) == 4
-    assert all(r.department_at_approval == r.current_department for r in rows)
+    assert reports.claims_awaiting_payment(Model(Feeds.read(spark, feeds)).claim_fact(), include_deleted=False).count() == 1
 
 
-def test_options(spark, feeds):
-    from tidemark.plans.expenses import Feeds, Model
+def test_status_history(spark, feeds):
+    steps = lambda **options: [r.current_value for r in jobs.claim_status_history(spark, feeds, "C-unpaid", **options).collect()]
+    assert steps() == ["approved", "submitted", "rejected", "submitted"]
+    assert steps(include_initial=True) == ["approved", "submitted", "rejected", "submitted", "draft"]
 
-    m = Model(Feeds.read(spark, feeds))
-    assert m.audit_log(parent_added=False).count() == 28
-    r5 = [r.current_value for r in jobs.claim_status_history(spark, feeds, "CLM-003", include_initial=True).collect()]
-    assert r5 == ["approved", "submitted", "rejected", "submitted", "draft"]
-    from tidemark.plans import reports
 
-    fact = m.claim_fact()
-    assert reports.spend_by_supplier_category(fact, include_deleted=False).count() == 3
-    assert reports.claims_awaiting_payment(fact, include_deleted=False).count() == 1
+def test_checks(spark, feeds):
+    for check in (jobs.check_unique, jobs.check_relationships, jobs.check_reconciliation, jobs.check_version_ties, jobs.validate_feed_quarantine):
+        assert check(spark, feeds).count() == 0
+    # The claim without a supplier fails the one test that asks for a supplier.
+    assert sorted(r.test_name for r in jobs.expense_data_tests(spark, feeds).collect() if not r.passed) == ["not_null:fct_expense_claims.supplier_id"]
+    assert [(r.kind, r.claim_id, r.line_item_id) for r in jobs.check_orphans(spark, feeds).collect()] == [("line_without_claim", "C-missing", "L-stray")]
+    assert sorted((r.entity_id, r.column_name) for r in jobs.check_value_loss(spark, feeds).collect()) == [("E-nomad", "manager_id"), ("L-room", "receipt_url")]
 
 
 def test_round_trips(spark, feeds):
-    from collections import Counter
-
-    from tests.compare import rows_of_spark
-    from tidemark.plans.expenses import Feeds
-
     raw = Feeds.read(spark, feeds).claims
     assert Counter(rows_of_spark(jobs.csv_feed_roundtrip(spark, feeds))) == Counter(rows_of_spark(raw))
     assert Counter(rows_of_spark(jobs.mart_roundtrip(spark, feeds))) == Counter(rows_of_spark(jobs.fct_expense_claims(spark, feeds)))

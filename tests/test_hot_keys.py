@@ -1,51 +1,19 @@
-"""The split path for hot keys gives exactly the plain window's result."""
+"""Windows split by day give exactly the plain window's result."""
 
 from __future__ import annotations
 
-import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
-from tests.conftest import data_dir
 from tidemark.operators import sequence
-from tidemark.plans import jobs
-from tidemark.plans import reference_sql as ref
 
 
-@pytest.fixture()
-def every_frequent_key_is_hot(monkeypatch):
-    monkeypatch.setattr(sequence, "HOT_MIN_ROWS", 1)
-    monkeypatch.setattr(sequence, "HOT_SHARE", 0.001)
-    sequence._FOUND.clear()
-    yield
-    sequence._FOUND.clear()
-
-
-@pytest.mark.parametrize("name,job,sql", [
-    ("claims history", jobs.int_expense_claims_history, ref.INT_EXPENSE_CLAIMS_HISTORY),
-    ("lines history", jobs.int_expense_line_items_history, ref.INT_EXPENSE_LINE_ITEMS_HISTORY),
-    ("audit log", jobs.fct_expense_claim_audit_log, ref.FCT_EXPENSE_CLAIM_AUDIT_LOG),
-    ("value loss", jobs.check_value_loss, ref.CHECK_VALUE_LOSS),
-    ("employee log", jobs.employee_change_log, ref.EMPLOYEE_CHANGE_LOG),
-])
-def test_split_path_matches_reference(spark, every_frequent_key_is_hot, name, job, sql):
-    folder = data_dir("odd")
-    assert sequence.hot_keys(spark.read.parquet(f"{folder}/raw_expense_claims.parquet"), "claim_id", 0.001)
-    ok, message = same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
-    assert ok, message
-
-
-def test_split_path_on_made_up_hot_key(spark):
-    # One key holds most rows, spread over many hours, with ties and NULL times; made up for the test.
-    rows = []
-    for i in range(400):
-        t = None if i % 97 == 0 else f"2024-01-{1 + i // 48:02d} {i % 24:02d}:{(i * 7) % 60:02d}:00"
-        rows.append(("HOT", t, i % 5))
+def test_matches_plain_window_on_a_hot_key(spark):
+    # One key holds most rows, spread over many days, with ties and NULL times; made up for the test.
+    rows = [("HOT", None if i % 97 == 0 else f"2024-01-{1 + i // 16:02d} {i % 24:02d}:{i * 7 % 60:02d}:00", i % 5) for i in range(400)]
     rows += [("COLD", "2024-01-01 00:00:00", 1), ("COLD", "2024-01-01 00:00:00", 2)]
     df = spark.createDataFrame(rows, "k string, t string, s int").selectExpr("k", "cast(t as timestamp_ntz) as t", "s")
-    order = [("t", True), ("s", False)]
-    bucket = sequence.hour_bucket(df["t"])
-    kwargs = dict(lags={"prev_t": "t", "prev_s": "s"}, leads={"next_t": "t"}, number="n")
-    split = sequence.ordered(df, "k", order, bucket, hot=["HOT"], **kwargs)
-    plain = sequence.ordered(df, "k", order, bucket, hot=[], **kwargs)
-    key = ["k", "n"]
-    assert [tuple(r) for r in split.orderBy(*key).collect()] == [tuple(r) for r in plain.orderBy(*key).collect()]
+    split = sequence.ordered(df, "k", [("t", True), ("s", False)], sequence.day_bucket(df["t"]), lags={"prev_t": "t", "prev_s": "s"}, leads={"next_t": "t"}, number="n")
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "s")
+    plain = df.select("*", F.lag("t").over(w).alias("prev_t"), F.lag("s").over(w).alias("prev_s"), F.lead("t").over(w).alias("next_t"), F.row_number().over(w).cast("long").alias("n"))
+    assert [tuple(r) for r in split.orderBy("k", "n").collect()] == [tuple(r) for r in plain.orderBy("k", "n").collect()]

@@ -76,30 +76,25 @@ def state_as_of(feed: DataFrame, spec: FeedSpec, as_of: Column) -> DataFrame:
     return current_state(feed.where(F.col(spec.capture_time) <= as_of), spec)
 
 
-def history(
-    feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False, share: float | None = sequence.HOT_SHARE
-) -> DataFrame:
+def history(feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False) -> DataFrame:
     """Version history as validity intervals (type-2), one row per feed row.
 
     ``valid_from`` is the business time of the version and ``valid_to`` the
     business time of the next version in business order (NULL on the last).
-    ``version_number`` counts versions from 1 in capture order.  Both orders
-    share the key partitioning, so the plan has one shuffle and two sorts;
-    keys holding at least ``share`` of the rows are split by time bucket
-    (see ``tidemark.operators.sequence``).  Exact copies tie on every order
+    ``version_number`` counts versions from 1 in capture order.  A key's
+    versions are spread over tasks by day (see ``tidemark.operators.sequence``).  Exact copies tie on every order
     column; using the version number as the final business-order tie-breaker
     gives the lower number to the copy that comes first, so the zero-length
     interval lands on it.
     """
     ext, upd, seq = spec.capture_time, spec.business_time, spec.sequence
-    hot = sequence.hot_keys(feed, spec.key, share)
     numbered = sequence.ordered(
-        feed, spec.key, [(ext, False), (upd, True), (seq, False)], sequence.hour_bucket(F.col(ext)),
-        number="version_number", hot=hot,
+        feed, spec.key, [(ext, False), (upd, True), (seq, False)], sequence.day_bucket(F.col(ext)),
+        number="version_number",
     )
     out = sequence.ordered(
         numbered, spec.key, [(upd, True), (ext, False), (seq, False), ("version_number", False)],
-        sequence.hour_bucket(F.col(upd)), leads={"valid_to": upd}, hot=hot,
+        sequence.day_bucket(F.col(upd)), leads={"valid_to": upd},
     )
     columns = [
         *[F.col(c) for c in spec.leading_names],
@@ -115,12 +110,12 @@ def history(
     return out.select(*columns)
 
 
-def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str], share: float | None = sequence.HOT_SHARE) -> DataFrame:
+def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str]) -> DataFrame:
     """Adds ``_prev_<c>`` for each column: its value on the key's previous version in business order."""
     order = [("valid_from", True), (spec.capture_time, False), (spec.sequence, False)]
     return sequence.ordered(
-        hist, spec.key, order, sequence.hour_bucket(F.col("valid_from")),
-        lags={f"_prev_{c}": c for c in columns}, share=share,
+        hist, spec.key, order, sequence.day_bucket(F.col("valid_from")),
+        lags={f"_prev_{c}": c for c in columns},
     )
 
 

@@ -1,14 +1,11 @@
 """Previous-row, next-row and row-number columns over each key's rows in order, safe for hot keys.
 
-For most keys this is a plain window partitioned by the key.  A key holding
-a large share of all rows would put that share into one task, so such keys
-are found first with ``DataFrame.stat.freqItems`` (a single pass whose
-answer is bounded by ``1 / share`` keys) and take a split path instead.
-There the window is partitioned by key *and* a time bucket that rises along
-the order.  A small per-(key, bucket) summary holds each bucket's first and
-last row and its row count, and a window over that summary stitches the
-bucket edges and numbering together.  The result is the same as the plain
-window.
+A window partitioned by the key alone puts all rows of a key into one task, however
+many there are.  Here windows are partitioned by key *and* a time bucket that
+rises along the order, so a key spreads over as many tasks as it has days.  A small
+per-(key, bucket) summary holds each bucket's first and last row and its row
+count, and a window over that summary stitches the bucket edges and numbering
+together.  The result is that of the plain window.
 """
 
 from __future__ import annotations
@@ -19,59 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A key is split when it holds at least this share of the rows ...
-HOT_SHARE = 0.01
-# ... and at least this many rows, about one task's worth.
-HOT_MIN_ROWS = 1_000_000
-# No row takes fewer bytes than this in the optimizer's size estimate, so an
-# input estimated below HOT_MIN_ROWS * MIN_ROW_BYTES cannot hold a hot key.
-MIN_ROW_BYTES = 16
 # Bucket for rows whose bucketing time is NULL: after every real bucket.
 LAST_BUCKET = 10**12
 
 
-def hour_bucket(t: Column) -> Column:
-    """Hours since 1970 of a timestamp; NULL times fall in the last bucket."""
-    hours = F.floor(F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t))
-    return F.coalesce(hours.cast(T.LongType()), F.lit(LAST_BUCKET))
-
-
-def hot_keys(df: DataFrame, key: str, share: float | None = HOT_SHARE, min_rows: int | None = None) -> list:
-    """Keys holding at least ``share`` of the rows and at least ``min_rows`` rows.
-
-    ``freqItems`` proposes candidates in one pass without shuffling the keys
-    (at most ``1/share`` of them, false positives included); an exact count of
-    the candidates alone keeps the real ones.
-    """
-    if share is None:
-        return []
-    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
-    if estimated_bytes(df) < min_rows * MIN_ROW_BYTES:
-        return []
-    keys = df.select(key)
-    memo = (keys._jdf.queryExecution().analyzed().semanticHash(), key, share, min_rows)
-    if memo not in _FOUND:
-        _FOUND[memo] = _detect(keys, key, share, min_rows)
-    return _FOUND[memo]
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df`` (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-# Hot keys found per (plan, key, thresholds) in this process.  A stale entry can
-# only change which of two equal plans runs, never the result.
-_FOUND: dict[tuple, list] = {}
-
-
-def _detect(df: DataFrame, key: str, share: float, min_rows: int) -> list:
-    row = df.stat.freqItems([key], support=max(share, 1e-4)).first()
-    candidates = [k for k in (row[0] if row else []) if k is not None]
-    if not candidates:
-        return []
-    counts = df.where(F.col(key).isin(candidates)).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [r[0] for r in counts.collect()]
+def day_bucket(t: Column) -> Column:
+    """Days since 1970 of a timestamp; NULL times fall in the last bucket."""
+    days = F.date_diff(t.cast("date"), F.lit("1970-01-01").cast("date"))
+    return F.coalesce(days.cast(T.LongType()), F.lit(LAST_BUCKET))
 
 
 def _sort(order: Sequence[tuple[str, bool]]) -> list[Column]:
@@ -96,34 +48,13 @@ def ordered(
     lags: Mapping[str, str] = {},
     leads: Mapping[str, str] = {},
     number: str | None = None,
-    share: float | None = HOT_SHARE,
-    hot: Sequence | None = None,
 ) -> DataFrame:
     """Adds ``lags`` (previous row's values), ``leads`` (next row's) and ``number`` (position from 1).
 
     ``order`` lists (column, nulls_last) pairs, all ascending, and ``bucket``
-    must never decrease along that order within a key.  ``hot`` gives the
-    keys to split when they are already known; otherwise they are found with
-    ``share``.
+    must never decrease along that order within a key.  Rows with a NULL key
+    are dropped.
     """
-    hot = hot_keys(df, key, share) if hot is None else list(hot)
-    if not hot:
-        return _plain(df, key, order, lags, leads, number)
-    is_hot = F.col(key).isin(hot)
-    cold = _plain(df.where(~is_hot | F.col(key).isNull()), key, order, lags, leads, number)
-    return cold.unionByName(_split(df.where(is_hot), key, order, bucket, lags, leads, number))
-
-
-def _plain(df, key, order, lags, leads, number) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*_sort(order))
-    cols = {out: F.lag(src).over(w) for out, src in lags.items()}
-    cols.update({out: F.lead(src).over(w) for out, src in leads.items()})
-    if number:
-        cols[number] = F.row_number().over(w).cast(T.LongType())
-    return df.withColumns(cols)
-
-
-def _split(df, key, order, bucket, lags, leads, number) -> DataFrame:
     w = Window.partitionBy(key, "_b").orderBy(*_sort(order))
     inner = {f"_in_{out}": F.lag(src).over(w) for out, src in lags.items()}
     inner.update({f"_in_{out}": F.lead(src).over(w) for out, src in leads.items()})

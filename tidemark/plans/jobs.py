@@ -18,7 +18,7 @@ from tidemark.operators import cdc
 from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
-from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
+from tidemark.sources.feeds import NULL_TEXT, read_fx_rates, read_table, write_csv
 from tidemark.streaming import feeds as streams
 from tidemark.sources.storage import cut_lineage, publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
@@ -220,7 +220,7 @@ def claims_current_by_commit_order(spark: SparkSession, feed_dir: str) -> DataFr
 
 def claims_state_as_of(spark: SparkSession, feed_dir: str, as_of: dt.datetime = DEFAULT_STATE_AS_OF) -> DataFrame:
     staged = cdc.stage(model(spark, feed_dir).feeds.claims, CLAIMS, keep_sequence=True)
-    return cdc.state_as_of(staged, CLAIMS, F.lit(as_of).cast("timestamp_ntz"))
+    return cdc.state_as_of(staged, CLAIMS, F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def history_deleted_flag(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -402,11 +402,10 @@ def streaming_awaiting_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def streaming_capture_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
-    root = _state_root(spark, feed_dir, "stream_capture_quality")
-    table = KeyedTable(spark, f"{root}/table", "feed_day")
+    root = _state_root(spark, feed_dir, "stream_capture_counts")
     sources = {s.name: (streams.read_stream(spark, feed_dir, s), s) for s in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)}
-    streams.run_upserts(streams.quality_stream(sources), table, streams.shape_quality, f"{root}/checkpoint")
-    return table.read().drop("feed_day")
+    streams.count_captures(sources, f"{root}/counts", f"{root}/checkpoint")
+    return streams.capture_quality(spark, f"{root}/counts")
 
 
 def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -451,8 +450,8 @@ def receipt_coverage_by_department(spark: SparkSession, feed_dir: str) -> DataFr
 def csv_feed_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Writes the claim feed as header CSV and reads it back with its declared types."""
     path = f"{store_root(spark)}/roundtrip/{_tag(feed_dir)}/raw_expense_claims.csv"
-    write_csv(model(spark, feed_dir).feeds.claims, path)
-    return read_table(spark, path, CLAIMS.schema, "csv")
+    write_csv(model(spark, feed_dir).feeds.claims, path, NULL_TEXT)
+    return read_table(spark, path, CLAIMS.schema, "csv", NULL_TEXT)
 
 
 def mart_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:

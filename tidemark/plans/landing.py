@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.expenses import Feeds
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.storage import publish_table
-from tidemark.spec import CLAIMS, EMPLOYEES, FEEDS, LINE_ITEMS, SUPPLIERS, FeedSpec
+from tidemark.spec import FEEDS, FeedSpec
 
 
 def load_report(table: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -36,40 +36,22 @@ def load_raw_feeds(spark: SparkSession, feed_dir: str, root: str, fmt: str = "pa
     )
 
 
-# Columns each feed's rows must fill: the key and capture time for all, and the
-# business time where a history model is built from the feed.
-REQUIRED = {
-    EMPLOYEES.name: ("employee_id", "_sdc_extracted_at", "updated_at"),
-    SUPPLIERS.name: ("supplier_id", "_sdc_extracted_at"),
-    CLAIMS.name: ("claim_id", "_sdc_extracted_at", "updated_at"),
-    LINE_ITEMS.name: ("line_item_id", "_sdc_extracted_at", "updated_at"),
-}
-
-
-def split_required(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Adds ``failed_columns``, the required columns that are NULL (empty when the row is accepted)."""
-    failed = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED[spec.name]]), lambda c: c.isNotNull()
-    )
-    return feed.withColumn("failed_columns", failed)
+def required(spec: FeedSpec) -> tuple[str, str, str]:
+    """Columns that every row of a feed must fill, in the order in which they are reported."""
+    return spec.key, spec.capture_time, spec.business_time
 
 
 def quarantine_feeds(feeds: Feeds, root: str) -> DataFrame:
-    """Stores accepted and quarantined rows of each feed and reports their counts per feed.
+    """Stores each feed's complete rows and its quarantined rows apart, and returns the quarantined ones.
 
-    Each feed is checked once: the split rows are written partitioned by
-    outcome, and the counts come from the stored rows.
+    ``<root>/accepted/<feed>`` holds the accepted rows and ``<root>/quarantined/<feed>`` the
+    others with a ``reason``, the first required column that is NULL.
     """
-    reports = []
+    found = []
     for spec in FEEDS.values():
-        checked = split_required(feeds.of(spec), spec).withColumn("accepted", F.size("failed_columns") == 0)
-        path = f"{root}/quarantine/{spec.name}"
-        checked.write.mode("overwrite").partitionBy("accepted").parquet(path)
-        stored = feeds.of(spec).sparkSession.read.parquet(path)
-        reports.append(
-            stored.agg(
-                F.count_if(F.col("accepted")).alias("accepted"),
-                F.count_if(~F.col("accepted")).alias("quarantined"),
-            ).select(F.lit(spec.name).alias("feed"), F.col("accepted").cast("long"), F.col("quarantined").cast("long"))
-        )
-    return reduce(DataFrame.unionByName, reports)
+        reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in required(spec)])
+        checked = feeds.of(spec).withColumn("reason", reason)
+        publish_table(checked.where("reason is null").drop("reason"), root, "accepted", spec.name)
+        stored = publish_table(checked.where("reason is not null"), root, "quarantined", spec.name)
+        found.append(stored.select(F.lit(spec.name).alias("feed"), F.col(spec.key).alias("entity_id"), spec.sequence, spec.capture_time, "reason"))
+    return reduce(DataFrame.unionByName, found)

@@ -99,7 +99,8 @@ def claims_fx_converted(fact: DataFrame, rates: DataFrame) -> DataFrame:
         "claim_id", "currency", "total_amount", "_on", F.lit(None).cast(T.DateType()).alias("rate_date"),
         one.alias("gbp_per_unit"),
     )
-    amount = F.round(F.col("total_amount") * F.col("gbp_per_unit"), 2).cast(T.DecimalType(38, 2))
+    # With 17 digits in the rate, the product keeps all of its 10 decimals and is rounded only once.
+    amount = F.round(F.col("total_amount") * F.col("gbp_per_unit").cast(T.DecimalType(17, 8)), 2).cast(T.DecimalType(38, 2))
     return foreign.unionByName(pounds).select(
         "claim_id", "currency", "total_amount", "rate_date", "gbp_per_unit", amount.alias("amount_gbp")
     )
@@ -112,8 +113,8 @@ def spend_by_department_in_gbp(fact: DataFrame, converted: DataFrame, as_of: dt.
     updated, status = F.col("updated_at"), F.col("latest_status")
     kept = fact.where(
         status.isin(*reports.SPEND_STATUSES)
-        & (updated >= F.lit(start).cast("timestamp_ntz"))
-        & (updated < F.lit(end).cast("timestamp_ntz"))
+        & (updated >= F.lit(str(start)).cast("timestamp_ntz"))
+        & (updated < F.lit(str(end)).cast("timestamp_ntz"))
     ).select("claim_id", "employee_department", "latest_status")
     return (
         kept.join(converted.select("claim_id", "amount_gbp"), "claim_id", "left")

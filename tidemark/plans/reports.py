@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import money_sum
@@ -53,7 +53,7 @@ def spend_by_department_mtd(fact: DataFrame, as_of: dt.date, include_deleted: bo
     updated = F.col("updated_at")
     return (
         live(fact, include_deleted).where(F.col("latest_status").isin(*SPEND_STATUSES))
-        .where((updated >= F.lit(start).cast("timestamp_ntz")) & (updated < F.lit(end).cast("timestamp_ntz")))
+        .where((updated >= F.lit(str(start)).cast("timestamp_ntz")) & (updated < F.lit(str(end)).cast("timestamp_ntz")))
         .groupBy("employee_department")
         .agg(*_status_spend())
     )
@@ -168,19 +168,21 @@ def missing_receipts_on_paid_claims(lines_current: DataFrame, fact: DataFrame) -
 
 
 def top_suppliers_by_spend(fact: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` suppliers by approved and paid spend (a top-k report; ties broken by supplier id)."""
-    return (
+    """The ``top`` suppliers by approved and paid spend, ranked from 1; ties broken by supplier id."""
+    best = (
         fact.where(F.col("latest_status").isin(*SPEND_STATUSES) & F.col("supplier_id").isNotNull())
         .groupBy("supplier_id")
         .agg(
             F.first("supplier_name", ignorenulls=True).alias("supplier_name"),
-            F.first("supplier_category", ignorenulls=True).alias("supplier_category"),
             F.count(F.lit(1)).alias("claims"),
             money_sum("total_amount").alias("spend"),
         )
         .orderBy(F.col("spend").desc_nulls_last(), F.col("supplier_id").asc())
         .limit(top)
     )
+    # Only the ``top`` rows are left to be numbered.
+    rank = F.row_number().over(Window.orderBy(F.col("spend").desc_nulls_last(), F.col("supplier_id").asc()))
+    return best.select(rank.alias("rank"), "supplier_id", "supplier_name", "spend", "claims")
 
 
 def claims_by_calendar(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -19,7 +19,7 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, null_text: str = "") -> DataFrame:
     """Reads a landed table with a declared schema.
 
     ``fmt`` is ``parquet`` or ``csv`` (default: from the path's extension).
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
             "header": "true",
             "enforceSchema": "false",
             "mode": "FAILFAST",
-            "nullValue": "",
+            "nullValue": null_text,
             "timestampNTZFormat": TIMESTAMP_FORMAT,
             "multiLine": "true",
             "escape": '"',
@@ -53,13 +53,23 @@ def read_fx_rates(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     return read_table(spark, feed_path(root, "fx_rates", fmt), FX_RATES_SCHEMA, fmt)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a feed as header CSV in the layout ``read_table`` expects."""
+#: Stands for NULL in CSV files where an empty field means empty text.
+NULL_TEXT = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, null_text: str = "") -> None:
+    """Writes a feed as header CSV in the layout ``read_table`` expects; blanks around text are kept.
+
+    With the default ``null_text``, empty text is read back as NULL.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("escape", '"')
-        .option("emptyValue", '""')
+        .option("emptyValue", '""' if null_text == "" else "")
+        .option("nullValue", null_text)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
