@@ -21,6 +21,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -53,7 +54,7 @@ class Encoder:
         self.made_of: dict[int, list[int]] = {}
         self.prefix: dict[int, int | None] = {}
         # Ids of each stretch of text that follows a space.
-        self.words = Memo(lambda word: self.encode_matches(" " + word), REMEMBERED)
+        self.words = Memo(self.encode_word, REMEMBERED)
         self.automaton = ahocorasick.Automaton()
         for token, i in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), i)
@@ -136,9 +137,15 @@ class Encoder:
 
     def encode_matches(self, text: str) -> bytes:
         """Ids of a stretch of text, split by the pattern."""
-        return b"".join(
-            i.to_bytes(4, "little") for match in _MATCH.findall(text) for i in self.encode_bytes(match.encode("utf-8", "replace"))
-        )
+        return array("I", [i for match in _MATCH.findall(text) for i in self.encode_bytes(match.encode("utf-8", "replace"))]).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a space and the stretch of text after it; letters, and a last sign behind them, need no pattern."""
+        if word.isalpha():
+            return array("I", self.encode_bytes(b" " + word.encode())).tobytes()
+        if word[:-1].isalpha():
+            return self.words[word[:-1]] + self.encode_matches(word[-1])
+        return self.encode_matches(" " + word)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers.
