@@ -100,13 +100,14 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
 
     Null and empty texts get the score of an average of nothing.  All columns are kept.
     """
-    values, bias = model
+    values, bias = model.values.tolist(), model.bias
 
     @F.pandas_udf(T.DoubleType())
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        def total(word: str) -> tuple[float, int]:
+        def total(word: str) -> complex:
+            """Sum and number of a word's entries as one complex number, so that adding up words takes one step each."""
             found = entries(word)
-            return float(values[found].sum()), len(found)
+            return complex(sum(map(values.__getitem__, found)), len(found))
 
         memo = Memo(total, REMEMBERED)
 
@@ -114,9 +115,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             words = (text or "").split()
             if not words:
                 return bias
-            sums, counts = zip(*map(memo.__getitem__, words))
             again = sum(map(eq, words, words[1:]))
-            return bias + (sum(sums) + again * float(values[REPEATED])) / (sum(counts) + again)
+            both = sum(map(memo.__getitem__, words), complex(again * values[REPEATED], again))
+            return bias + both.real / both.imag
 
         for texts in batches:
             yield pd.Series(1 / (1 + np.exp(-np.array([one(t) for t in texts], dtype=float))))
