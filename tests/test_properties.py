@@ -61,19 +61,35 @@ def test_incremental_audit_log_equals_rebuild_for_any_split(spark, scratch_dir):
     days = sorted(set(_split_by_day(feeds.claims, CLAIMS)) | set(_split_by_day(feeds.line_items, LINE_ITEMS)))
     for n, groups in enumerate([[days], [days[:3], days[3:6], days[6:]], [[d] for d in days]]):
         stores = maintenance.ExpenseStores(spark, os.path.join(scratch_dir, f"split{n}"), buckets=4)
-        for group in groups:
+        for number, group in enumerate(groups):
             picked = F.lit(False)
             for d in group:
                 picked = picked | (F.col("_d") == F.lit(d))
             claims = feeds.claims.withColumn("_d", day(CLAIMS)).where(picked).drop("_d")
             lines = feeds.line_items.withColumn("_d", day(LINE_ITEMS)).where(picked).drop("_d")
-            maintenance.refresh_audit_log(stores, claims, lines)
+            maintenance.refresh_audit_log(stores, claims, lines, f"batch-{number}")
         assert _bag(stores.audit.read().select(*expenses.AUDIT_COLUMNS)) == full
     # Replaying the last batch changes nothing.
-    maintenance.refresh_audit_log(stores, claims, lines)
+    maintenance.refresh_audit_log(stores, claims, lines, f"batch-{number}")
     assert _bag(stores.audit.read().select(*expenses.AUDIT_COLUMNS)) == full
 
 
+def test_one_day_in_two_batches_and_a_replayed_backfill_day_equal_a_rebuild(spark, scratch_dir):
+    feeds = Feeds.read(spark, write_feeds(spark, feed_rows()))
+    first, *_, last = _split_by_day(feeds.claims, CLAIMS)
+    on = lambda spec, d: feeds.of(spec).where(day(spec) == F.lit(d))
+    stores = maintenance.ExpenseStores(spark, scratch_dir, buckets=4)
+    for spec in (CLAIMS, LINE_ITEMS):
+        stores.feeds[spec.name].backfill(feeds.of(spec).where(day(spec) != F.lit(last)), day(spec).cast("string"))
+    nothing = feeds.claims.limit(0), feeds.line_items.limit(0)
+    # The last day comes as claims first and lines later; then a day of the backfill is delivered again.
+    maintenance.refresh_audit_log(stores, on(CLAIMS, last), nothing[1], f"{last}-a")
+    maintenance.refresh_audit_log(stores, nothing[0], on(LINE_ITEMS, last), f"{last}-b")
+    maintenance.refresh_audit_log(stores, on(CLAIMS, first), on(LINE_ITEMS, first), str(first))
+    assert stores.feed(CLAIMS).count() == feeds.claims.count()
+    assert _bag(stores.audit.read().select(*expenses.AUDIT_COLUMNS)) == _bag(Model(feeds).audit_log())
+
+
 def test_incremental_fact_equals_rebuild(spark, scratch_dir):
     feeds = Feeds.read(spark, write_feeds(spark, feed_rows()))
     full = _bag(Model(feeds).claim_fact())
@@ -83,13 +99,13 @@ def test_incremental_fact_equals_rebuild(spark, scratch_dir):
     cut = days[len(days) // 2]
     first = Feeds(*[feeds.of(s).where(day(s) <= F.lit(cut)) for s in specs])
     for s in specs:
-        stores.feeds[s.name].land(first.of(s))
+        stores.feeds[s.name].backfill(first.of(s), day(s).cast("string"))
     stores.fact.overwrite(stores.model().claim_fact())
     for d in [d for d in days if d > cut]:
         batch = Feeds(*[feeds.of(s).where(day(s) == F.lit(d)) for s in specs])
-        maintenance.refresh_claim_fact(stores, batch)
+        maintenance.refresh_claim_fact(stores, batch, str(d))
     assert _bag(stores.fact.read().select(*expenses.FACT_COLUMNS)) == full
-    maintenance.refresh_claim_fact(stores, batch)
+    maintenance.refresh_claim_fact(stores, batch, str(days[-1]))
     assert _bag(stores.fact.read().select(*expenses.FACT_COLUMNS)) == full
 
 

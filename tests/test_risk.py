@@ -20,7 +20,7 @@ def test_learns_planted_signal(spark):
         rejected = missing >= 2 if rng.random() > 0.1 else missing < 2
         status = "submitted" if i % 10 == 0 else ("rejected" if rejected else "approved")
         fact.append((cid, f"E{i % 40}", 100.0 + i % 50, "GBP", status, "S1", "travel", "Ops"))
-        if status != "submitted":
+        if status != "submitted" or i % 20 == 0:  # half of the pending claims were decided before and submitted again
             milestones.append((cid, t if rejected else None, None if rejected else t))
         for j in range(3):
             lines.append((cid, False, None if j < missing else "https://r.example.test", "travel"))
@@ -32,6 +32,8 @@ def test_learns_planted_signal(spark):
     ln = spark.createDataFrame(lines, "claim_id string, is_deleted boolean, receipt_url string, category string")
     features = risk.claim_features(fact_df, ms, ln).cache()
     assert risk.held_out_auc(features) > 0.8
-    scored = risk.score(risk.fit(features), features)
+    model = risk.fit(features)
+    assert model.stages[-1].summary.predictions.where("latest_status = 'submitted'").isEmpty()
+    scored = risk.score(model, features)
     assert scored.count() == 300
     assert scored.where("rejection_risk < 0 or rejection_risk > 1").count() == 0

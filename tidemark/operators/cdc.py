@@ -110,6 +110,19 @@ def history(feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False) -> Dat
     return out.select(*columns)
 
 
+def captured(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every captured version with its business time as ``valid_from``, for operators that need no intervals.
+
+    Change logs, milestones and as-of lookups find neighbouring versions
+    themselves, so this skips the windows of ``history`` and costs a scan.
+    Versions without a key are dropped, as there.
+    """
+    return feed.where(F.col(spec.key).isNotNull()).select(
+        *spec.leading_names, "created_at", F.col(spec.business_time).alias("valid_from"), spec.capture_time,
+        is_deleted(spec).alias("is_deleted"), spec.sequence,
+    )
+
+
 def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str]) -> DataFrame:
     """Adds ``_prev_<c>`` for each column: its value on the key's previous version in business order."""
     order = [("valid_from", True), (spec.capture_time, False), (spec.sequence, False)]
@@ -164,8 +177,8 @@ def change_log(
     version (no previous, or a previous with NULL ``valid_from``), and one
     ``deleted`` row when a tombstone follows a live version or nothing.  All
     events of a version come from a single pass: the lags are computed over
-    one shared window and the events exploded with ``inline``, so the feed is
-    scanned and shuffled once however many fields are tracked.
+    one shared window and the events exploded with ``inline``, however many
+    fields are tracked.
 
     Returns ``carry`` columns, ``entity_id``, ``changed_field``,
     ``previous_value``, ``current_value`` and ``valid_from``.

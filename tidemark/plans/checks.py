@@ -173,7 +173,7 @@ def check_value_loss(model: Model) -> DataFrame:
     frames = []
     for spec in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS):
         frames.append(
-            cdc.value_loss(model.history(spec, keep_sequence=True), spec).select(
+            cdc.value_loss(model.captured(spec), spec).select(
                 F.lit(spec.entity).alias("entity_type"), "entity_id", "column_name", "previous_value", "valid_from"
             )
         )

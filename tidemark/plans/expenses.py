@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
@@ -72,6 +72,11 @@ def versions(feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False) -> Da
     return cdc.history(cdc.stage(feed, spec, keep_sequence=True), spec, keep_sequence=keep_sequence)
 
 
+def captured(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every captured version of a feed, typed, without validity intervals."""
+    return cdc.captured(cdc.stage(feed, spec, keep_sequence=True), spec)
+
+
 def dim_employees(employees_current: DataFrame) -> DataFrame:
     """Current attributes of every employee; ``is_terminated`` replaces the status."""
     return employees_current.select(
@@ -89,11 +94,11 @@ def dim_suppliers(suppliers_current: DataFrame) -> DataFrame:
     )
 
 
-def claim_milestones(claims_history: DataFrame) -> DataFrame:
+def claim_milestones(claim_versions: DataFrame) -> DataFrame:
     """First submission, approval, rejection and payment of each claim (tombstones ignored)."""
     status = F.col("status")
     return cdc.milestones(
-        claims_history,
+        claim_versions,
         "claim_id",
         {
             "first_submitted_at": status == "submitted",
@@ -104,40 +109,45 @@ def claim_milestones(claims_history: DataFrame) -> DataFrame:
     )
 
 
+def claims_with_milestones(claims_current: DataFrame, claim_versions: DataFrame) -> DataFrame:
+    """One row per current claim with its first approval and payment: the claim fact without its dimensions.
+
+    Both sides are partitioned by claim, so the join needs no shuffle of its own.
+    """
+    status = F.col("status")
+    marks = cdc.milestones(claim_versions, "claim_id", {"approved_at": status == "approved", "paid_at": status == "paid"})
+    return claims_current.join(marks, "claim_id", "left").select(
+        "claim_id", "employee_id", "supplier_id", "total_amount", "currency", status.alias("latest_status"),
+        "submitted_at", "updated_at", "approved_at", "paid_at",
+        ((status == "approved") & F.col("paid_at").isNull()).alias("is_awaiting_payment"), "is_deleted",
+    )
+
+
 def fct_expense_claims(
     claims_current: DataFrame,
-    claims_history: DataFrame,
+    claim_versions: DataFrame,
     employees_dim: DataFrame,
     suppliers_dim: DataFrame,
 ) -> DataFrame:
     """One row per current claim with current employee and supplier attributes and milestones.
 
-    Milestones are joined first, while both sides are partitioned by claim;
-    the dimension joins are left equi-joins that adaptive execution turns into
+    The dimension joins are left equi-joins that adaptive execution turns into
     broadcasts when a dimension is small at run time and splits when one
     employee or supplier holds a large share of the claims.
     """
-    status = F.col("status")
-    marks = cdc.milestones(claims_history, "claim_id", {"approved_at": status == "approved", "paid_at": status == "paid"})
     employees = employees_dim.select(
         "employee_id", F.col("full_name").alias("employee_name"), F.col("department").alias("employee_department")
     )
     suppliers = suppliers_dim.select("supplier_id", "supplier_name", "supplier_category")
     return (
-        claims_current.join(marks, "claim_id", "left")
+        claims_with_milestones(claims_current, claim_versions)
         .join(employees, "employee_id", "left")
         .join(suppliers, "supplier_id", "left")
-        .select(
-            "claim_id", "employee_id", "employee_name", "employee_department", "supplier_id", "supplier_name",
-            "supplier_category", "total_amount", "currency", F.col("status").alias("latest_status"),
-            "submitted_at", "updated_at", "approved_at", "paid_at",
-            ((F.col("status") == F.lit("approved")) & F.col("paid_at").isNull()).alias("is_awaiting_payment"),
-            "is_deleted",
-        )
+        .select(*FACT_COLUMNS)
     )
 
 
-def line_changes(lines_history: DataFrame, parent_added: bool = True) -> DataFrame:
+def line_changes(line_versions: DataFrame, parent_added: bool = True) -> DataFrame:
     """Line field changes, additions and deletions as audit rows.
 
     A new line yields two ``added`` rows: one under its own id and one under
@@ -146,7 +156,7 @@ def line_changes(lines_history: DataFrame, parent_added: bool = True) -> DataFra
     """
     added = [F.col("line_item_id"), F.col("claim_id")] if parent_added else [F.col("line_item_id")]
     return cdc.change_log(
-        lines_history,
+        line_versions,
         LINE_ITEMS,
         ["amount", "category", "description", "receipt_url"],
         added_ids=added,
@@ -154,9 +164,12 @@ def line_changes(lines_history: DataFrame, parent_added: bool = True) -> DataFra
     ).withColumn("entity_type", F.lit("line_item"))
 
 
-def _flags(changes: DataFrame) -> DataFrame:
-    """Adds the two approval flags, in SQL three-valued logic, to rows carrying ``first_approved_at``."""
-    return changes.select(
+def flag_after_approval(changes: DataFrame, first_approved: DataFrame) -> DataFrame:
+    """Attaches each claim's first approval (left join) and flags later changes and the approved-to-paid step.
+
+    The approved-to-paid flag follows SQL's three-valued logic.
+    """
+    return changes.join(first_approved, "claim_id", "left").select(
         "claim_id", "entity_type", "entity_id", "changed_field", "previous_value", "current_value",
         "valid_from", "first_approved_at",
         (F.col("first_approved_at").isNotNull() & (F.col("valid_from") > F.col("first_approved_at"))).alias(
@@ -170,42 +183,30 @@ def _flags(changes: DataFrame) -> DataFrame:
     )
 
 
-def flag_after_approval(changes: DataFrame, first_approved: DataFrame) -> DataFrame:
-    """Attaches each claim's first approval (left join) and flags later changes and the approved-to-paid step."""
-    return _flags(changes.join(first_approved, "claim_id", "left"))
-
-
-def first_approvals(claims_history: DataFrame) -> DataFrame:
-    return cdc.milestones(claims_history, "claim_id", {"first_approved_at": F.col("status") == "approved"})
+def first_approvals(claim_versions: DataFrame) -> DataFrame:
+    return cdc.milestones(claim_versions, "claim_id", {"first_approved_at": F.col("status") == "approved"})
 
 
-def first_approval_over_claim() -> Column:
-    """Each claim version's first approval, as a window over the claim's versions."""
-    approved = (F.col("status") == "approved") & ~F.col("is_deleted")
-    return F.min(F.when(approved, F.col("valid_from"))).over(Window.partitionBy("claim_id"))
+def claim_changes(claim_versions: DataFrame) -> DataFrame:
+    """Status and amount changes and deletions of claims as audit rows."""
+    return cdc.change_log(
+        claim_versions, CLAIMS, ["status", "total_amount"], added_ids=[], carry=["claim_id"]
+    ).withColumn("entity_type", F.lit("claim"))
 
 
-def claim_audit_rows(claims_history: DataFrame) -> DataFrame:
-    """Claim rows of the audit log: the first approval comes from a window over the same claim partition
-    as the change pairing, so this side needs neither a join nor a second scan."""
-    with_approval = claims_history.withColumn("first_approved_at", first_approval_over_claim())
-    changes = cdc.change_log(
-        with_approval, CLAIMS, ["status", "total_amount"], added_ids=[], carry=["claim_id", "first_approved_at"]
-    ).withColumn("entity_type", F.lit("claim"))
-    return _flags(changes)
+def claim_audit_rows(claim_versions: DataFrame) -> DataFrame:
+    """The claims' own rows of the audit log."""
+    return flag_after_approval(claim_changes(claim_versions), first_approvals(claim_versions))
 
 
-def fct_expense_claim_audit_log(
-    claims_history: DataFrame, lines_history: DataFrame, parent_added: bool = True
-) -> DataFrame:
-    """Field-level audit log of claims and their lines (histories must carry the log position).
+def fct_expense_claim_audit_log(claim_versions: DataFrame, line_versions: DataFrame, parent_added: bool = True) -> DataFrame:
+    """Field-level audit log of claims and their lines, from their captured versions.
 
-    Line rows are shuffled once by claim to meet the claims' first approvals,
-    where adaptive execution splits a claim that holds many lines.
+    All changes meet the claims' first approvals in one join by claim, where
+    adaptive execution splits a claim that holds many of them.
     """
-    claims = claim_audit_rows(claims_history)
-    lines = flag_after_approval(line_changes(lines_history, parent_added), first_approvals(claims_history))
-    return claims.unionByName(lines)
+    changes = claim_changes(claim_versions).unionByName(line_changes(line_versions, parent_added))
+    return flag_after_approval(changes, first_approvals(claim_versions))
 
 
 @dataclass
@@ -223,20 +224,26 @@ class Model:
     def history(self, spec: FeedSpec, keep_sequence: bool = False) -> DataFrame:
         return versions(self.feeds.of(spec), spec, keep_sequence)
 
+    def captured(self, spec: FeedSpec) -> DataFrame:
+        return captured(self.feeds.of(spec), spec)
+
     def dim_employees(self) -> DataFrame:
         return dim_employees(self.current(EMPLOYEES))
 
     def dim_suppliers(self) -> DataFrame:
         return dim_suppliers(self.current(SUPPLIERS))
 
+    def claims_with_milestones(self) -> DataFrame:
+        return claims_with_milestones(self.current(CLAIMS), self.captured(CLAIMS))
+
     def claim_fact(self) -> DataFrame:
-        return fct_expense_claims(self.current(CLAIMS), self.history(CLAIMS), self.dim_employees(), self.dim_suppliers())
+        return fct_expense_claims(self.current(CLAIMS), self.captured(CLAIMS), self.dim_employees(), self.dim_suppliers())
 
     def audit_log(self, parent_added: bool = True) -> DataFrame:
-        return fct_expense_claim_audit_log(self.history(CLAIMS, True), self.history(LINE_ITEMS, True), parent_added)
+        return fct_expense_claim_audit_log(self.captured(CLAIMS), self.captured(LINE_ITEMS), parent_added)
 
     def milestones(self) -> DataFrame:
-        return claim_milestones(self.history(CLAIMS))
+        return claim_milestones(self.captured(CLAIMS))
 
 
 def publish_views(model: Model) -> None:
@@ -257,7 +264,7 @@ def build_marts(model: Model, root: str) -> dict[str, DataFrame]:
     employees = publish_table(model.dim_employees(), root, "marts", "dim_employees")
     suppliers = publish_table(model.dim_suppliers(), root, "marts", "dim_suppliers")
     fact = publish_table(
-        fct_expense_claims(model.current(CLAIMS), model.history(CLAIMS), employees, suppliers),
+        fct_expense_claims(model.current(CLAIMS), model.captured(CLAIMS), employees, suppliers),
         root, "marts", "fct_expense_claims",
     )
     audit = publish_table(model.audit_log(), root, "marts", "fct_expense_claim_audit_log")

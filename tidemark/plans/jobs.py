@@ -147,7 +147,7 @@ def spend_by_department_mtd(spark: SparkSession, feed_dir: str, as_of: dt.date =
 
 
 def claims_awaiting_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.claims_awaiting_payment(model(spark, feed_dir).claim_fact())
+    return reports.claims_awaiting_payment(model(spark, feed_dir).claims_with_milestones())
 
 
 def spend_by_supplier_category(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -163,9 +163,9 @@ def claim_status_history(
     spark: SparkSession, feed_dir: str, claim_id: str = DEFAULT_CLAIM, include_initial: bool = False
 ) -> DataFrame:
     """Status changes of one claim; only the claim side of the audit log can hold them."""
-    hist = model(spark, feed_dir).history(CLAIMS, keep_sequence=True).where(F.col("claim_id") == claim_id)
-    initial = reports.initial_status(hist) if include_initial else None
-    return reports.claim_status_history(expenses.claim_audit_rows(hist), claim_id, initial)
+    versions = model(spark, feed_dir).captured(CLAIMS).where(F.col("claim_id") == claim_id)
+    initial = reports.initial_status(versions) if include_initial else None
+    return reports.claim_status_history(expenses.claim_audit_rows(versions), claim_id, initial)
 
 
 # Data-quality checks.
@@ -236,15 +236,13 @@ def dedupe_redeliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def employee_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
-    hist = model(spark, feed_dir).history(EMPLOYEES, keep_sequence=True)
-    return cdc.change_log(hist, EMPLOYEES, list(EMPLOYEES.tracked)).select(
+    return cdc.change_log(model(spark, feed_dir).captured(EMPLOYEES), EMPLOYEES, list(EMPLOYEES.tracked)).select(
         F.col("entity_id").alias("employee_id"), "changed_field", "previous_value", "current_value", "valid_from"
     )
 
 
 def supplier_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
-    hist = model(spark, feed_dir).history(SUPPLIERS, keep_sequence=True)
-    return cdc.change_log(hist, SUPPLIERS, list(SUPPLIERS.tracked)).select(
+    return cdc.change_log(model(spark, feed_dir).captured(SUPPLIERS), SUPPLIERS, list(SUPPLIERS.tracked)).select(
         F.col("entity_id").alias("supplier_id"), "changed_field", "previous_value", "current_value", "valid_from"
     )
 
@@ -264,12 +262,12 @@ def approval_cycle_times(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def post_approval_edits_by_employee(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
-    return reports.post_approval_edits_by_employee(reports.changes_after_approval(m.audit_log()), m.claim_fact())
+    return reports.post_approval_edits_by_employee(reports.changes_after_approval(m.audit_log()), m.current(CLAIMS))
 
 
 def missing_receipts_on_paid_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
-    return reports.missing_receipts_on_paid_claims(m.current(LINE_ITEMS), m.claim_fact())
+    return reports.missing_receipts_on_paid_claims(m.current(LINE_ITEMS), m.claims_with_milestones())
 
 
 def top_suppliers_by_spend(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFrame:
@@ -279,40 +277,40 @@ def top_suppliers_by_spend(spark: SparkSession, feed_dir: str, top: int = 20) ->
 def claims_by_calendar(
     spark: SparkSession, feed_dir: str, start_date: dt.date = dt.date(2022, 1, 1), end_date: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
-    return reports.claims_by_calendar(model(spark, feed_dir).claim_fact(), start_date, end_date)
+    return reports.claims_by_calendar(model(spark, feed_dir).claims_with_milestones(), start_date, end_date)
 
 
 # Point-in-time lookups.
 def department_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
-    return lookups.department_as_of_approval(m.claim_fact(), m.history(EMPLOYEES, keep_sequence=True))
+    return lookups.department_as_of_approval(m.claim_fact(), m.captured(EMPLOYEES))
 
 
 def supplier_category_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
-    return lookups.supplier_category_as_of_approval(m.claim_fact(), m.history(SUPPLIERS, keep_sequence=True))
+    return lookups.supplier_category_as_of_approval(m.claim_fact(), m.captured(SUPPLIERS))
 
 
 def spend_by_department_as_of_approval(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
     fact = m.claim_fact()
-    departments = lookups.department_as_of_approval(fact, m.history(EMPLOYEES, keep_sequence=True))
+    departments = lookups.department_as_of_approval(fact, m.captured(EMPLOYEES))
     return lookups.spend_by_department_as_of_approval(fact, departments)
 
 
 def line_versions_with_claim_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
-    return lookups.line_versions_with_claim_status(m.history(LINE_ITEMS), m.history(CLAIMS, keep_sequence=True))
+    return lookups.line_versions_with_claim_status(m.history(LINE_ITEMS), m.captured(CLAIMS))
 
 
 def claims_fx_converted(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return lookups.claims_fx_converted(model(spark, feed_dir).claim_fact(), read_fx_rates(spark, feed_dir))
+    return lookups.claims_fx_converted(model(spark, feed_dir).claims_with_milestones(), read_fx_rates(spark, feed_dir))
 
 
 def spend_by_department_in_gbp(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    fact = model(spark, feed_dir).claim_fact()
-    converted = lookups.claims_fx_converted(fact, read_fx_rates(spark, feed_dir))
-    return lookups.spend_by_department_in_gbp(fact, converted, as_of)
+    m = model(spark, feed_dir)
+    converted = lookups.claims_fx_converted(m.claims_with_milestones(), read_fx_rates(spark, feed_dir))
+    return lookups.spend_by_department_in_gbp(m.claim_fact(), converted, as_of)
 
 
 # Sketches: approximate answers within stated error bounds.

@@ -8,17 +8,16 @@ for several splits into batches and for replays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, incremental
+from tidemark.operators import incremental
 from tidemark.operators.incremental import FeedStore, KeyedTable
 from tidemark.plans import expenses
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS, FeedSpec
 
-# Landing label of the rows loaded before the first daily batch.
-BACKFILL = "backfill"
-
 CLOSED_HISTORY_COLUMNS = [
     "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
     "created_at", "updated_at", "valid_from", "_sdc_lsn", "is_deleted", "valid_to", "version_number",
@@ -92,8 +91,9 @@ def _day(spec: FeedSpec):
     return F.to_date(spec.capture_time)
 
 
-def _history(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    return cdc.history(cdc.stage(feed, spec, keep_sequence=True), spec, keep_sequence=True)
+def _day_id(spec: FeedSpec):
+    """The batch id of a row that belongs to the batch of its capture day."""
+    return _day(spec).cast("string")
 
 
 def audit_touched_claims(lines: DataFrame, batch_claims: DataFrame, batch_lines: DataFrame) -> DataFrame:
@@ -104,14 +104,14 @@ def audit_touched_claims(lines: DataFrame, batch_claims: DataFrame, batch_lines:
 
 
 def refresh_audit_log(
-    stores: ExpenseStores, batch_claims: DataFrame, batch_lines: DataFrame, label: str | None = None
+    stores: ExpenseStores, batch_claims: DataFrame, batch_lines: DataFrame, batch_id: str
 ) -> None:
     """Lands a batch and recomputes the audit rows of the claims it touches."""
-    stores.feeds[CLAIMS.name].land(batch_claims, label)
-    stores.feeds[LINE_ITEMS.name].land(batch_lines, label)
+    stores.feeds[CLAIMS.name].land(batch_claims, batch_id)
+    stores.feeds[LINE_ITEMS.name].land(batch_lines, batch_id)
     if not stores.audit.exists():
         claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
-        stores.audit.overwrite(expenses.fct_expense_claim_audit_log(_history(claims, CLAIMS), _history(lines, LINE_ITEMS)))
+        stores.audit.overwrite(expenses.fct_expense_claim_audit_log(expenses.captured(claims, CLAIMS), expenses.captured(lines, LINE_ITEMS)))
         return
     claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
     keys = audit_touched_claims(lines, batch_claims, batch_lines).cache()
@@ -120,7 +120,7 @@ def refresh_audit_log(
     claim_rows = claims.join(marked, key_match, "left_semi")
     related_lines = lines.join(marked, key_match, "left_semi").select("line_item_id").distinct()
     line_rows = lines.join(related_lines, "line_item_id", "left_semi")
-    rows = expenses.fct_expense_claim_audit_log(_history(claim_rows, CLAIMS), _history(line_rows, LINE_ITEMS)).join(
+    rows = expenses.fct_expense_claim_audit_log(expenses.captured(claim_rows, CLAIMS), expenses.captured(line_rows, LINE_ITEMS)).join(
         marked, key_match, "left_semi"
     )
     stores.audit.replace(keys, rows)
@@ -136,10 +136,10 @@ def fact_touched_claims(claims_current: DataFrame, batch: expenses.Feeds) -> Dat
     return batch.claims.select("claim_id").unionByName(by_employee).unionByName(by_supplier).distinct()
 
 
-def refresh_claim_fact(stores: ExpenseStores, batch: expenses.Feeds) -> None:
+def refresh_claim_fact(stores: ExpenseStores, batch: expenses.Feeds, batch_id: str) -> None:
     """Lands a batch of the four feeds and recomputes the fact rows of the claims it touches."""
     for spec in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS):
-        stores.feeds[spec.name].land(batch.of(spec))
+        stores.feeds[spec.name].land(batch.of(spec), batch_id)
     m = stores.model()
     keys = fact_touched_claims(m.current(CLAIMS), batch).cache()
     claim_rows = m.feeds.claims.join(keys, "claim_id", "left_semi")
@@ -148,7 +148,7 @@ def refresh_claim_fact(stores: ExpenseStores, batch: expenses.Feeds) -> None:
     wanted_suppliers = current.select("supplier_id").where(F.col("supplier_id").isNotNull()).distinct()
     employees = expenses.dim_employees(expenses.current(m.feeds.employees.join(wanted_employees, "employee_id", "left_semi"), EMPLOYEES))
     suppliers = expenses.dim_suppliers(expenses.current(m.feeds.suppliers.join(wanted_suppliers, "supplier_id", "left_semi"), SUPPLIERS))
-    rows = expenses.fct_expense_claims(current, expenses.versions(claim_rows, CLAIMS), employees, suppliers)
+    rows = expenses.fct_expense_claims(current, expenses.captured(claim_rows, CLAIMS), employees, suppliers)
     stores.fact.replace(keys, rows)
     keys.unpersist()
 
@@ -158,14 +158,16 @@ def incremental_audit_log(spark: SparkSession, feeds: expenses.Feeds, root: str,
     stores = ExpenseStores(spark, root)
     last = feeds.claims.select(_day(CLAIMS).alias("d")).unionByName(feeds.line_items.select(_day(LINE_ITEMS).alias("d"))).agg(F.max("d")).first()[0]
     cutoff = F.date_sub(F.lit(last), daily_batches)
-    stores.feeds[CLAIMS.name].land(feeds.claims.where(_day(CLAIMS) <= cutoff), BACKFILL)
-    stores.feeds[LINE_ITEMS.name].land(feeds.line_items.where(_day(LINE_ITEMS) <= cutoff), BACKFILL)
+    stores.feeds[CLAIMS.name].backfill(feeds.claims.where(_day(CLAIMS) <= cutoff), _day_id(CLAIMS))
+    stores.feeds[LINE_ITEMS.name].backfill(feeds.line_items.where(_day(LINE_ITEMS) <= cutoff), _day_id(LINE_ITEMS))
     stores.audit.overwrite(
-        expenses.fct_expense_claim_audit_log(_history(stores.feed(CLAIMS), CLAIMS), _history(stores.feed(LINE_ITEMS), LINE_ITEMS))
+        expenses.fct_expense_claim_audit_log(expenses.captured(stores.feed(CLAIMS), CLAIMS), expenses.captured(stores.feed(LINE_ITEMS), LINE_ITEMS))
     )
     for offset in range(daily_batches - 1, -1, -1):
-        on = F.date_sub(F.lit(last), offset)
-        refresh_audit_log(stores, feeds.claims.where(_day(CLAIMS) == on), feeds.line_items.where(_day(LINE_ITEMS) == on))
+        on = last - dt.timedelta(days=offset)
+        refresh_audit_log(
+            stores, feeds.claims.where(_day(CLAIMS) == F.lit(on)), feeds.line_items.where(_day(LINE_ITEMS) == F.lit(on)), str(on)
+        )
     return stores.audit.read().select(*expenses.AUDIT_COLUMNS)
 
 
@@ -180,10 +182,10 @@ def incremental_claim_fact(spark: SparkSession, feeds: expenses.Feeds, root: str
     last = days.agg(F.max("d")).first()[0]
     cutoff = F.date_sub(F.lit(last), daily_batches)
     for spec in specs:
-        stores.feeds[spec.name].land(feeds.of(spec).where(_day(spec) <= cutoff), BACKFILL)
+        stores.feeds[spec.name].backfill(feeds.of(spec).where(_day(spec) <= cutoff), _day_id(spec))
     stores.fact.overwrite(stores.model().claim_fact())
     for offset in range(daily_batches - 1, -1, -1):
-        on = F.date_sub(F.lit(last), offset)
-        batch = expenses.Feeds(*[feeds.of(s).where(_day(s) == on) for s in specs])
-        refresh_claim_fact(stores, batch)
+        on = last - dt.timedelta(days=offset)
+        batch = expenses.Feeds(*[feeds.of(s).where(_day(s) == F.lit(on)) for s in specs])
+        refresh_claim_fact(stores, batch, str(on))
     return stores.fact.read().select(*expenses.FACT_COLUMNS)

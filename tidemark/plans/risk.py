@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC = [
@@ -91,18 +91,22 @@ def pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def _pending() -> Column:
+    """Claims submitted and awaiting a decision, for the first time or after an earlier one."""
+    return F.coalesce(F.col("latest_status") == "submitted", F.lit(False))
+
+
 def fit(features: DataFrame):
-    """Fits the rejection model on claims that already hold a decision."""
-    return pipeline().fit(features.where(F.col("decided")))
+    """Fits the rejection model on claims that hold a decision and await no other."""
+    return pipeline().fit(features.where(F.col("decided") & ~_pending()))
 
 
 def score(model, features: DataFrame) -> DataFrame:
     """Rejection probability for claims currently submitted and awaiting a decision.
 
-    Pending claims never enter training: they have no first decision yet.
+    None of them takes part in training, not even a claim submitted again after a decision.
     """
-    pending = features.where(F.col("latest_status") == "submitted")
-    return model.transform(pending).select(
+    return model.transform(features.where(_pending())).select(
         "claim_id", "employee_id", "supplier_id", "total_amount",
         vector_to_array("probability")[1].alias("rejection_risk"),
     )
@@ -110,7 +114,7 @@ def score(model, features: DataFrame) -> DataFrame:
 
 def held_out_auc(features: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> float:
     """Area under the ROC curve on a held-out share of decided claims (split by claim hash)."""
-    decided = features.where(F.col("decided"))
+    decided = features.where(F.col("decided") & ~_pending())
     bucket = F.pmod(F.xxhash64("claim_id", F.lit(seed)), F.lit(100))
     train = decided.where(bucket >= int(test_fraction * 100))
     test = decided.where(bucket < int(test_fraction * 100))
