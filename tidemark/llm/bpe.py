@@ -12,7 +12,8 @@ the same two tokens.  The encoder therefore
 2. takes it if it is compatible with the token before it, else the next shorter
    entry, and steps back when none is left, never going on twice from a
    position that has led nowhere,
-3. remembers the compatibility of each pair of tokens, and the ids of each word.
+3. remembers the compatibility of each pair of tokens, which entry fits after a
+   token, and the ids of each word.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import ahocorasick
 import regex
@@ -39,6 +41,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words and pairs remembered by one Python worker; the memory is emptied when full.
 REMEMBERED = 600_000
+#: Stands for the token before the first.
+START = -1
 
 _MATCH = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]").replace(r"\S", f"[^{WHITE_SPACE}]"))
 _WORD_START = re.compile(f" (?=[^{WHITE_SPACE}])")
@@ -53,6 +57,8 @@ class Encoder:
         self.pairs: dict[tuple[int, int], bool] = {}
         self.made_of: dict[int, list[int]] = {}
         self.prefix: dict[int, int | None] = {}
+        # The entry to take after a token, by that token and the longest entry at the position.
+        self.fits = Memo(self.fit, REMEMBERED)
         # Ids of each stretch of text that follows a space.
         self.words = Memo(self.encode_word, REMEMBERED)
         self.automaton = ahocorasick.Automaton()
@@ -111,41 +117,56 @@ class Encoder:
             self.prefix[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), None)
         return self.prefix[token]
 
+    def fit(self, left_and_longest: tuple[int, int | None]) -> int | None:
+        """The longest entry that the second one begins with and that may follow the first; itself, if it may."""
+        left, token = left_and_longest
+        while token is not None and left != START and not self.compatible(left, token):
+            token = self.shorter(token)
+        return token
+
     def encode_bytes(self, data: bytes) -> list[int]:
         """The BPE encoding of one match of the split pattern."""
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        text, longest, pairs = data.decode("latin-1"), self.automaton.iter_long, self.pairs
+        text, longest, fits, tokens = data.decode("latin-1"), self.automaton.iter_long, self.fits, self.tokens
         ids: list[int] = []
         dead: set[int] = set()  # positions from which no encoding continues
-        at, size, token = 0, len(data), next(longest(text))[1]
+        at, size, left, found = 0, len(data), START, longest(text)
+        last, token = next(found)
         while True:
+            token = fits[left, token]
             if token is None:
                 dead.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
-            else:
-                end = at + len(self.tokens[token])
-                if end not in dead and (not ids or pairs.get((ids[-1], token)) or self.compatible(ids[-1], token)):
-                    ids.append(token)
-                    if end == size:
-                        return ids
-                    at, token = end, next(longest(text, end))[1]
-                    continue
-            token = self.shorter(token)
+                at -= len(tokens[token])
+                left = ids[-1] if ids else START
+                token = self.shorter(token)
+                continue
+            end = at + len(tokens[token])
+            if end in dead:
+                token = self.shorter(token)
+                continue
+            ids.append(token)
+            if end == size:
+                return ids
+            if end != last + 1:  # else the search goes on behind its latest match by itself
+                found = longest(text, end)
+            at, left = end, token
+            last, token = next(found)
 
     def encode_matches(self, text: str) -> bytes:
         """Ids of a stretch of text, split by the pattern."""
         return array("I", [i for match in _MATCH.findall(text) for i in self.encode_bytes(match.encode("utf-8", "replace"))]).tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of a space and the stretch of text after it; letters, and a last sign behind them, need no pattern."""
-        if word.isalpha():
-            return array("I", self.encode_bytes(b" " + word.encode())).tobytes()
-        if word[:-1].isalpha():
-            return self.words[word[:-1]] + self.encode_matches(word[-1])
-        return self.encode_matches(" " + word)
+        """Ids of a space and the stretch of text after it; letters, and signs behind them, need no pattern."""
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            return self.encode_matches(" " + word)
+        if letters != word:
+            return self.words[letters] + array("I", self.encode_bytes(word[len(letters) :].encode())).tobytes()
+        return array("I", self.encode_bytes(b" " + word.encode())).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers.
