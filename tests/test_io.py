@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
-from tests.fixture import feed_rows
+from tests.fixture import feed_rows, write_feeds
+from tidemark.plans import jobs
 from tidemark.sources.feeds import read_table, write_csv
 from tidemark.sources.storage import publish_table
-from tidemark.spec import CLAIMS, LINE_ITEMS, SUPPLIERS
+from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
 
 @pytest.mark.parametrize("spec", [CLAIMS, LINE_ITEMS, SUPPLIERS], ids=lambda s: s.name)
@@ -41,3 +45,21 @@ def test_published_table_is_replaced_in_full(spark, scratch_dir):
     stored = publish_table(df.limit(3), scratch_dir, "marts", "t")
     assert stored.count() == 3
     assert spark.table("t").count() == 3
+
+
+def test_marts_from_csv_equal_those_from_parquet(spark, scratch_dir):
+    """Text with blanks, quotes, commas, backslashes and line breaks, made up for the test, comes through unchanged."""
+    odd = [" a ", "", None, '"', 'x","y', "\\", "\\N", '\\"', "one\ntwo", "one\r\ntwo", "\r", "Žluťoučký 日本", "#x", "null", "\t"]
+    rows = feed_rows()
+    start = dt.datetime(2023, 3, 20, 8, 0, 0, 123456)
+    rows[LINE_ITEMS.name] += [
+        ("L-odd", "C-edited", text, Decimal("1.10"), "GBP", text, text, start, start + dt.timedelta(hours=n), start + dt.timedelta(hours=n), None, 5000 + n)
+        for n, text in enumerate(odd)
+    ]
+    folder = write_feeds(spark, rows)
+    for spec in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS):
+        feed = spark.read.parquet(f"{folder}/{spec.name}.parquet")
+        write_csv(feed.select(F.lit("not needed").alias("extra"), *reversed(feed.columns)), f"{scratch_dir}/{spec.name}.csv")
+    found = Counter(map(tuple, jobs.expense_marts_from_csv(spark, scratch_dir).collect()))
+    assert found == Counter(map(tuple, jobs.fct_expense_claim_audit_log(spark, folder).collect()))
+    assert any(r[4] == "one\r\ntwo" for r in found.elements())

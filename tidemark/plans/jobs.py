@@ -10,15 +10,16 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
-from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches
+from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches, timelines
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
-from tidemark.sources.feeds import NULL_TEXT, read_fx_rates, read_table, write_csv
+from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
 from tidemark.streaming import feeds as streams
 from tidemark.sources.storage import cut_lineage, publish_table, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
@@ -313,6 +314,55 @@ def spend_by_department_in_gbp(spark: SparkSession, feed_dir: str, as_of: dt.dat
     return lookups.spend_by_department_in_gbp(m.claim_fact(), converted, as_of)
 
 
+# Claims over time.
+def claim_state_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return timelines.claim_state_timeline(m.captured(CLAIMS), m.captured(EMPLOYEES), m.captured(SUPPLIERS))
+
+
+def month_end_accruals(
+    spark: SparkSession, feed_dir: str, first: dt.date = dt.date(2022, 1, 1), last: dt.date = dt.date(2025, 12, 1)
+) -> DataFrame:
+    m = model(spark, feed_dir)
+    return timelines.month_end_accruals(m.captured(CLAIMS), m.milestones(), m.captured(EMPLOYEES), read_fx_rates(spark, feed_dir), first, last)
+
+
+def approved_spend_restatements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    departments = m.dim_employees().select("employee_id", F.col("department").alias("employee_department"))
+    restated = reports.monthly_spend_by_department(m.claims_with_milestones().join(departments, "employee_id", "left"))
+    return timelines.approved_spend_restatements(m.captured(CLAIMS), m.captured(EMPLOYEES), restated)
+
+
+def claim_status_paths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return timelines.claim_status_paths(model(spark, feed_dir).captured(CLAIMS))
+
+
+def repeated_expense_lines(spark: SparkSession, feed_dir: str, days: int = 7) -> DataFrame:
+    m = model(spark, feed_dir)
+    return timelines.repeated_expense_lines(m.current(LINE_ITEMS), m.current(CLAIMS), days)
+
+
+def expense_report_pack(
+    spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF, include_deleted: bool = False, parent_added: bool = False
+) -> DataFrame:
+    """Stores the five finance and compliance reports as tables; returns their rows and money per subject."""
+    m = model(spark, feed_dir)
+    pack = timelines.report_pack(cut_lineage(m.claim_fact()), cut_lineage(m.audit_log()), as_of, include_deleted, parent_added)
+    stored = {name: publish_table(report, store_root(spark), "reports", name) for name, report in pack.items()}
+    return reduce(DataFrame.unionByName, [timelines.pack_summary(name, report) for name, report in stored.items()])
+
+
+def expense_marts_from_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stores the four marts built from feeds delivered as CSV files; returns the audit log.
+
+    The files are parsed once, into typed raw tables from which the marts are built.
+    """
+    feeds = Feeds.read(spark, feed_dir, "csv")
+    landed = [publish_table(feeds.of(s), store_root(spark), "raw_csv", s.name) for s in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)]
+    return expenses.build_marts(Model(Feeds(*landed)), store_root(spark))["fct_expense_claim_audit_log"]
+
+
 # Sketches: approximate answers within stated error bounds.
 def approx_claim_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sketches.amount_quantiles(model(spark, feed_dir).claim_fact())
@@ -448,8 +498,8 @@ def receipt_coverage_by_department(spark: SparkSession, feed_dir: str) -> DataFr
 def csv_feed_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Writes the claim feed as header CSV and reads it back with its declared types."""
     path = f"{store_root(spark)}/roundtrip/{_tag(feed_dir)}/raw_expense_claims.csv"
-    write_csv(model(spark, feed_dir).feeds.claims, path, NULL_TEXT)
-    return read_table(spark, path, CLAIMS.schema, "csv", NULL_TEXT)
+    write_csv(model(spark, feed_dir).feeds.claims, path)
+    return read_table(spark, path, CLAIMS.schema, "csv")
 
 
 def mart_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -76,34 +76,31 @@ def line_versions_with_claim_status(lines_history: DataFrame, claims_history: Da
     return found.select("line_item_id", "version_number", "claim_id", "valid_from", "claim_status")
 
 
-def claims_fx_converted(fact: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each claim's total in pounds at the rate in force on its approval date (else its update date).
+def in_pounds(amounts: DataFrame, rates: DataFrame, on: str) -> DataFrame:
+    """Adds ``rate_date``, ``gbp_per_unit`` and ``amount_gbp`` to rows with a currency and a total amount.
 
-    The rate is the one for the latest ``rate_date`` on or before that date,
+    The rate is the one for the latest ``rate_date`` on or before the date ``on``,
     its latest publication among non-NULL rates.  GBP converts at exactly 1
     and skips the lookup, so the dominant currency never reaches the join.
     """
-    claims = fact.select(
-        "claim_id", "currency", "total_amount",
-        F.to_date(F.coalesce("approved_at", "updated_at")).alias("_on"),
-    )
     gbp = F.col("currency") == "GBP"
-    one = F.lit(1).cast(T.DecimalType(18, 8))
-    known = rates.where(F.col("gbp_per_unit").isNotNull())
     foreign = as_of_join(
-        claims.where(~gbp | F.col("currency").isNull()), known,
-        left_key="currency", right_key="currency", left_time="_on", right_time="rate_date",
+        amounts.where(~gbp | F.col("currency").isNull()), rates.where(F.col("gbp_per_unit").isNotNull()),
+        left_key="currency", right_key="currency", left_time=on, right_time="rate_date",
         right_order=("published_at",), payload={"rate_date": "rate_date", "gbp_per_unit": "gbp_per_unit"},
     )
-    pounds = claims.where(gbp).select(
-        "claim_id", "currency", "total_amount", "_on", F.lit(None).cast(T.DateType()).alias("rate_date"),
-        one.alias("gbp_per_unit"),
-    )
+    pounds = amounts.where(gbp).withColumns({
+        "rate_date": F.lit(None).cast(T.DateType()), "gbp_per_unit": F.lit(1).cast(T.DecimalType(18, 8)),
+    })
     # With 17 digits in the rate, the product keeps all of its 10 decimals and is rounded only once.
     amount = F.round(F.col("total_amount") * F.col("gbp_per_unit").cast(T.DecimalType(17, 8)), 2).cast(T.DecimalType(38, 2))
-    return foreign.unionByName(pounds).select(
-        "claim_id", "currency", "total_amount", "rate_date", "gbp_per_unit", amount.alias("amount_gbp")
-    )
+    return foreign.unionByName(pounds).withColumn("amount_gbp", amount)
+
+
+def claims_fx_converted(fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each claim's total in pounds at the rate in force on its approval date (else its update date)."""
+    claims = fact.select("claim_id", "currency", "total_amount", F.to_date(F.coalesce("approved_at", "updated_at")).alias("_on"))
+    return in_pounds(claims, rates, "_on").drop("_on")
 
 
 def spend_by_department_in_gbp(fact: DataFrame, converted: DataFrame, as_of: dt.date) -> DataFrame:

@@ -19,12 +19,17 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, null_text: str = "") -> DataFrame:
+#: Stands for an unquoted empty CSV field while it is read, so that a quoted one stays empty text.
+NO_VALUE = "\0"
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Reads a landed table with a declared schema.
 
     ``fmt`` is ``parquet`` or ``csv`` (default: from the path's extension).
-    CSV files carry a header; an empty field is NULL, timestamps have no zone,
-    and any value that fails to parse aborts the read.
+    CSV files carry a header, by which columns are found; others are ignored.  An unquoted
+    empty field is NULL and a quoted one is empty text, timestamps have no zone,
+    and a missing column or a value that fails to parse aborts the read.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
@@ -32,12 +37,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
             "header": "true",
             "enforceSchema": "false",
             "mode": "FAILFAST",
-            "nullValue": null_text,
+            "nullValue": NO_VALUE,
             "timestampNTZFormat": TIMESTAMP_FORMAT,
             "multiLine": "true",
             "escape": '"',
         }
-        return spark.read.schema(schema).options(**options).csv(path)
+        types = {f.name: f for f in schema}
+        header = spark.read.options(**options).csv(path).columns
+        found = T.StructType([types.get(name, T.StructField(name, T.StringType())) for name in header])
+        return spark.read.schema(found).options(**options).csv(path).select(*schema.names)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported feed format {fmt!r}")
@@ -53,22 +61,15 @@ def read_fx_rates(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     return read_table(spark, feed_path(root, "fx_rates", fmt), FX_RATES_SCHEMA, fmt)
 
 
-#: Stands for NULL in CSV files where an empty field means empty text.
-NULL_TEXT = "\\N"
-
-
-def write_csv(df: DataFrame, path: str, null_text: str = "") -> None:
-    """Writes a feed as header CSV in the layout ``read_table`` expects; blanks around text are kept.
-
-    With the default ``null_text``, empty text is read back as NULL.
-    """
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes a feed as header CSV in the layout ``read_table`` expects; text is kept as it is."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("escape", '"')
-        .option("emptyValue", '""' if null_text == "" else "")
-        .option("nullValue", null_text)
+        .option("emptyValue", '""')
+        .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
