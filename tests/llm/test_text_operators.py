@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -99,6 +100,31 @@ def test_leaks_survive_changed_words(spark):
     assert decontaminate.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def best_stretch(text, item, overlap=13, similarity=0.8):
+    """First word and most equal words of the item's stretches in a text, by comparing all of them everywhere."""
+    n, found = min(overlap, len(item)), []
+    for shift in range(-len(item), len(text)):
+        same = [0 <= shift + i < len(text) and text[shift + i] == w for i, w in enumerate(item)]
+        found += [(shift + b, sum(same[b : b + n])) for b in range(len(item) - n + 1) if sum(same[b : b + n]) >= n * similarity]
+    return (max(0, min(f for f, _ in found)), max(e for _, e in found)) if found else None
+
+
+def test_leaks_equal_full_comparison_for_all_changes(spark):
+    # Made-up passages: every way to change two words of 13 from inside a longer item, or of a whole short item.
+    items = {n: prose(n, 40 + n).split() for n in (7, 8, 9, 10, 11, 12, 40)}
+    texts = []
+    for n, item in items.items():
+        passage = item[14:27] if n == 40 else item
+        for places in combinations(range(len(passage)), 2 if n >= 10 else 1):
+            texts.append(" ".join(["before", *("changed" if i in places else w for i, w in enumerate(passage)), "after"]))
+    texts += [" ".join("changed" if i % 5 == 2 else w for i, w in enumerate(items[40])), " ".join(items[40][:11]), " ".join(items[40][:10]), " ".join(items[9][1:])]
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    expected = {(d, n): best for d, t in enumerate(texts) for n, item in items.items() if (best := best_stretch(t.split(), item))}
+    found = decontaminate.find_leaks(docs(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id): (r.first_word, r.equal_words) for r in found} == expected
+    assert len(expected) == len(texts) - 1
+
+
 def measures(text):
     words, lines = re.findall("[^\x20\x09-\x0d]+", text), [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
     windows = list(zip(words, words[1:], words[2:]))
