@@ -1,24 +1,23 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and
-the folder of the other tables.  Rows are followed by their place in the stored table, so
+the folder of the other tables.  Rows are followed by a number stored with them, so
 null and repeated document ids do no harm.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, decontaminate, quality_rules, simhash, toxicity
 from tidemark.llm.queries import toxicity_model
-from tidemark.llm.tables import table, without
+from tidemark.llm.tables import numbered, table, without
 from tidemark.sources.storage import cut_lineage, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     measured = cut_lineage(quality_rules.measure(rows).drop("text", "source", "n_chars"))
     judged = quality_rules.judge(measured, quality_rules.choose_cutoffs(measured, table(spark, folder, "labels")))
     return without(rows, judged.where("not kept"), "_row").select(*docs.columns)
@@ -31,14 +30,14 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group of near-duplicates."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     groups = simhash.near_duplicates(rows, id_col="_row")
     return without(rows, groups.where("_row != component_id"), "_row").select(*docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark passage."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(docs)
     return without(rows, decontaminate.find_leaks(rows, table(spark, folder, "benchmark"), id_col="_row"), "_row").select(*docs.columns)
 
 

@@ -14,8 +14,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
-from tidemark.llm import bpe, chat, decontaminate, files, licences, quality_classifier, quality_rules, queries, simhash, toxicity, training_order, warc
+from tidemark.llm import bpe, chat, decontaminate, files, licences, quality_classifier, quality_rules, queries, simhash, tables, toxicity, training_order, warc
 from tidemark.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, _slot string, hash string"
@@ -125,6 +126,36 @@ def test_leaks_equal_full_comparison_for_all_changes(spark):
     assert len(expected) == len(texts) - 1
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_distinct, corpus_pipeline.keep_unleaked])
+def test_right_rows_are_dropped_when_files_are_split_anew(spark, scratch_dir, monkeypatch, stage):
+    texts = [prose(60, 100 + i) for i in range(12)]
+    spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    texts += texts[5:6] if stage is corpus_pipeline.keep_distinct else []
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4).write.parquet(f"{scratch_dir}/documents.parquet")
+
+    def split_anew(rows, dropped, key):
+        dropped = dropped.checkpoint()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+        return tables.without(rows, dropped, key)
+
+    monkeypatch.setattr(corpus_pipeline, "without", split_anew)
+    try:
+        kept = [r.text for r in stage(spark, tables.table(spark, scratch_dir, "documents"), scratch_dir).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(kept) == sorted({*texts} if stage is corpus_pipeline.keep_distinct else {*texts} - {texts[5]})
+
+
+def test_slots_stay_when_files_are_split_anew(spark, scratch_dir):
+    spark.range(40).repartition(4).write.parquet(f"{scratch_dir}/rows")
+    slotted, n = training_order.assign_slots(spark.read.parquet(f"{scratch_dir}/rows"), 3)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+        assert sorted(r["_slot"] for r in slotted.collect()) == list(range(n))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def measures(text):
     words, lines = re.findall("[^\x20\x09-\x0d]+", text), [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
     windows = list(zip(words, words[1:], words[2:]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import cut_lineage
+from tidemark.sources.storage import cut_lineage, scratch_path
 
 #: Keys that are sent to every task rather than joined by a shuffle, about 10 MB.
 FEW_KEYS = 500_000
@@ -15,6 +15,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``.
+
+    The rows are stored with their numbers and read from there.  Numbers made anew in
+    each scan could differ, since files are split by the cores that are there at that moment.
+    """
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` is not in ``dropped``; their text is shuffled only if very many are dropped."""
     dropped = cut_lineage(dropped.select(key).distinct())

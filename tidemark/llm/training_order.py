@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm import bpe, files
+from tidemark.llm.tables import numbered
 from tidemark.sources.storage import cut_lineage
 
 ROUNDS = 6
@@ -55,24 +56,24 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
 def assign_slots(docs: DataFrame, key: int) -> tuple[DataFrame, int]:
     """Adds ``_slot``, the row's place in the training order; also returns the number of rows.
 
-    Rows are numbered by partition and place in it.  One small count per
-    partition reaches Spark's driver.  ``docs`` must give the same rows in the
-    same order whenever it is read, as files and checkpointed tables do.
+    Rows are numbered by partition and place in it, and stored with their numbers, so
+    that the count and the slots go by the same ones.  One small count per
+    partition reaches Spark's driver.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    counts = numbered.groupBy(F.shiftright("_row", 33).alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    rows = numbered(docs)
+    counts = rows.groupBy(F.shiftright("_row", 33).alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()
     counts = sorted((r.part, r.rows) for r in counts)
     first = np.zeros((counts[-1][0] if counts else 0) + 2, dtype=np.int64)
-    for part, rows in counts:
-        first[part + 1] = rows
-    first, n = np.cumsum(first), sum(rows for _, rows in counts)
+    for part, count in counts:
+        first[part + 1] = count
+    first, n = np.cumsum(first), sum(count for _, count in counts)
 
     @F.pandas_udf(T.LongType())
     def slot(row):
         row = row.to_numpy()
         return pd.Series(permute(first[row >> 33] + (row & (2**33 - 1)), n, key))
 
-    return numbered.withColumn("_slot", slot("_row")).drop("_row"), n
+    return rows.withColumn("_slot", slot("_row")).drop("_row"), n
 
 
 def write_shards(
