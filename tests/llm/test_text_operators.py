@@ -234,6 +234,21 @@ def test_licence_notices_and_mere_mentions(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "mit"), (2, 0, "cc-by-nc"), (3, 0, "gpl")}
 
 
+def test_wrapped_licence_notices(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    lesser = "The library is available under the GNU Lesser\nGeneral Public License, version 3."
+    lines = "\n".join([*[prose(9, i) for i in range(30)], "Released under the MIT License.", prose(9, 31), "Licensed under CC BY-NC 4.0.", *[prose(9, i) for i in range(40, 70)]])
+    table = docs(spark, [f"Title\n\n{gpl}\n\nEnd", bsd, lesser, lines, "Released under the MIT\n\nLicense."])
+    found = licences.find_licences(table, licences.train(table)).distinct().collect()
+    assert {(r.doc_id, r.family) for r in found} == {(0, "gpl"), (1, "bsd"), (2, "lgpl"), (3, "mit"), (3, "cc-by-nc")} and len(found) == 5
+    assert {r.paragraph for r in found if r.doc_id == 3} == {30, 32}
+
+
 def test_classifiers_on_documents_that_they_did_not_learn_from(spark):
     folder = data_dir("sf0.1" if os.path.isdir(data_dir("sf0.1")) else "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +49,10 @@ MENTIONS = (
 )
 UNKNOWN = "unknown"
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: The share of a template's word pairs that a notice holds at least.
+LEAST_SHARE = 0.8
+#: Words that may lie between the first and the last line of a notice inside a longer paragraph.
+WRAPPED_WORDS = 60
 
 
 class Model(NamedTuple):
@@ -55,12 +61,13 @@ class Model(NamedTuple):
     bias: np.ndarray
     telling: frozenset[str]  # words without which no family can win
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
+    def classify(self, words: list[str]) -> tuple[str, float, float] | None:
         """Family, probability and template share of a licence notice; None for other text."""
-        words = _WORD.findall(paragraph.lower())
         if self.telling.isdisjoint(words):
             return None
         found = features(words)
+        if not _holds_template(found):
+            return None
         total = sum((self.weights[f] for f in found if f in self.weights), self.bias)
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
@@ -68,13 +75,59 @@ class Model(NamedTuple):
         if family == UNKNOWN or probability < 0.5:
             return None
         share = max(len(found & t) / len(t) for t in _template_pairs(family))
-        return (family, probability, share) if share >= 0.8 else None
+        return (family, probability, share) if share >= LEAST_SHARE else None
+
+    def notices(self, text: str) -> list[tuple[int, str, float, float]]:
+        """The line on which each licence notice of a text begins, with its family, probability and template share."""
+        lines, found = text.split("\n"), []
+        for blank, numbers in groupby(range(len(lines)), lambda n: not lines[n].strip()):
+            if not blank:
+                numbers = list(numbers)
+                found += [(numbers[0] + n, *notice) for n, notice in self._in_paragraph([_WORD.findall(lines[n].lower()) for n in numbers])]
+        return found
+
+    def _in_paragraph(self, lines: list[list[str]]) -> list[tuple[int, tuple[str, float, float]]]:
+        """Notices in a paragraph's lines, which may be wrapped anywhere.
+
+        Single lines, neighbouring lines and the whole paragraph are read.  Of readings
+        that share a line, the one closest to a template counts, then the shortest.
+        """
+        whole = [w for line in lines for w in line]
+        if self.telling.isdisjoint(whole) or not _holds_template(features(whole)):
+            return []  # then no part of it holds one either
+        readings = {(0, len(lines)): self.classify(whole)}
+        for first in range(len(lines)):
+            words, between = [], 0
+            for last in range(first, len(lines)):
+                words = words + lines[last]
+                readings[first, last + 1] = self.classify(words)
+                between += max(1, len(lines[last])) if last > first else 0
+                if between > WRAPPED_WORDS:
+                    break
+        taken, chosen = set(), []
+        for (first, end), notice in sorted(((at, r) for at, r in readings.items() if r), key=lambda x: (-x[1][2], x[0][1] - x[0][0], x[0])):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                chosen.append((first, notice))
+        return sorted(chosen)
 
 
 def features(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
+def _holds_template(found: set[str]) -> bool:
+    """Whether a text's features hold enough of any family's template."""
+    near = found & _all_pairs()
+    return bool(near) and any(len(near & t) >= LEAST_SHARE * len(t) for family in TEMPLATES for t in _template_pairs(family))
+
+
+@cache
+def _all_pairs() -> frozenset[str]:
+    return frozenset(pair for family in TEMPLATES for t in _template_pairs(family) for pair in t)
+
+
+@cache
 def _template_pairs(family: str) -> list[set[str]]:
     found = []
     for template in TEMPLATES[family]:
@@ -130,8 +183,9 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 def find_licences(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence notices in every whole text, a row each.
 
-    Returns ``id_col``, ``paragraph`` (line number from 0), ``family``, ``probability`` and
-    ``template_share`` (word pairs of the best template that the paragraph holds).  Documents without a
+    Notices may be wrapped over the lines of a paragraph, which ends at a blank line.
+    Returns ``id_col``, ``paragraph`` (number of the notice's first line, from 0), ``family``, ``probability`` and
+    ``template_share`` (word pairs of the best template that the notice holds).  Documents without a
     notice, null texts among them, have no row.  Repeated ids are scanned like any others.
     """
     schema = T.StructType([
@@ -143,10 +197,9 @@ def find_licences(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text
         for batch in batches:
             rows, of = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                for n, paragraph in enumerate((text or "").split("\n")):
-                    if found := model.classify(paragraph):
-                        rows.append((n, *found))
-                        of.append(i)
+                found = model.notices(text or "")
+                rows += found
+                of += [i] * len(found)
             columns = zip(*rows) if rows else [()] * 4
             kinds = pa.int64(), pa.string(), pa.float64(), pa.float64()
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=schema.names)
