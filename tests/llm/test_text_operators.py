@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from tidemark.llm import bpe, chat, decontaminate, files, licences, quality_classifier, quality_rules, queries, simhash, tables, toxicity, training_order, warc
+from tidemark.llm import bpe, chat, decontaminate, files, licences, quality_classifier, quality_rules, queries, samples, simhash, tables, toxicity, training_order, warc
 from tidemark.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, _slot string, hash string"
@@ -257,6 +257,12 @@ def test_classifiers_on_documents_that_they_did_not_learn_from(spark):
         assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_samples_are_bounded_when_ids_repeat(spark):
+    table = spark.createDataFrame([(i % 3, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id long, toxic int")
+    assert samples.labelled_sample(table, labels, "toxic", 2).count() == 2
+
+
 def test_classifiers_without_labels_or_text(spark):
     table = docs(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")

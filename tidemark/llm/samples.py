@@ -28,9 +28,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: in
     """Text (``text``) and label (``label``, 0 or 1) of up to ``rows`` labelled documents, chosen by a hash of the id.
 
     The chosen ids are few by construction, so they go to every task and the
-    documents are not shuffled.  Null ids, texts and labels are left out.
+    documents are not shuffled.  Of documents that share an id, one is taken, by a hash of
+    its text.  Null ids, texts and labels are left out.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where("_id is not null and label in (0, 1)")
     chosen = known.distinct().orderBy(F.xxhash64("_id", F.lit(1)), "_id", "label").limit(rows)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where("text is not null")
-    return cut_lineage(texts.join(F.broadcast(chosen), "_id").select("text", "label"))
+    one = F.min_by("text", F.xxhash64("text")).alias("text")
+    return cut_lineage(texts.join(F.broadcast(chosen), "_id").groupBy("_id", "label").agg(one).select("text", "label"))
