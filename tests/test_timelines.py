@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 from tests.conftest import data_dir
-from tidemark.plans import jobs
+from tidemark.plans import jobs, timelines
 from tidemark.plans import timelines_sql as ref
 
 CASES = {
@@ -29,6 +29,25 @@ def test_matches_reference_sql(spark, folder, name):
     assert ok, message
 
 
+def test_equal_times_of_a_path_are_numbered_as_one(spark, monkeypatch):
+    # Made-up claims: 30 with a single status, and five that are paid after 10, 10, 20, 40 and 50 seconds and one after 60.
+    versions = [(f"a{i}", "draft", 0) for i in range(30)] + [(f"b{i}", s, t) for i, end in enumerate((10, 10, 20, 40, 50, 60)) for s, t in (("draft", 0), ("paid", end))]
+    rows = spark.createDataFrame(versions, "claim_id string, status string, t int").selectExpr(
+        "claim_id", "status", "false as is_deleted", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, t) as valid_from",
+        f"timestamp_ntz'2024-01-02' as {timelines.CLAIMS.capture_time}", f"cast(t as long) as {timelines.CLAIMS.sequence}",
+    )
+    numbered, ordered = [], timelines.sequence.ordered
+
+    def counted(df, *args, **options):
+        numbered.extend([df.count()] if options.get("number") else [])
+        return ordered(df, *args, **options)
+
+    monkeypatch.setattr(timelines.sequence, "ordered", counted)
+    found = {r["path"]: (r["claims"], r["median_seconds"]) for r in timelines.claim_status_paths(rows).collect()}
+    assert found == {"draft": (30, 0.0), "draft > paid": (6, 30.0)}
+    assert numbered == [6]
+
+
 def test_report_pack_counts_live_claims_only(spark):
     folder = data_dir("odd")
     rows = {(r["report"], r["subject"]): (r["rows"], r["amount"]) for r in jobs.expense_report_pack(spark, folder).collect()}

@@ -48,35 +48,40 @@ def ordered(
     lags: Mapping[str, str] = {},
     leads: Mapping[str, str] = {},
     number: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Adds ``lags`` (previous row's values), ``leads`` (next row's) and ``number`` (position from 1).
 
     ``order`` lists (column, nulls_last) pairs, all ascending, and ``bucket``
     must never decrease along that order within a key.  Rows with a NULL key
-    are dropped.
+    are dropped.  With ``weight``, a row stands for as many rows as that column says, and
+    ``number`` is the position of the last of them.
     """
     w = Window.partitionBy(key, "_b").orderBy(*_sort(order))
     inner = {f"_in_{out}": F.lag(src).over(w) for out, src in lags.items()}
     inner.update({f"_in_{out}": F.lead(src).over(w) for out, src in leads.items()})
     inner["_rn"] = F.row_number().over(w)
+    if weight:
+        inner["_in_number"] = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = df.withColumn("_b", bucket).withColumns(inner)
 
     rank = _rank(order)
     last = F.struct(rank.alias("r"), *[F.col(src).alias(out) for out, src in lags.items()])
     first = F.struct(rank.alias("r"), *[F.col(src).alias(out) for out, src in leads.items()])
     summary = rows.groupBy(key, "_b").agg(
-        F.max(last).alias("_last"), F.min(first).alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.max(last).alias("_last"), F.min(first).alias("_first"), F.count(F.lit(1)).alias("_n"),
+        *([F.sum(weight).alias("_weight")] if weight else []),
     )
     across = Window.partitionBy(key).orderBy("_b")
     edges = summary.select(
         key, "_b", "_n",
         F.lag("_last").over(across).alias("_prev_last"),
         F.lead("_first").over(across).alias("_next_first"),
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_weight" if weight else "_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
     joined = rows.join(edges, [key, "_b"])
     cols = {out: F.when(F.col("_rn") == 1, F.col(f"_prev_last.{out}")).otherwise(F.col(f"_in_{out}")) for out in lags}
     cols.update({out: F.when(F.col("_rn") == F.col("_n"), F.col(f"_next_first.{out}")).otherwise(F.col(f"_in_{out}")) for out in leads})
     if number:
-        cols[number] = (F.col("_offset") + F.col("_rn")).cast(T.LongType())
+        cols[number] = (F.col("_offset") + F.col("_in_number" if weight else "_rn")).cast(T.LongType())
     return joined.withColumns(cols).select(*df.columns, *cols.keys())
