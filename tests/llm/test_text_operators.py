@@ -169,6 +169,14 @@ def test_measures_equal_a_plain_count(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(r.text or "")
 
 
+def test_repeats_are_told_by_the_whole_hash(spark, monkeypatch):
+    # With hashes of 32 bits, a few thousand words stand for the many millions that 64 bits would take.
+    whole = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: whole(*columns).bitwiseAND(F.lit(2**32 - 1)))
+    text = " ".join(map(str, range(4000)))
+    assert quality_rules.measure(docs(spark, [text])).where("doc_id = 0").first().n_repeat_words == 0
+
+
 def test_tail_is_the_exact_binomial_one(spark):
     from math import comb
 

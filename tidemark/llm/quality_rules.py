@@ -54,8 +54,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     3-word windows found twice or more in the text), ``n_exclamations`` and
     ``n_capitals``.  A null text counts as empty.
 
-    Repeated windows are found inside the row: each window's hash gets its place in
-    the low bits, and sorting brings equal windows together.
+    Repeated windows are found inside the row: each window's 64-bit hash is kept with its
+    place, and sorting brings equal windows together.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\s]"))
@@ -69,21 +69,19 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_exclamations": count_in(F.col("_marks"), "!"),
         "n_capitals": count_in(F.col("_marks"), r"\p{Lu}"),
     })
-    places = F.ceil(F.log2(F.col("n_words") + 2)).cast("int")
-    low = F.expr("shiftleft(1L, _places) - 1")
-    packed = F.transform(
+    hashed = F.transform(
         F.sequence(F.lit(0), F.col("_words_last")),
-        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(F.bitwise_not("_low")).bitwiseOR(i.cast("long")),
+        lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.cast("long").alias("at")),
     )
-    base = base.withColumn("_places", places).withColumn("_low", low).withColumn("_words_last", (F.col("n_words") - 3).cast("int"))
-    base = base.withColumn("_sorted", F.when(F.col("n_words") >= 3, F.sort_array(packed)))
-    same = lambda a, b: a.bitwiseXOR(b).bitwiseAND(F.bitwise_not("_low")) == 0
-    repeated = F.filter("_sorted", lambda x, i: same(x, F.coalesce(F.get("_sorted", i - 1), F.bitwise_not(x))) | same(x, F.coalesce(F.get("_sorted", i + 1), F.bitwise_not(x))))
-    base = base.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.col("_low")))))
+    base = base.withColumn("_words_last", (F.col("n_words") - 3).cast("int"))
+    base = base.withColumn("_sorted", F.when(F.col("n_words") >= 3, F.sort_array(hashed)))
+    same = lambda x, other: F.coalesce(x["hash"] == F.get("_sorted", other)["hash"], F.lit(False))
+    repeated = F.filter("_sorted", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    base = base.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x["at"])))
     # Each repeated window adds its words up to the next one's beginning.
     added = F.transform("_repeated", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_repeated", i + 1) - p, F.lit(3).cast("long"))))
     return base.withColumn("n_repeat_words", F.coalesce(F.aggregate(added, F.lit(0).cast("long"), lambda s, x: s + x), F.lit(0).cast("long"))).drop(
-        "_words", "_lines", "_marks", "_places", "_low", "_words_last", "_sorted", "_repeated"
+        "_words", "_lines", "_marks", "_words_last", "_sorted", "_repeated"
     )
 
 
