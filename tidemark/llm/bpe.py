@@ -19,21 +19,18 @@ the same two tokens.  The encoder therefore
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
 
 import ahocorasick
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.llm.samples import Memo
+from tidemark.llm.tokens import digest_tokens
 
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -195,35 +192,9 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 
 
 def tokenize(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
-    """Encodes every whole text and decodes the ids again.
+    """Encodes every whole text and decodes the ids again; see ``digest_tokens`` for the result.
 
-    Returns ``id_col``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``
-    (digests of the ids and of the decoded bytes) and, with ``keep_ids``,
-    ``token_ids`` (little-endian unsigned 32-bit).  A null text counts as
-    empty and has no tokens; null and repeated ids give a row each; other
-    columns are ignored.  ``ranks`` must lie at the same path on every executor.
+    Null texts count as empty, null and repeated ids give a row each, and an empty table gives none.
+    ``ranks`` must lie at the same path on every executor.
     """
-    schema = T.StructType([
-        docs.schema[id_col], T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
-        T.StructField("decoded_sha256", T.StringType()), *[T.StructField("token_ids", T.BinaryType())] * keep_ids,
-    ])
-
-    def run(batches: Iterator) -> Iterator:
-        encoder = load(ranks)
-        for batch in batches:
-            out = []
-            for key, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "")
-                digests = hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
-                out.append((key.as_py(), len(ids) // 4, *digests, *[ids] * keep_ids))
-            yield _batch(out, schema)
-
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
-
-
-def _batch(rows: list[tuple], schema: T.StructType):
-    import pyarrow as pa
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, to_arrow_schema(schema))], names=schema.names)
+    return digest_tokens(docs, lambda: load(ranks), id_col, text_col, keep_ids)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, licences, quality_classifier, quality_rules, simhash, toxicity, training_order, warc
+from tidemark.llm import bpe, decontaminate, importance, licences, quality_classifier, quality_rules, simhash, toxicity, training_order, warc, word_bpe
 from tidemark.llm.tables import table
 from tidemark.sources.storage import cut_lineage, scratch_path
 
@@ -78,6 +78,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a tenth of the documents, likelier the closer their words are to those of the benchmark."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), longest=1, buckets=10_000, percent=10, min_words=20, key="2024")
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the lower-case word vocabulary and decoded again: token count and digests."""
+    return word_bpe.tokenize(table(spark, folder, "documents"), word_bpe.vocabulary_file(), keep_ids=False)
+
+
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = table(spark, folder, "documents")
