@@ -65,16 +65,22 @@ def test_permutation_hits_every_slot_once(n):
 
 def test_shards_hold_every_document_in_order(spark, scratch_dir, reference):
     table, end = docs(spark, ODD_TEXTS).repartition(3).checkpoint(), reference.n_vocab
-    placed = training_order.write_shards(table, scratch_dir, bpe.rank_file(), key=5, sequence_tokens=16, shard_bytes=4000).collect()
-    records = {}
-    for shard in {r.shard for r in placed}:
-        records[shard] = [r for r in training_order.read_records(scratch_dir, end, sequence_tokens=16, shard=shard)]
+    placed = training_order.write_shards(table, scratch_dir, bpe.rank_file(), key=5, sequence_tokens=16, shard_bytes=1000).collect()
+    read = lambda slot=0: training_order.read_sequences(scratch_dir, end, sequence_tokens=16, slot=slot)
+    stored = [s.tolist() for s in read()]
+    sizes = [size for _, size in files.list_files(scratch_dir, ".bin")]
+    # Every shard but the last is full, so slot times stride is the byte offset.
+    assert len(sizes) > 2 and set(sizes[:-1]) == {1000 // 32 * 32} and sum(sizes) == len(stored) * 32
+    assert next(read(40)).tolist() == stored[40]
+    slots = training_order.permute(np.arange(len(stored)), len(stored), 5)
     texts = {i: t or "" for i, t in enumerate(ODD_TEXTS)} | {None: "no id here"}
-    assert sorted(r.slot for r in placed) == list(range(len(ODD_TEXTS) + 2))
+    assert len(placed) == len(ODD_TEXTS) + 2
     for r in placed:
-        tokens = np.concatenate(records[r.shard])[r.first_token : r.first_token + r.n_tokens + 1].tolist()
-        assert tokens == [*reference.encode_ordinary(texts[r.doc_id]), end]
-    assert all(len(record) == 16 for shard in records.values() for record in shard)
+        assert slots[r.sequence] == r.slot
+        wanted = [*reference.encode_ordinary(texts[r.doc_id]), end]
+        after = [t for s in slots[r.sequence : r.sequence + len(wanted) // 16 + 2] for t in stored[s]]
+        assert after[r.first_token : r.first_token + r.n_tokens + 1] == wanted
+    assert training_order.write_shards(table.limit(0), f"{scratch_dir}/none", bpe.rank_file()).count() == 0
 
 
 def test_archives_are_read_alike_in_any_splits(spark, scratch_dir):
@@ -147,13 +153,14 @@ def test_right_rows_are_dropped_when_files_are_split_anew(spark, scratch_dir, mo
 
 
 def test_slots_stay_when_files_are_split_anew(spark, scratch_dir):
-    spark.range(40).repartition(4).write.parquet(f"{scratch_dir}/rows")
+    spark.range(40).selectExpr("id % 7 * 3 as part", "floor(id / 7) as number").repartition(4).write.parquet(f"{scratch_dir}/rows")
     slotted, n = training_order.assign_slots(spark.read.parquet(f"{scratch_dir}/rows"), 3)
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
-        assert sorted(r["_slot"] for r in slotted.collect()) == list(range(n))
+        rows = slotted.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.slot for r in rows) == sorted(r.sequence for r in rows) == list(range(n)) == list(range(40))
 
 
 def measures(text):

@@ -36,8 +36,8 @@ from tidemark.llm.tokens import digest_tokens
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space as the pattern means it (the Unicode property, without the four separators 1C to 1F).
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Words and pairs remembered by one Python worker; the memory is emptied when full.
-REMEMBERED = 600_000
+#: Words and pairs remembered by one Python worker.
+REMEMBERED = 300_000
 #: Stands for the token before the first.
 START = -1
 

@@ -11,16 +11,29 @@ from tidemark.sources.storage import cut_lineage
 
 
 class Memo(dict):
-    """A function's answers by argument; forgets them all once it holds ``limit``."""
+    """A function's answers by argument, about ``limit`` of the latest used.
+
+    Answers are kept in two halves.  When the newer one is full, the older one is forgotten and
+    the newer takes its place, so whatever is asked for often stays.  Answers to long arguments are
+    not kept, so that the memory used is bounded in bytes, too.
+    """
+
+    LONGEST = 40
 
     def __init__(self, answer: Callable, limit: int):
         super().__init__()
-        self.answer, self.limit = answer, limit
+        self.answer, self.half, self.older = answer, limit // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        found = self.older.get(key)
+        if found is None:
+            found = self.answer(key)
+            if len(key) > self.LONGEST:
+                return found
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        found = self[key] = self.answer(key)
+        self[key] = found
         return found
 
 

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import cut_lineage, scratch_path
-
-#: Keys that are sent to every task rather than joined by a shuffle, about 10 MB.
-FEW_KEYS = 500_000
+from tidemark.sources.storage import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,17 +13,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``_row``.
+    """A number for each row in ``_row``, and all of the row's columns in ``doc``, where their names can't clash with others.
 
     The rows are stored with their numbers and read from there.  Numbers made anew in
     each scan could differ, since files are split by the cores that are there at that moment.
     """
-    path = scratch_path(docs.sparkSession, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("doc")), "numbered")
 
 
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose ``key`` is not in ``dropped``; their text is shuffled only if very many are dropped."""
-    dropped = cut_lineage(dropped.select(key).distinct())
-    return rows.join(F.broadcast(dropped) if dropped.count() <= FEW_KEYS else dropped, key, "left_anti")
+    """``rows`` whose ``key`` is not in ``dropped``.
+
+    The keys are stored first, so Spark knows their size and sends them to every task if they are few.
+    """
+    return rows.join(stored(dropped.select(key).distinct(), "dropped"), key, "left_anti")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to shared storage once and read from there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,7 +33,7 @@ STEM = 4
 VOTER, FEATURE = 14.0, 10.0
 #: Least share of toxic documents among those with a mark.
 PURITY = 0.85
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Model(NamedTuple):
@@ -78,7 +78,7 @@ def find_marks(texts: DataFrame, known: frozenset[str]) -> DataFrame:
     schema = T.StructType([*others, T.StructField("found", T.ArrayType(T.StringType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(lambda word: [m for m in marks(word) if m in known], REMEMBERED)
+        memo = Memo(lambda word: tuple(m for m in marks(word) if m in known), REMEMBERED)
         for batch in batches:
             found = [sorted({m for ms in map(memo.__getitem__, set((t or "").split())) if ms for m in ms}) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in others], pa.array(found, pa.list_(pa.string()))], names=schema.names)
@@ -158,7 +158,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
 
     @F.pandas_udf(T.DoubleType())
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = Memo(lambda word: [m for m in marks(word) if m in model.weights], REMEMBERED)
+        memo = Memo(lambda word: tuple(m for m in marks(word) if m in model.weights), REMEMBERED)
         for texts in batches:
             yield pd.Series([model.score({m for ms in map(memo.__getitem__, set((t or "").split())) if ms for m in ms}) for t in texts], dtype=float)
 

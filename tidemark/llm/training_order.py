@@ -3,14 +3,14 @@
 Training reads its data in one random order, front to back, and must be able to
 stop and go on.  ``write_shards`` therefore fixes the order once:
 
-* every document gets a global slot from a keyed permutation of 0..n-1, a
+* texts are encoded where they lie.  Each task joins its texts end to end, an end mark after
+  each, and cuts the tokens into sequences of a fixed length.  Only tokens are stored and moved;
+* every sequence gets a global slot from a keyed permutation of 0..n-1, a
   Feistel network whose result is mapped again while it lies beyond n-1 (cycle
   walking), so no shuffle list is ever held;
-* the slots are dealt out in ranges, one range to a shard, and only then are
-  the texts encoded, so the shuffle moves each text once and no tokens;
-* a shard holds its documents' tokens end to end, each followed by an end mark
-  and cut into records of a fixed number of tokens, so record ``r`` begins at byte
-  ``r * stride`` and a reader resumes with one seek.
+* the slots are dealt out in ranges of equal length, one to a shard, and written in order.
+  All sequences take the same number of bytes, so slot times stride is the byte offset of a
+  sequence in the shards taken together, and a reader resumes with one seek.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.llm import bpe, files
-from tidemark.llm.tables import numbered
-from tidemark.sources.storage import cut_lineage
+from tidemark.llm.tokens import BATCH_BYTES
+from tidemark.sources.storage import scratch_path
 
 ROUNDS = 6
 
@@ -53,27 +55,70 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def assign_slots(docs: DataFrame, key: int) -> tuple[DataFrame, int]:
-    """Adds ``_slot``, the row's place in the training order; also returns the number of rows.
+def cut_sequences(docs: DataFrame, ranks: str, sequence_tokens: int, id_col: str, text_col: str) -> DataFrame:
+    """The tokens of all texts in sequences of equal length.
 
-    Rows are numbered by partition and place in it, and stored with their numbers, so
-    that the count and the slots go by the same ones.  One small count per
-    partition reaches Spark's driver.
+    Returns ``part`` and ``number`` (the task that made a sequence, and its place there), ``tokens``, and
+    the documents that begin in it: ``ids``, ``first_tokens`` (within the sequence) and ``counts`` (without the
+    end mark).  The last sequence of a task is filled up with end marks.
     """
-    rows = numbered(docs)
-    counts = rows.groupBy(F.shiftright("_row", 33).alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()
-    counts = sorted((r.part, r.rows) for r in counts)
-    first = np.zeros((counts[-1][0] if counts else 0) + 2, dtype=np.int64)
-    for part, count in counts:
-        first[part + 1] = count
-    first, n = np.cumsum(first), sum(count for _, count in counts)
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType([
+        T.StructField("part", T.LongType()), T.StructField("number", T.LongType()), T.StructField("tokens", T.BinaryType()),
+        T.StructField("ids", T.ArrayType(docs.schema[id_col].dataType)), T.StructField("first_tokens", longs), T.StructField("counts", longs),
+    ])
+    kinds = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part = bpe.load(ranks), TaskContext.get().partitionId()
+        end, kind = len(encoder.ranks), token_type(len(encoder.ranks))
+        stride, made, held = sequence_tokens * np.dtype(kind).itemsize, 0, bytearray()
+        begun: list[tuple] = []  # documents not handed on yet: id, first token in ``held``, tokens
+
+        def cut(count: int) -> pa.RecordBatch:
+            nonlocal made, begun
+            inside: list[list[tuple]] = [[] for _ in range(count)]
+            for key, first, n in begun:
+                if first < count * sequence_tokens:
+                    inside[first // sequence_tokens].append((key, first % sequence_tokens, n))
+            begun = [(key, first - count * sequence_tokens, n) for key, first, n in begun if first >= count * sequence_tokens]
+            rows = [(part, made + i, bytes(held[i * stride : (i + 1) * stride]), *([d[c] for d in inside[i]] for c in range(3))) for i in range(count)]
+            made += count
+            del held[: count * stride]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], names=schema.names)
+
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1)):
+                ids = np.frombuffer(encoder.encode(text.as_py() or ""), dtype="<u4")
+                begun.append((key.as_py(), len(held) * sequence_tokens // stride, len(ids)))
+                held += np.append(ids, end).astype(kind).tobytes()
+                if len(held) > max(stride, BATCH_BYTES):
+                    yield cut(len(held) // stride)
+        if held:
+            held += np.full(-len(held) % stride // np.dtype(kind).itemsize, end, dtype=kind).tobytes()
+            yield cut(len(held) // stride)
+
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+
+
+def assign_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
+    """Adds ``sequence``, the number of each stored sequence, and ``slot``, its place in the training order; also returns how many there are.
+
+    One count per task that made sequences reaches Spark's driver.
+    """
+    counts = dict(sorted(sequences.groupBy("part").agg(F.count(F.lit(1))).collect()))
+    n, first = sum(counts.values()), np.zeros(max(counts, default=0) + 1, dtype=np.int64)
+    first[list(counts)] = np.cumsum([0, *counts.values()])[:-1]
+
+    @F.pandas_udf(T.LongType())
+    def number(part, place):
+        return pd.Series(first[part.to_numpy()] + place.to_numpy())
 
     @F.pandas_udf(T.LongType())
-    def slot(row):
-        row = row.to_numpy()
-        return pd.Series(permute(first[row >> 33] + (row & (2**33 - 1)), n, key))
+    def slot(sequence):
+        return pd.Series(permute(sequence.to_numpy(), n, key))
 
-    return rows.withColumn("_slot", slot("_row")).drop("_row"), n
+    return sequences.withColumn("sequence", number("part", "number")).withColumn("slot", slot("sequence")), n
 
 
 def write_shards(
@@ -89,47 +134,36 @@ def write_shards(
 ) -> DataFrame:
     """Writes ``folder/shard-NNNNN.bin`` and returns where each document lies.
 
-    Returns ``id_col``, ``slot``, ``shard``, ``first_token`` (within the shard) and
-    ``n_tokens`` (without the end mark), a row per input row.  Ids are stored in
-    16 bits where the vocabulary allows it, else in 32.  ``shard_bytes`` is the
-    amount of text that a shard holds on average, and with it what one task
-    sorts.  The last record of a shard is filled up with end marks.  A null text
-    counts as empty: its document is a lone end mark.  An empty table writes
-    nothing.  The result is checkpointed, so the shards are written once.
+    Returns ``id_col``, ``sequence`` (the number of the sequence in which the document begins), ``slot`` (that
+    sequence's place in the training order), ``first_token`` (within the sequence) and ``n_tokens`` (without
+    the end mark), a row per input row.  A document that is longer than the rest of its sequence goes on in the next
+    ones by number; ``permute`` gives their slots.  Ids are stored in 16 bits where the vocabulary allows
+    it, else in 32.  Every shard but the last holds ``shard_bytes``, and a task sorts one.  A null text counts
+    as empty: its document is a lone end mark.  An empty table writes nothing.
     """
-    rows, n = assign_slots(docs.select(F.col(id_col), F.col(text_col)), key)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = max(1, min(n, -(-size // shard_bytes)))
-    schema = T.StructType([docs.schema[id_col], *[T.StructField(c, T.LongType()) for c in ("slot", "shard", "first_token", "n_tokens")]])
+    spark, store = docs.sparkSession, scratch_path(docs.sparkSession, "sequences")
+    cut_sequences(docs, ranks, sequence_tokens, id_col, text_col).write.parquet(store)
+    numbered, n = assign_slots(spark.read.parquet(store), key)
+    stride = sequence_tokens * np.dtype(token_type(len(bpe.load(ranks).ranks))).itemsize
+    per_shard = max(1, shard_bytes // stride)
+    shards = max(1, -(-n // per_shard))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None or not first.num_rows:
+        first = next((b for b in batches if b.num_rows), None)
+        if first is None:
             return
-        encoder = bpe.load(ranks)
-        end, kind = len(encoder.ranks), token_type(len(encoder.ranks))
-        shard, at = first.column(3)[0].as_py(), 0
+        shard, written = first.column(0)[0].as_py() // per_shard, 0
         with files.finished_file(folder, f"shard-{shard:05d}.bin") as out:
             for batch in (b for group in ([first], batches) for b in group):
-                starts, counts = [], []
-                for text in batch.column(1):
-                    ids = np.frombuffer(encoder.encode(text.as_py() or ""), dtype="<u4")
-                    out.write(np.append(ids, end).astype(kind).tobytes())
-                    starts.append(at)
-                    counts.append(len(ids))
-                    at += len(ids) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), batch.column(3), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())],
-                    names=schema.names,
-                )
-            out.write(np.full(-at % sequence_tokens, end, dtype=kind).tobytes())
-
-    dealt = (
-        rows.withColumn("_shard", F.floor(F.col("_slot").cast("decimal(38,0)") * shards / max(n, 1)).cast("long"))
-        .repartitionById(shards, F.col("_shard").cast("int"))
-        .sortWithinPartitions("_slot")
-    )
-    return cut_lineage(dealt.mapInArrow(write, schema))
+                for tokens in batch.column(1):
+                    out.write(tokens.as_buffer())
+                written += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([written])], names=["shard", "sequences"])
+
+    dealt = numbered.select("slot", "tokens").repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
+    dealt.mapInArrow(write, "shard long, sequences long").write.format("noop").mode("overwrite").save()
+    placed = numbered.select("sequence", "slot", F.inline(F.arrays_zip("ids", "first_tokens", "counts")))
+    return placed.select(F.col("ids").alias(id_col), "sequence", "slot", F.col("first_tokens").alias("first_token"), F.col("counts").alias("n_tokens"))
 
 
 def token_type(end: int) -> str:
@@ -137,14 +171,15 @@ def token_type(end: int) -> str:
     return "<u2" if end < 2**16 else "<u4"
 
 
-def read_records(folder: str, end: int, *, sequence_tokens: int = 2048, shard: int = 0, record: int = 0) -> Iterator[np.ndarray]:
-    """Reads records in training order, beginning with ``record`` of ``shard``."""
-    stride = sequence_tokens * np.dtype(token_type(end)).itemsize
+def read_sequences(folder: str, end: int, *, sequence_tokens: int = 2048, slot: int = 0) -> Iterator[np.ndarray]:
+    """Reads sequences in training order, beginning with ``slot``."""
+    kind = token_type(end)
+    stride = sequence_tokens * np.dtype(kind).itemsize
+    at = slot * stride
     for uri, size in files.list_files(folder, ".bin"):
-        number = int(uri.rpartition("-")[2].removesuffix(".bin"))
-        if number < shard:
-            continue
-        store, path = files.locate(uri)
-        with store.open_input_file(path) as source:
-            for r in range(record if number == shard else 0, size // stride):
-                yield np.frombuffer(source.read_at(stride, r * stride), dtype=token_type(end))
+        if at < size:
+            store, path = files.locate(uri)
+            with store.open_input_file(path) as source:
+                for offset in range(at, size, stride):
+                    yield np.frombuffer(source.read_at(stride, offset), dtype=kind)
+        at = max(0, at - size)

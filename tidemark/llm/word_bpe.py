@@ -32,8 +32,8 @@ from tidemark.llm.bpe import WHITE_SPACE
 from tidemark.llm.samples import Memo
 from tidemark.llm.tokens import digest_tokens
 
-#: Words that one Python worker remembers, and the length up to which it does.
-REMEMBERED, SHORT = 200_000, 40
+#: Words that one Python worker remembers.
+REMEMBERED = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -94,7 +94,7 @@ class WordEncoder:
         """Ids of a stretch of text without special tokens."""
         # Every capital sigma becomes the same small letter, wherever in a word it stands.
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join([self.words[w] if len(w) <= SHORT else self.merge(w) for w in self.match(lowered)])
+        return b"".join(map(self.words.__getitem__, self.match(lowered)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; special tokens in the text keep their own ids."""
