@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
@@ -60,7 +62,7 @@ def test_incremental_audit_log_equals_rebuild_for_any_split(spark, scratch_dir):
     full = _bag(Model(feeds).audit_log())
     days = sorted(set(_split_by_day(feeds.claims, CLAIMS)) | set(_split_by_day(feeds.line_items, LINE_ITEMS)))
     for n, groups in enumerate([[days], [days[:3], days[3:6], days[6:]], [[d] for d in days]]):
-        stores = maintenance.ExpenseStores(spark, os.path.join(scratch_dir, f"split{n}"), buckets=4)
+        stores = maintenance.AuditStores(spark, os.path.join(scratch_dir, f"split{n}"))
         for number, group in enumerate(groups):
             picked = F.lit(False)
             for d in group:
@@ -78,7 +80,7 @@ def test_one_day_in_two_batches_and_a_replayed_backfill_day_equal_a_rebuild(spar
     feeds = Feeds.read(spark, write_feeds(spark, feed_rows()))
     first, *_, last = _split_by_day(feeds.claims, CLAIMS)
     on = lambda spec, d: feeds.of(spec).where(day(spec) == F.lit(d))
-    stores = maintenance.ExpenseStores(spark, scratch_dir, buckets=4)
+    stores = maintenance.AuditStores(spark, scratch_dir)
     for spec in (CLAIMS, LINE_ITEMS):
         stores.feeds[spec.name].backfill(feeds.of(spec).where(day(spec) != F.lit(last)), day(spec).cast("string"))
     nothing = feeds.claims.limit(0), feeds.line_items.limit(0)
@@ -90,23 +92,19 @@ def test_one_day_in_two_batches_and_a_replayed_backfill_day_equal_a_rebuild(spar
     assert _bag(stores.audit.read().select(*expenses.AUDIT_COLUMNS)) == _bag(Model(feeds).audit_log())
 
 
-def test_incremental_fact_equals_rebuild(spark, scratch_dir):
+@pytest.mark.parametrize("mart", list(maintenance.MARTS))
+def test_marts_kept_by_daily_runs_equal_a_rebuild(spark, scratch_dir, mart):
     feeds = Feeds.read(spark, write_feeds(spark, feed_rows()))
-    full = _bag(Model(feeds).claim_fact())
-    specs = (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)
-    days = sorted({d for s in specs for d in _split_by_day(feeds.of(s), s)})
-    stores = maintenance.ExpenseStores(spark, scratch_dir, buckets=4)
-    cut = days[len(days) // 2]
-    first = Feeds(*[feeds.of(s).where(day(s) <= F.lit(cut)) for s in specs])
-    for s in specs:
-        stores.feeds[s.name].backfill(first.of(s), day(s).cast("string"))
-    stores.fact.overwrite(stores.model().claim_fact())
-    for d in [d for d in days if d > cut]:
-        batch = Feeds(*[feeds.of(s).where(day(s) == F.lit(d)) for s in specs])
-        maintenance.refresh_claim_fact(stores, batch, str(d))
-    assert _bag(stores.fact.read().select(*expenses.FACT_COLUMNS)) == full
-    maintenance.refresh_claim_fact(stores, batch, str(days[-1]))
-    assert _bag(stores.fact.read().select(*expenses.FACT_COLUMNS)) == full
+    store = maintenance.mart_store(spark, scratch_dir)
+    days = sorted({d for s in maintenance.SOURCES[mart] for d in _split_by_day(feeds.of(s), s)})
+    assert len(days) > 1
+    for d in days[len(days) // 2 :]:
+        maintenance.refresh_marts(maintenance.mart_store(spark, scratch_dir), feeds, dt.datetime.combine(d, dt.time()), [mart])
+    assert maintenance.refresh_marts(store, feeds, marts=[mart])
+    full = maintenance.whole(mart, feeds).rows()
+    assert store.read(mart).columns == full.columns and _bag(store.read(mart)) == _bag(full)
+    # Nothing is new, so nothing changes.
+    assert not maintenance.refresh_marts(maintenance.mart_store(spark, scratch_dir), feeds, marts=[mart])
 
 
 def test_snapshot_day_by_day_equals_backfill_and_replay_is_noop(spark, scratch_dir):
@@ -150,7 +148,7 @@ def test_streaming_current_state_equals_batch(spark, scratch_dir):
     os.makedirs(landing)
     for i in range(0, len(rows), 6):
         write_one(spark, CLAIMS, rows[i:i + 6], os.path.join(landing, f"raw_expense_claims-{i:03d}.parquet"))
-    table = KeyedTable(spark, os.path.join(scratch_dir, "table"), "claim_id", buckets=4)
+    table = KeyedTable(spark, os.path.join(scratch_dir, "table"), "claim_id")
     stream = streams.read_stream(spark, landing, CLAIMS)
     streams.run_upserts(streams.current_state_stream(stream, CLAIMS), table, streams.shape_current(CLAIMS),
                         os.path.join(scratch_dir, "ck"))

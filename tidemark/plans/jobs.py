@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -421,13 +420,27 @@ def snapshot_scd2(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def incremental_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
-    root = _state_root(spark, feed_dir, f"audit-{uuid.uuid4().hex[:8]}")
-    return maintenance.incremental_audit_log(spark, model(spark, feed_dir).feeds, root)
+    """The stored audit log, kept by daily runs; another call goes on from the last."""
+    store = maintenance.mart_store(spark, _state_root(spark, feed_dir, "daily_audit_log"))
+    return maintenance.refresh_daily(store, model(spark, feed_dir).feeds, "fct_expense_claim_audit_log")
 
 
 def incremental_claim_fact_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
-    root = _state_root(spark, feed_dir, f"fact-{uuid.uuid4().hex[:8]}")
-    return maintenance.incremental_claim_fact(spark, model(spark, feed_dir).feeds, root)
+    """The stored claim fact, kept by daily runs; another call goes on from the last."""
+    store = maintenance.mart_store(spark, _state_root(spark, feed_dir, "daily_claim_fact"))
+    return maintenance.refresh_daily(store, model(spark, feed_dir).feeds, "fct_expense_claims")
+
+
+def nightly_marts_refresh(spark: SparkSession, feed_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Brings the four stored marts up to date and reports what changed since the run that ended at ``cutoff``.
+
+    A first run stores the marts as of ``cutoff``; the next one takes in all rows captured since.  Another
+    call goes on from there.
+    """
+    root, feeds = _state_root(spark, feed_dir, f"nightly-{cutoff:%Y%m%dT%H%M%S}"), model(spark, feed_dir).feeds
+    maintenance.refresh_marts(maintenance.mart_store(spark, root), feeds, cutoff)
+    maintenance.refresh_marts(maintenance.mart_store(spark, root), feeds)
+    return maintenance.mart_changes(maintenance.mart_store(spark, root), cutoff)
 
 
 # Streaming jobs over the landed feed files.
@@ -458,7 +471,7 @@ def streaming_capture_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def streaming_audit_log(spark: SparkSession, feed_dir: str) -> DataFrame:
     root = _state_root(spark, feed_dir, "stream_audit_log")
-    stores = maintenance.ExpenseStores(spark, f"{root}/state")
+    stores = maintenance.AuditStores(spark, f"{root}/state")
     streams.audit_log_stream(
         spark, streams.read_stream(spark, feed_dir, CLAIMS), streams.read_stream(spark, feed_dir, LINE_ITEMS),
         stores, f"{root}/checkpoint",

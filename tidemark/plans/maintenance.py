@@ -1,6 +1,5 @@
 """Incremental upkeep of the expense model: append-only history, snapshot
-history, and refreshes of the audit log and the claim fact that touch only
-the claims a batch changes.
+history, and refreshes of the marts that touch only what new rows change.
 
 Every refresh equals a full rebuild over the same rows; the tests check that
 for several splits into batches and for replays.
@@ -9,14 +8,18 @@ for several splits into batches and for replays.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import incremental
+from tidemark.operators.generations import Change, Generations
 from tidemark.operators.incremental import FeedStore, KeyedTable
 from tidemark.plans import expenses
-from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS, FeedSpec
+from tidemark.sources.storage import cut_lineage
+from tidemark.spec import CLAIMS, EMPLOYEES, FEEDS, LINE_ITEMS, SUPPLIERS, FeedSpec
 
 CLOSED_HISTORY_COLUMNS = [
     "claim_id", "employee_id", "supplier_id", "total_amount", "currency", "status", "submitted_at",
@@ -62,130 +65,135 @@ def snapshot_history(spark: SparkSession, claims: DataFrame, path: str, incremen
 
 def apply_snapshot_day(spark: SparkSession, path: str, extract: DataFrame) -> None:
     """Applies one day's extract to the stored snapshot at ``path`` (idempotent)."""
-    from tidemark.sources.storage import cut_lineage
-
     stored = spark.read.parquet(path)
     cut_lineage(incremental.snapshot_apply(stored, extract, CLAIMS)).write.mode("overwrite").parquet(path)
 
 
-# Audit log and claim fact refreshes.
-class ExpenseStores:
-    """Landed feeds and stored marts for incremental refreshes, under one root folder."""
+# Refreshes of the marts.
+MARTS = {"dim_employees": "employee_id", "dim_suppliers": "supplier_id", "fct_expense_claims": "claim_id", "fct_expense_claim_audit_log": "claim_id"}
+#: The feeds that each mart is made from.
+SOURCES = {
+    "dim_employees": (EMPLOYEES,), "dim_suppliers": (SUPPLIERS,), "fct_expense_claims": (EMPLOYEES, SUPPLIERS, CLAIMS),
+    "fct_expense_claim_audit_log": (CLAIMS, LINE_ITEMS),
+}
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
-        self.spark = spark
-        self.feeds = {s.name: FeedStore(spark, f"{root}/feeds/{s.name}", s) for s in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)}
-        self.audit = KeyedTable(spark, f"{root}/marts/fct_expense_claim_audit_log", "claim_id", buckets)
-        self.fact = KeyedTable(spark, f"{root}/marts/fct_expense_claims", "claim_id", buckets)
 
-    def feed(self, spec: FeedSpec) -> DataFrame:
-        return self.feeds[spec.name].read()
+def of_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the first column of ``keys``, NULL included."""
+    return rows.join(keys.select(F.col(keys.columns[0]).alias("_key")), F.col(column).eqNullSafe(F.col("_key")), "left_semi")
 
-    def model(self) -> expenses.Model:
-        return expenses.Model(
-            expenses.Feeds(self.feed(EMPLOYEES), self.feed(SUPPLIERS), self.feed(CLAIMS), self.feed(LINE_ITEMS))
-        )
 
+def audit_touched_claims(lines: DataFrame, batch_claims: DataFrame, batch_lines: DataFrame) -> DataFrame:
+    """Claims whose audit rows a batch can change: its own claims and every claim ever named by a touched line."""
+    ever = of_keys(lines, "line_item_id", batch_lines.select("line_item_id").distinct()).select("claim_id")
+    return batch_claims.select("claim_id").unionByName(ever).distinct()
 
-def _day(spec: FeedSpec):
-    return F.to_date(spec.capture_time)
 
+def audit_rows(claims: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The audit rows of the claims in ``keys``; a line that moved is followed through all its claims."""
+    related = of_keys(lines, "claim_id", keys).select("line_item_id").distinct()
+    rows = expenses.fct_expense_claim_audit_log(
+        expenses.captured(of_keys(claims, "claim_id", keys), CLAIMS), expenses.captured(of_keys(lines, "line_item_id", related), LINE_ITEMS)
+    )
+    return of_keys(rows, "claim_id", keys)
 
-def _day_id(spec: FeedSpec):
-    """The batch id of a row that belongs to the batch of its capture day."""
-    return _day(spec).cast("string")
 
+def fact_touched_claims(fact: DataFrame, batch: expenses.Feeds) -> DataFrame:
+    """Claims whose fact row a batch can change: new versions, or a new version of the employee or supplier stored with them."""
+    by_employee = of_keys(fact, "employee_id", batch.employees.select("employee_id").distinct())
+    by_supplier = of_keys(fact, "supplier_id", batch.suppliers.select("supplier_id").distinct())
+    return batch.claims.select("claim_id").unionByName(by_employee.select("claim_id")).unionByName(by_supplier.select("claim_id")).distinct()
+
+
+def fact_rows(feeds: expenses.Feeds, keys: DataFrame) -> DataFrame:
+    """The fact rows of the claims in ``keys``."""
+    claims = of_keys(feeds.claims, "claim_id", keys)
+    current = expenses.current(claims, CLAIMS)
+    employees = of_keys(feeds.employees, "employee_id", claims.select("employee_id").distinct())
+    suppliers = of_keys(feeds.suppliers, "supplier_id", claims.select("supplier_id").distinct())
+    return expenses.fct_expense_claims(
+        current, expenses.captured(claims, CLAIMS),
+        expenses.dim_employees(expenses.current(employees, EMPLOYEES)), expenses.dim_suppliers(expenses.current(suppliers, SUPPLIERS)),
+    )
 
-def audit_touched_claims(lines: DataFrame, batch_claims: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Claims whose audit rows a batch can change: its own claims and every claim ever named by a touched line."""
-    touched_lines = batch_lines.select("line_item_id").distinct()
-    ever = lines.join(touched_lines, "line_item_id", "left_semi").select("claim_id")
-    return batch_claims.select("claim_id").unionByName(ever).distinct()
 
+def mart_store(spark: SparkSession, root: str) -> Generations:
+    return Generations(spark, root, MARTS)
 
-def refresh_audit_log(
-    stores: ExpenseStores, batch_claims: DataFrame, batch_lines: DataFrame, batch_id: str
-) -> None:
+
+def refresh_marts(store: Generations, feeds: expenses.Feeds, upto: dt.datetime | None = None, marts: Sequence[str] = tuple(MARTS)) -> bool:
+    """Brings stored marts up to date with the feed rows captured before ``upto`` (all, if not given).
+
+    The first run builds the marts.  A later one, in another session or on another day, goes on where
+    the last one ended: it finds the rows captured since, recomputes the keys that they touch and
+    stores those as a new generation.  Returns whether there were any; without new rows nothing
+    changes.  A run takes for granted that all rows captured before its end have landed.
+    """
+    log = store.log()
+    since, moment = log[-1].note if log else None, lambda t: F.lit(str(t)).cast("timestamp_ntz")
+    specs = {spec.name: spec for mart in marts for spec in SOURCES[mart]}.values()
+    captured = {s: F.col(s.capture_time) for s in FEEDS.values()}
+    known = {s: feeds.of(s).where(captured[s] < moment(upto)) if upto else feeds.of(s) for s in captured}
+    batch = {s: known[s].where(captured[s] >= moment(since)) if since else known[s] for s in captured}
+    latest = reduce(DataFrame.unionByName, [batch[s].agg(F.max(s.capture_time).alias("t")) for s in specs]).agg(F.max("t")).first()[0]
+    if latest is None and log:
+        return False
+    end = upto or (latest or dt.datetime.min) + dt.timedelta(microseconds=1)
+    known, batch = (expenses.Feeds(*[rows[s] for s in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)]) for rows in (known, batch))
+    store.commit({mart: (extension(store, mart, known, batch) if log else whole(mart, known)) for mart in marts}, note=str(end))
+    return True
+
+
+def whole(mart: str, feeds: expenses.Feeds) -> Change:
+    m = expenses.Model(feeds)
+    return Change({"dim_employees": m.dim_employees, "dim_suppliers": m.dim_suppliers, "fct_expense_claims": m.claim_fact, "fct_expense_claim_audit_log": m.audit_log}[mart])
+
+
+def extension(store: Generations, mart: str, known: expenses.Feeds, batch: expenses.Feeds) -> Change:
+    """The keys of a mart that ``batch`` touches, and how their rows follow from all ``known`` rows."""
+    if mart == "dim_employees":
+        return Change(lambda keys: expenses.dim_employees(expenses.current(of_keys(known.employees, "employee_id", keys), EMPLOYEES)), batch.employees.select("employee_id"))
+    if mart == "dim_suppliers":
+        return Change(lambda keys: expenses.dim_suppliers(expenses.current(of_keys(known.suppliers, "supplier_id", keys), SUPPLIERS)), batch.suppliers.select("supplier_id"))
+    if mart == "fct_expense_claims":
+        return Change(lambda keys: fact_rows(known, keys), fact_touched_claims(store.read(mart), batch))
+    return Change(lambda keys: audit_rows(known.claims, known.line_items, keys), audit_touched_claims(known.line_items, batch.claims, batch.line_items))
+
+
+def mart_changes(store: Generations, since: dt.datetime) -> DataFrame:
+    """What has changed in each stored mart since the run that ended at ``since``: its rows then and now, and those removed and added."""
+    log = store.log()
+    before = next(c.generation for c in log if c.note == str(since))
+    return reduce(DataFrame.unionByName, [store.compare(mart, before, log[-1].generation).select(F.lit(mart).alias("mart"), "*") for mart in store.keys])
+
+
+def refresh_daily(store: Generations, feeds: expenses.Feeds, mart: str, days: int = 3) -> DataFrame:
+    """Keeps one mart by daily runs: a first one up to the last ``days`` capture days, then one for each.  Returns the stored mart."""
+    last = reduce(DataFrame.unionByName, [feeds.of(s).agg(F.max(s.capture_time).alias("t")) for s in SOURCES[mart]]).agg(F.max("t")).first()[0]
+    midnight = dt.datetime.combine(last or dt.datetime(1970, 1, 1), dt.time()) + dt.timedelta(days=1)
+    for back in range(days, -1, -1):
+        refresh_marts(store, feeds, midnight - dt.timedelta(days=back), [mart])
+    return store.read(mart)
+
+
+class AuditStores:
+    """Landed claim and line rows, and the audit log made from them, for feeds that arrive as a stream."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.feeds = {s.name: FeedStore(spark, f"{root}/feeds/{s.name}", s) for s in (CLAIMS, LINE_ITEMS)}
+        self.audit = KeyedTable(spark, f"{root}/marts/fct_expense_claim_audit_log", "claim_id")
+
+    def feed(self, spec: FeedSpec) -> DataFrame:
+        return self.feeds[spec.name].read()
+
+
+def refresh_audit_log(stores: AuditStores, batch_claims: DataFrame, batch_lines: DataFrame, batch_id: str) -> None:
     """Lands a batch and recomputes the audit rows of the claims it touches."""
     stores.feeds[CLAIMS.name].land(batch_claims, batch_id)
     stores.feeds[LINE_ITEMS.name].land(batch_lines, batch_id)
-    if not stores.audit.exists():
-        claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
-        stores.audit.overwrite(expenses.fct_expense_claim_audit_log(expenses.captured(claims, CLAIMS), expenses.captured(lines, LINE_ITEMS)))
-        return
     claims, lines = stores.feed(CLAIMS), stores.feed(LINE_ITEMS)
-    keys = audit_touched_claims(lines, batch_claims, batch_lines).cache()
-    key_match = F.col("claim_id").eqNullSafe(F.col("_k"))
-    marked = keys.select(F.col("claim_id").alias("_k"))
-    claim_rows = claims.join(marked, key_match, "left_semi")
-    related_lines = lines.join(marked, key_match, "left_semi").select("line_item_id").distinct()
-    line_rows = lines.join(related_lines, "line_item_id", "left_semi")
-    rows = expenses.fct_expense_claim_audit_log(expenses.captured(claim_rows, CLAIMS), expenses.captured(line_rows, LINE_ITEMS)).join(
-        marked, key_match, "left_semi"
-    )
-    stores.audit.replace(keys, rows)
-    keys.unpersist()
-
-
-def fact_touched_claims(claims_current: DataFrame, batch: expenses.Feeds) -> DataFrame:
-    """Claims whose fact row a batch can change: new versions, or a new version of their employee or supplier."""
-    employees = batch.employees.select("employee_id").distinct()
-    suppliers = batch.suppliers.select("supplier_id").distinct()
-    by_employee = claims_current.join(employees, "employee_id", "left_semi").select("claim_id")
-    by_supplier = claims_current.join(suppliers, "supplier_id", "left_semi").select("claim_id")
-    return batch.claims.select("claim_id").unionByName(by_employee).unionByName(by_supplier).distinct()
-
-
-def refresh_claim_fact(stores: ExpenseStores, batch: expenses.Feeds, batch_id: str) -> None:
-    """Lands a batch of the four feeds and recomputes the fact rows of the claims it touches."""
-    for spec in (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS):
-        stores.feeds[spec.name].land(batch.of(spec), batch_id)
-    m = stores.model()
-    keys = fact_touched_claims(m.current(CLAIMS), batch).cache()
-    claim_rows = m.feeds.claims.join(keys, "claim_id", "left_semi")
-    current = expenses.current(claim_rows, CLAIMS)
-    wanted_employees = current.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-    wanted_suppliers = current.select("supplier_id").where(F.col("supplier_id").isNotNull()).distinct()
-    employees = expenses.dim_employees(expenses.current(m.feeds.employees.join(wanted_employees, "employee_id", "left_semi"), EMPLOYEES))
-    suppliers = expenses.dim_suppliers(expenses.current(m.feeds.suppliers.join(wanted_suppliers, "supplier_id", "left_semi"), SUPPLIERS))
-    rows = expenses.fct_expense_claims(current, expenses.captured(claim_rows, CLAIMS), employees, suppliers)
-    stores.fact.replace(keys, rows)
-    keys.unpersist()
-
-
-def incremental_audit_log(spark: SparkSession, feeds: expenses.Feeds, root: str, daily_batches: int = 3) -> DataFrame:
-    """Backfills the audit log from all but the last ``daily_batches`` capture days, then refreshes day by day."""
-    stores = ExpenseStores(spark, root)
-    last = feeds.claims.select(_day(CLAIMS).alias("d")).unionByName(feeds.line_items.select(_day(LINE_ITEMS).alias("d"))).agg(F.max("d")).first()[0]
-    cutoff = F.date_sub(F.lit(last), daily_batches)
-    stores.feeds[CLAIMS.name].backfill(feeds.claims.where(_day(CLAIMS) <= cutoff), _day_id(CLAIMS))
-    stores.feeds[LINE_ITEMS.name].backfill(feeds.line_items.where(_day(LINE_ITEMS) <= cutoff), _day_id(LINE_ITEMS))
-    stores.audit.overwrite(
-        expenses.fct_expense_claim_audit_log(expenses.captured(stores.feed(CLAIMS), CLAIMS), expenses.captured(stores.feed(LINE_ITEMS), LINE_ITEMS))
-    )
-    for offset in range(daily_batches - 1, -1, -1):
-        on = last - dt.timedelta(days=offset)
-        refresh_audit_log(
-            stores, feeds.claims.where(_day(CLAIMS) == F.lit(on)), feeds.line_items.where(_day(LINE_ITEMS) == F.lit(on)), str(on)
-        )
-    return stores.audit.read().select(*expenses.AUDIT_COLUMNS)
-
-
-def incremental_claim_fact(spark: SparkSession, feeds: expenses.Feeds, root: str, daily_batches: int = 3) -> DataFrame:
-    """Backfills the claim fact from all but the last ``daily_batches`` capture days, then refreshes day by day."""
-    stores = ExpenseStores(spark, root)
-    specs = (EMPLOYEES, SUPPLIERS, CLAIMS, LINE_ITEMS)
-    days = None
-    for spec in specs:
-        d = feeds.of(spec).select(_day(spec).alias("d"))
-        days = d if days is None else days.unionByName(d)
-    last = days.agg(F.max("d")).first()[0]
-    cutoff = F.date_sub(F.lit(last), daily_batches)
-    for spec in specs:
-        stores.feeds[spec.name].backfill(feeds.of(spec).where(_day(spec) <= cutoff), _day_id(spec))
-    stores.fact.overwrite(stores.model().claim_fact())
-    for offset in range(daily_batches - 1, -1, -1):
-        on = last - dt.timedelta(days=offset)
-        batch = expenses.Feeds(*[feeds.of(s).where(_day(s) == F.lit(on)) for s in specs])
-        refresh_claim_fact(stores, batch, str(on))
-    return stores.fact.read().select(*expenses.FACT_COLUMNS)
+    if stores.audit.exists():
+        keys = cut_lineage(audit_touched_claims(lines, batch_claims, batch_lines))
+        stores.audit.replace(keys, audit_rows(claims, lines, keys))
+    else:
+        stores.audit.overwrite(expenses.fct_expense_claim_audit_log(expenses.captured(claims, CLAIMS), expenses.captured(lines, LINE_ITEMS)))
