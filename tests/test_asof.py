@@ -54,3 +54,27 @@ def test_matches_brute_force(spark):
     want = brute(left, right)
     assert got == want
     assert got[9999] == "tie-high"
+
+
+def test_one_key_and_instant_with_most_rows_is_looked_up_once_and_spread(spark):
+    """Made-up rows: 100,000 rows ask for the same key at the same time."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50kb", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100kb",
+    }
+    left = spark.range(101_000).selectExpr("id", "if(id < 100000, 'HOT', concat('K', id % 50)) as k", "timestamp_ntz'2024-01-05' as t", "sha2(string(id), 256) as wide")
+    right = spark.sql("select 'HOT' as k, timestamp_ntz'2024-01-01' as t, 7 as v")
+    old = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = as_of_join(left, right, left_key="k", right_key="k", left_time="t", right_time="t", payload={"v": "v"}).persist()
+        assert found.where("v = 7").count() == 100_000 and found.where("v is null").count() == 1000
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+        # However many rows share the hot key, only distinct pairs reach the lookup's windows.
+        assert found.rdd.getNumPartitions() > 8
+    finally:
+        found.unpersist()
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

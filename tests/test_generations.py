@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixture import feed_rows, write_feeds
-from tidemark.operators.generations import Change, Generations
+from tidemark.sources.generations import Change, Generations
 from tidemark.plans import expenses, jobs, maintenance
 from tidemark.plans.expenses import Feeds
 

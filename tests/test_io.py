@@ -14,7 +14,7 @@ from tests.compare import rows_of_spark
 from tests.fixture import feed_rows, write_feeds
 from tidemark.plans import jobs
 from tidemark.sources.feeds import read_table, write_csv
-from tidemark.sources.storage import publish_table
+from tidemark.sources.generations import publish_table
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
 

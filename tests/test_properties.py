@@ -16,6 +16,7 @@ from tests.fixture import feed_rows, write_feeds, write_one
 from tidemark.operators import cdc, incremental
 from tidemark.plans import expenses, maintenance
 from tidemark.plans.expenses import Feeds, Model
+from tidemark.sources.generations import Change, Generations
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
 
@@ -112,14 +113,17 @@ def test_snapshot_day_by_day_equals_backfill_and_replay_is_noop(spark, scratch_d
     extracts = incremental.daily_extracts(claims, CLAIMS).cache()
     backfill = _bag(incremental.snapshot_backfill(extracts, CLAIMS))
     days = sorted(r[0] for r in extracts.select("extract_day").distinct().collect())
-    path = os.path.join(scratch_dir, "snapshot")
-    first = [d for d in days if d <= days[len(days) - 5]]
-    incremental.snapshot_backfill(extracts.where(F.col("extract_day").isin(first)), CLAIMS).write.parquet(path)
-    for d in days[len(days) - 4:]:
-        maintenance.apply_snapshot_day(spark, path, extracts.where(F.col("extract_day") == F.lit(d)))
-    assert _bag(spark.read.parquet(path)) == backfill
-    maintenance.apply_snapshot_day(spark, path, extracts.where(F.col("extract_day") == F.lit(days[-2])))
-    assert _bag(spark.read.parquet(path)) == backfill
+    store = Generations(spark, scratch_dir, {"snapshot": "claim_id"})
+    first = incremental.snapshot_backfill(extracts.where(F.col("extract_day") <= F.lit(days[-5])), CLAIMS)
+    store.commit({"snapshot": Change(lambda: first)}, note=str(days[-5]))
+    for d in days[-4:]:
+        maintenance.apply_snapshot_day(store, extracts.where(F.col("extract_day") == F.lit(d)), str(d))
+    assert _bag(store.read("snapshot")) == backfill
+    maintenance.apply_snapshot_day(store, extracts.where(F.col("extract_day") == F.lit(days[-2])), str(days[-1]))
+    assert _bag(store.read("snapshot")) == backfill
+    # Another run over the same days finds nothing to do.
+    generations = len(store.log())
+    assert _bag(maintenance.snapshot_history(spark, claims, scratch_dir)) == backfill and len(store.log()) == generations
 
 
 def test_history_stream_survives_splits_replays_and_restarts(spark, scratch_dir):

@@ -6,11 +6,13 @@ history whose intervals tile time (each version valid until the next one in
 business order) this is exactly the version whose interval contains ``t``:
 zero-length intervals are skipped because a later tied version wins.
 
-The plan never pairs a left row with every right row of its key.  Left and
+The plan never pairs a left row with every right row of its key.  Each
+(key, time) of the left side is looked up once, however many rows share it, and
+the answers are joined back by equality, where adaptive execution splits a pair
+that holds very many rows.  For the lookup, the distinct pairs and the
 right rows are unioned and ordered, and the latest right row is carried
 forward with ``last(..., ignorenulls)``.  The window is partitioned by key
-*and* a time bucket, so a key that holds a large share of the left rows (one
-claim with most lines, one currency with most claims) is spread over as many
+*and* a time bucket, so a key with very many times is spread over as many
 tasks as it has buckets.  The state entering each bucket comes from a small
 per-(key, bucket) summary of the right side, carried across buckets by a
 window over that summary alone.
@@ -49,7 +51,6 @@ def as_of_join(
     same time (the greatest wins); (time, *order) should identify a right row
     within its key, or the rows sharing it should carry the same payload.
     """
-    left_cols = left.columns
     rkey, rtime = F.col(right_key), F.col(right_time)
     rank = F.struct(rtime.alias("_t"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(right_order)])
     found = F.struct(rank.alias("_rank"), *[F.col(src).alias(out) for out, src in payload.items()])
@@ -58,11 +59,8 @@ def as_of_join(
         rkey.alias("_k"), day_bucket(rtime, bucket_days).alias("_b"), rank.alias("_r"), found.alias("_p"),
     )
     lkey, ltime = F.col(left_key), F.col(left_time)
-    matchable = lkey.isNotNull() & ltime.isNotNull()
-    lefts = left.where(matchable).select(
-        lkey.alias("_k"), day_bucket(ltime, bucket_days).alias("_b"), ltime.alias("_lt"),
-        F.struct(*[F.col(c) for c in left_cols]).alias("_row"),
-    )
+    lefts = left.where(lkey.isNotNull() & ltime.isNotNull()).select(lkey.alias("_k"), ltime.alias("_lt")).distinct()
+    lefts = lefts.withColumn("_b", day_bucket(F.col("_lt"), bucket_days))
 
     # State entering each bucket: the latest right row of any earlier bucket.
     last_in_bucket = rights.groupBy("_k", "_b").agg(F.max("_p").alias("_last"))
@@ -75,30 +73,20 @@ def as_of_join(
         .select("_k", "_b", F.col("_in._rank").alias("_r"), F.col("_in").alias("_p"))
     )
 
-    null_row = F.lit(None).cast(lefts.schema["_row"].dataType)
     null_rank = F.lit(None).cast(rights.schema["_r"].dataType)
     null_found = F.lit(None).cast(rights.schema["_p"].dataType)
-    stream = (
-        rights.select("_k", "_b", F.col("_r._t").alias("_at"), F.lit(0).alias("_side"), "_r", "_p", null_row.alias("_row"))
-        .unionByName(
-            carried.select("_k", "_b", F.col("_r._t").alias("_at"), F.lit(0).alias("_side"), "_r", "_p", null_row.alias("_row"))
-        )
-        .unionByName(
-            lefts.select("_k", "_b", F.col("_lt").alias("_at"), F.lit(1).alias("_side"), null_rank.alias("_r"),
-                         null_found.alias("_p"), "_row")
-        )
-    )
+    known = rights.unionByName(carried).select("_k", "_b", F.col("_r._t").alias("_at"), F.lit(0).alias("_side"), "_r", "_p")
+    asked = lefts.select("_k", "_b", F.col("_lt").alias("_at"), F.lit(1).alias("_side"), null_rank.alias("_r"), null_found.alias("_p"))
     upto = (
         Window.partitionBy("_k", "_b")
         .orderBy(F.col("_at").asc(), F.col("_side").asc(), F.col("_r").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        stream.withColumn("_hit", F.last("_p", ignorenulls=True).over(upto))
-        .where(F.col("_side") == 1)
-        .select(*[F.col(f"_row.{c}").alias(c) for c in left_cols], *[F.col(f"_hit.{o}").alias(o) for o in payload])
-    )
-    unmatched = left.where(~matchable).select(
-        *left_cols, *[F.lit(None).cast(right.schema[src].dataType).alias(out) for out, src in payload.items()]
+    answers = (
+        known.unionByName(asked)
+        .withColumn("_hit", F.last("_p", ignorenulls=True).over(upto))
+        .where((F.col("_side") == 1) & F.col("_hit").isNotNull())
+        .select("_k", F.col("_at").alias("_lt"), "_hit")
     )
-    return matched.unionByName(unmatched)
+    matched = left.join(answers, (lkey == F.col("_k")) & (ltime == F.col("_lt")), "left")
+    return matched.select(*left.columns, *[F.col(f"_hit.{o}").alias(o) for o in payload])

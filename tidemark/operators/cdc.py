@@ -81,21 +81,22 @@ def history(feed: DataFrame, spec: FeedSpec, keep_sequence: bool = False) -> Dat
 
     ``valid_from`` is the business time of the version and ``valid_to`` the
     business time of the next version in business order (NULL on the last).
-    ``version_number`` counts versions from 1 in capture order.  A key's
-    versions are spread over tasks by day (see ``tidemark.operators.sequence``).  Exact copies tie on every order
+    ``version_number`` counts versions from 1 in capture order.  The versions of a
+    heavy key are spread over tasks by day (see ``tidemark.operators.sequence``).  Exact copies tie on every order
     column; using the version number as the final business-order tie-breaker
     gives the lower number to the copy that comes first, so the zero-length
     interval lands on it.
     """
     ext, upd, seq = spec.capture_time, spec.business_time, spec.sequence
-    numbered = sequence.ordered(
-        feed, spec.key, [(ext, False), (upd, True), (seq, False)], sequence.day_bucket(F.col(ext)),
-        number="version_number",
-    )
-    out = sequence.ordered(
-        numbered, spec.key, [(upd, True), (ext, False), (seq, False), ("version_number", False)],
-        sequence.day_bucket(F.col(upd)), leads={"valid_to": upd},
-    )
+
+    def intervals(rows: DataFrame, order) -> DataFrame:
+        numbered = order(rows, spec.key, [(ext, False), (upd, True), (seq, False)], sequence.day_bucket(F.col(ext)), number="version_number")
+        return order(
+            numbered, spec.key, [(upd, True), (ext, False), (seq, False), ("version_number", False)],
+            sequence.day_bucket(F.col(upd)), leads={"valid_to": upd},
+        )
+
+    out = sequence.by_weight(feed, spec.key, intervals)
     columns = [
         *[F.col(c) for c in spec.leading_names],
         F.col("created_at"),
@@ -126,10 +127,8 @@ def captured(feed: DataFrame, spec: FeedSpec) -> DataFrame:
 def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str]) -> DataFrame:
     """Adds ``_prev_<c>`` for each column: its value on the key's previous version in business order."""
     order = [("valid_from", True), (spec.capture_time, False), (spec.sequence, False)]
-    return sequence.ordered(
-        hist, spec.key, order, sequence.day_bucket(F.col("valid_from")),
-        lags={f"_prev_{c}": c for c in columns},
-    )
+    lags = {f"_prev_{c}": c for c in columns}
+    return sequence.by_weight(hist, spec.key, lambda rows, ordered: ordered(rows, spec.key, order, sequence.day_bucket(F.col("valid_from")), lags=lags))
 
 
 def ever_deleted(hist: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Previous-row, next-row and row-number columns over each key's rows in order, safe for hot keys.
 
 A window partitioned by the key alone puts all rows of a key into one task, however
-many there are.  Here windows are partitioned by key *and* a time bucket that
+many there are.  ``by_weight`` therefore finds the few keys that hold a large share of the rows,
+in one pass over the key column, and treats only those apart; all others take the plain
+window and one shuffle.
+
+For heavy keys, windows are partitioned by key *and* a time bucket that
 rises along the order, so a key spreads over as many tasks as it has days.  A small
 per-(key, bucket) summary holds each bucket's first and last row and its row
 count, and a window over that summary stitches the bucket edges and numbering
@@ -10,7 +14,7 @@ together.  The result is that of the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +43,35 @@ def _rank(order: Sequence[tuple[str, bool]]) -> Column:
     return F.struct(*fields)
 
 
+#: A key is heavy if it holds more than one in this many rows, so there are at most as many heavy keys.
+HEAVY_SHARE = 1000
+
+
+def heavy_keys(df: DataFrame, key: str) -> DataFrame:
+    """The keys that hold more than one in ``HEAVY_SHARE`` rows, as column ``_heavy``.
+
+    A sketch of bounded size counts them.  Its small error only moves a key near the limit to the other side.
+    """
+    top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {HEAVY_SHARE}, {10 * HEAVY_SHARE})").alias("_top"), F.count(F.lit(1)).alias("_all"))
+    return top.select("_all", F.inline("_top")).where(F.col("count") * HEAVY_SHARE > F.col("_all")).select(F.col("item").alias("_heavy"))
+
+
+def by_weight(df: DataFrame, key: str, make: Callable[[DataFrame, Callable], DataFrame]) -> DataFrame:
+    """``make(rows, order)`` over all rows with a key, where ``order`` is ``in_one_window`` or, for heavy keys, ``ordered``."""
+    keyed, heavy = df.where(F.col(key).isNotNull()), F.broadcast(heavy_keys(df, key))
+    same = F.col(key) == F.col("_heavy")
+    return make(keyed.join(heavy, same, "left_anti"), in_one_window).unionByName(make(keyed.join(heavy, same, "left_semi"), ordered))
+
+
+def in_one_window(
+    df: DataFrame, key: str, order: Sequence[tuple[str, bool]], bucket: Column, *, lags: Mapping[str, str] = {}, leads: Mapping[str, str] = {}, number: str | None = None
+) -> DataFrame:
+    """As ``ordered``, with all rows of a key in one task; ``bucket`` is not needed."""
+    w = Window.partitionBy(key).orderBy(*_sort(order))
+    columns = {out: F.lag(src).over(w) for out, src in lags.items()} | {out: F.lead(src).over(w) for out, src in leads.items()}
+    return df.withColumns(columns | ({number: F.row_number().over(w).cast(T.LongType())} if number else {}))
+
+
 def ordered(
     df: DataFrame,
     key: str,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
 from tidemark.sources.feeds import read_feed
-from tidemark.sources.storage import publish_table, publish_view
+from tidemark.sources.generations import publish_table
+from tidemark.sources.storage import publish_view
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS, FeedSpec
 
 AUDIT_COLUMNS = [

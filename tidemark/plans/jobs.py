@@ -20,7 +20,8 @@ from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
 from tidemark.streaming import feeds as streams
-from tidemark.sources.storage import cut_lineage, publish_table, publish_view, warehouse
+from tidemark.sources.generations import publish_table
+from tidemark.sources.storage import cut_lineage, publish_view, warehouse
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
 
 # Default as-of day for month-to-date and aging reports: a month end inside the captured span.

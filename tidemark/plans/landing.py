@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.expenses import Feeds
 from tidemark.sources.feeds import read_feed
-from tidemark.sources.storage import publish_table
+from tidemark.sources.generations import publish_table
 from tidemark.spec import FEEDS, FeedSpec
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import incremental
-from tidemark.operators.generations import Change, Generations
+from tidemark.sources.generations import Change, Generations
 from tidemark.operators.incremental import FeedStore, KeyedTable
 from tidemark.plans import expenses
 from tidemark.sources.storage import cut_lineage
@@ -39,34 +39,31 @@ def closed_claim_history(stored: DataFrame) -> DataFrame:
 
 
 # Snapshot history.
-def snapshot_history(spark: SparkSession, claims: DataFrame, path: str, incremental_days: int = 3) -> DataFrame:
+def snapshot_history(spark: SparkSession, claims: DataFrame, path: str, daily: int = 3) -> DataFrame:
     """Type-2 claim history from daily current-state extracts, stored at ``path``.
 
-    Days up to a cutoff are applied in one set-based backfill (equal to
-    applying them one by one); the last ``incremental_days`` days are then
-    applied one at a time to the stored snapshot.
+    The first run applies all days but the last ``daily`` in one step, which equals applying them one by one.  All
+    later days, in this run or in another, are applied one at a time to the stored snapshot.
     """
-    extracts = incremental.daily_extracts(claims, CLAIMS).cache()
-    last_day = extracts.agg(F.max("extract_day")).first()[0]
-    if last_day is None:
-        empty = incremental.snapshot_backfill(extracts, CLAIMS)
-        empty.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    cutoff = F.date_sub(F.lit(last_day), incremental_days)
-    incremental.snapshot_backfill(extracts.where(F.col("extract_day") <= cutoff), CLAIMS).write.mode(
-        "overwrite"
-    ).parquet(path)
-    days = [r[0] for r in extracts.where(F.col("extract_day") > cutoff).select("extract_day").distinct().orderBy("extract_day").collect()]
+    store = Generations(spark, path, {"snapshot": "claim_id"})
+    extracts, log = incremental.daily_extracts(claims, CLAIMS), store.log()
+    days = [r[0] for r in claims.select(F.to_date(CLAIMS.capture_time).alias("day")).distinct().orderBy("day").collect()]
+    if not log:
+        first = days[-daily - 1] if len(days) > daily else dt.date.min
+        backfill = incremental.snapshot_backfill(extracts.where(F.col("extract_day") <= F.lit(first)), CLAIMS)
+        store.commit({"snapshot": Change(lambda: backfill)}, note=str(first))
+        log = store.log()
     for day in days:
-        apply_snapshot_day(spark, path, extracts.where(F.col("extract_day") == F.lit(day)))
-    extracts.unpersist()
-    return spark.read.parquet(path)
+        if str(day) > log[-1].note:
+            apply_snapshot_day(store, extracts.where(F.col("extract_day") == F.lit(day)), str(day))
+    return store.read("snapshot")
 
 
-def apply_snapshot_day(spark: SparkSession, path: str, extract: DataFrame) -> None:
-    """Applies one day's extract to the stored snapshot at ``path`` (idempotent)."""
-    stored = spark.read.parquet(path)
-    cut_lineage(incremental.snapshot_apply(stored, extract, CLAIMS)).write.mode("overwrite").parquet(path)
+def apply_snapshot_day(store: Generations, extract: DataFrame, day: str) -> None:
+    """Applies one day's extract to the stored snapshot (idempotent); only the rows of its claims are written."""
+    stored = store.read("snapshot")
+    change = Change(lambda keys: incremental.snapshot_apply(of_keys(stored, "claim_id", keys), extract, CLAIMS), extract.select("claim_id"))
+    store.commit({"snapshot": change}, note=day)
 
 
 # Refreshes of the marts.

@@ -1,7 +1,7 @@
 """Where results are stored, and how lineage is cut.
 
-Marts are written as Parquet tables under a warehouse root and replaced in
-full on every run.  Iterative and incremental jobs cut their lineage with
+Marts are Parquet tables under a warehouse root (see
+``tidemark.sources.generations``).  Iterative and incremental jobs cut their lineage with
 ``DataFrame.checkpoint()`` into the cluster's shared checkpoint folder, so a
 lost executor never forces a recomputation from the first iteration.
 """
@@ -19,10 +19,45 @@ def warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on whatever file system it names."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whatever kind it is of."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    location, files = _located(spark, path)
+    return files.exists(location)
+
+
+def put_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Writes a small file that appears in one piece; fails if there is one of that name."""
+    final, files = _located(spark, f"{folder}/{name}")
+    partial = _located(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")[0]
+    out = files.create(partial, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if files.exists(final) or not files.rename(partial, final):
+        raise FileExistsError(f"{folder}/{name} was written by someone else")
+
+
+def read_texts(spark: SparkSession, folder: str) -> list[str]:
+    """The small files in ``folder``, by name; none if there is no such folder."""
+    location, files = _located(spark, folder)
+    if not files.exists(location):
+        return []
+    found = sorted((f.getPath() for f in files.listStatus(location) if not f.getPath().getName().startswith(".")), key=lambda p: p.getName())
+    texts = []
+    for path in found:
+        stream = files.open(path)
+        try:
+            texts.append(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return texts
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -59,20 +94,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Stores ``df`` as Parquet at ``<root>/<layer>/<name>``, replaced in full.
-
-    Returns the stored table read back, so later steps read the stored rows
-    instead of recomputing them.  The table is also exposed as a temp view
-    ``<name>``.
-    """
-    path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's intermediate files."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
