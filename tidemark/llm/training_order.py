@@ -142,7 +142,7 @@ def write_shards(
     as empty: its document is a lone end mark.  An empty table writes nothing.
     """
     spark, store = docs.sparkSession, scratch_path(docs.sparkSession, "sequences")
-    cut_sequences(docs, ranks, sequence_tokens, id_col, text_col).write.parquet(store)
+    cut_sequences(docs, ranks, sequence_tokens, id_col, text_col).write.option("compression", "zstd").parquet(store)
     numbered, n = assign_slots(spark.read.parquet(store), key)
     stride = sequence_tokens * np.dtype(token_type(len(bpe.load(ranks).ranks))).itemsize
     per_shard = max(1, shard_bytes // stride)
