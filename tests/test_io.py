@@ -39,6 +39,20 @@ def test_csv_with_a_bad_value_fails_the_load(spark, scratch_dir):
         read_table(spark, path, CLAIMS.schema, "csv").collect()
 
 
+def test_a_csv_file_without_line_breaks_in_fields_is_shared_by_many_tasks(spark, scratch_dir):
+    # Made-up claims, with quotes, commas and empty text.
+    rows = [(f"C{i}", 'a "b", c', "" if i % 2 else None, None, "GBP", "paid", None, *[dt.datetime(2024, 1, 1)] * 3, None, i) for i in range(2000)]
+    df, path = spark.createDataFrame(rows, CLAIMS.schema), os.path.join(scratch_dir, "claims.csv")
+    write_csv(df.coalesce(1), path)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20kb")
+        shared, whole = (read_table(spark, path, CLAIMS.schema, line_breaks=breaks) for breaks in (False, True))
+        assert shared.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert Counter(rows_of_spark(shared)) == Counter(rows_of_spark(whole)) == Counter(rows_of_spark(df))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_published_table_is_replaced_in_full(spark, scratch_dir):
     df = spark.createDataFrame(feed_rows()[CLAIMS.name], CLAIMS.schema)
     publish_table(df, scratch_dir, "marts", "t")

@@ -30,7 +30,7 @@ def links(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def walk(nodes: DataFrame, node: str, parent: str, max_steps: int | None = None) -> DataFrame:
+def walk(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Walks every node's chain of parent links to its end.
 
     Returns one row per node: ``start``; ``cur``, the last node reached;
@@ -39,7 +39,7 @@ def walk(nodes: DataFrame, node: str, parent: str, max_steps: int | None = None)
     ``repeat``, the already-visited node the walk would have returned to.
     """
     spark = nodes.sparkSession
-    link = links(nodes, node, parent)
+    link = cut_lineage(links(nodes, node, parent))
     active = cut_lineage(
         link.select(
             F.col("node").alias("start"), F.col("node").alias("cur"), F.array(F.col("node")).alias("visited"),
@@ -47,7 +47,6 @@ def walk(nodes: DataFrame, node: str, parent: str, max_steps: int | None = None)
         )
     )
     finished_at = scratch_path(spark, "walk")
-    step = 0
     while True:
         stepped = active.join(link, F.col("cur") == F.col("node"), "left").select(
             "start", "cur", "visited", "steps", "next"
@@ -65,8 +64,7 @@ def walk(nodes: DataFrame, node: str, parent: str, max_steps: int | None = None)
                 (F.col("steps") + 1).alias("steps"),
             )
         )
-        step += 1
-        if active.isEmpty() or (max_steps is not None and step >= max_steps):
+        if active.isEmpty():
             break
     return spark.read.parquet(finished_at).select(*WALK_COLUMNS)
 

@@ -23,13 +23,14 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
 NO_VALUE = "\0"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Reads a landed table with a declared schema.
 
     ``fmt`` is ``parquet`` or ``csv`` (default: from the path's extension).
     CSV files carry a header, by which columns are found; others are ignored.  An unquoted
     empty field is NULL and a quoted one is empty text, timestamps have no zone,
-    and a missing column or a value that fails to parse aborts the read.
+    and a missing column or a value that fails to parse aborts the read.  A file whose fields may hold
+    ``line_breaks`` is parsed by one task; without them, many tasks share a large file.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
             "mode": "FAILFAST",
             "nullValue": NO_VALUE,
             "timestampNTZFormat": TIMESTAMP_FORMAT,
-            "multiLine": "true",
+            "multiLine": str(line_breaks).lower(),
             "escape": '"',
         }
         types = {f.name: f for f in schema}
