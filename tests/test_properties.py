@@ -14,7 +14,7 @@ from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from tests.fixture import feed_rows, write_feeds, write_one
 from tidemark.operators import cdc, incremental
-from tidemark.plans import expenses, maintenance
+from tidemark.plans import expenses, histories, maintenance
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.sources.generations import Change, Generations
 from tidemark.spec import CLAIMS, EMPLOYEES, LINE_ITEMS, SUPPLIERS
@@ -168,3 +168,13 @@ def _employee_log(feed):
 def test_change_log_ignores_exact_copies(spark):
     feed = Feeds.read(spark, data_dir("sf0.001")).employees.where(F.col("updated_at").isNotNull())
     assert _bag(_employee_log(feed.unionByName(feed))) == _bag(_employee_log(feed))
+
+
+def test_histories_do_not_depend_on_how_the_feeds_land(spark, scratch_dir):
+    feeds = Feeds.read(spark, write_feeds(spark, feed_rows()))
+    part = lambda n: Feeds(*[f.where(F.col("_sdc_lsn") % 3 == n) for f in (feeds.employees, feeds.suppliers, feeds.claims, feeds.line_items)])
+    histories.land(spark, f"{scratch_dir}/once", feeds)
+    for n in (2, 0, 2, 1, 0):  # later parts first, some delivered again
+        histories.land(spark, f"{scratch_dir}/parts", part(n))
+    once, parts = (_bag(histories.read(spark, f"{scratch_dir}/{name}")) for name in ("once", "parts"))
+    assert once == parts and len(once) == sum(map(len, feed_rows().values()))

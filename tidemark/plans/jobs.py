@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
-from tidemark.plans import checks, expenses, landing, lookups, maintenance, organisation, reports, risk, sketches, timelines
+from tidemark.plans import checks, expenses, histories, landing, lookups, maintenance, organisation, reports, risk, sketches, timelines
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
@@ -409,6 +409,13 @@ def incremental_history_append(spark: SparkSession, feed_dir: str) -> DataFrame:
     return stored.select(*maintenance.CLOSED_HISTORY_COLUMNS[:-2])
 
 
+def append_only_histories(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Adds what has landed since the last call to the stored histories of all feeds; every version with what it changed."""
+    root = _state_root(spark, feed_dir, "histories")
+    histories.land(spark, root, model(spark, feed_dir).feeds)
+    return histories.read(spark, root)
+
+
 def close_intervals(spark: SparkSession, feed_dir: str) -> DataFrame:
     return maintenance.closed_claim_history(incremental_history_append(spark, feed_dir))
 
