@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Stands for a line break in a role, which ends at the first real one.
+BREAK = "<|n|>"
 
 
 def escape(text: Column) -> Column:
@@ -63,7 +65,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     loss = F.coalesce(F.col("role") == trained_role, F.lit(False))
     pieces = F.array(*[
         F.struct(piece.alias("text"), flag.alias("loss"))
-        for piece, flag in ((F.concat(F.lit(START), role, F.lit("\n")), F.lit(False)), (text, loss), (F.lit(f"{END}\n"), F.lit(False)))
+        for piece, flag in ((F.concat(F.lit(START), F.replace(role, F.lit("\n"), F.lit(BREAK)), F.lit("\n")), F.lit(False)), (text, loss), (F.lit(f"{END}\n"), F.lit(False)))
     ])
     grouped = messages.select("conv_id", "message", pieces.alias("pieces")).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("message", "pieces"))).alias("turns"))
     segments = grouped.select("conv_id", F.flatten(F.transform("turns", lambda t: t["pieces"])).alias("segments"))
@@ -77,7 +79,8 @@ def read_back(rendered: DataFrame) -> DataFrame:
 
     def turn(m: Column) -> Column:
         line = F.instr(m, "\n")
-        return F.struct(unescape(F.substring(m, F.lit(header), line - header)).alias("role"), unescape(F.substring(m, line + 1, F.char_length(m))).alias("text"))
+        role = F.replace(F.substring(m, F.lit(header), line - header), F.lit(BREAK), F.lit("\n"))
+        return F.struct(unescape(role).alias("role"), unescape(F.substring(m, line + 1, F.char_length(m))).alias("text"))
 
     loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
     return rendered.withColumns({"turns": F.transform(messages, turn), "loss_text": F.array_join(loss, "")})
