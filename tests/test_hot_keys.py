@@ -21,19 +21,13 @@ def test_matches_plain_window_on_a_hot_key(spark):
 
 def test_only_heavy_keys_are_treated_apart(spark, monkeypatch):
     # Made-up rows: one key holds a third, two thousand keys hold one row each.
-    df = spark.range(3000).selectExpr("if(id < 1000, 'HOT', concat('K', id)) as k", "timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(id as int)) as t").unionByName(
+    df = spark.range(3000).selectExpr("if(id < 1000, 'HOT', concat('K', id)) as k", "timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(id % 90 as int), cast(id as int)) as t").unionByName(
         spark.sql("select cast(null as string) as k, timestamp_ntz'2024-01-01' as t")
     )
     monkeypatch.setattr(sequence, "HEAVY_SHARE", 100)
-    assert [r[0] for r in sequence.heavy_keys(df, "k").collect()] == ["HOT"]
-    seen = {}
-
-    def make(rows, order):
-        seen[order.__name__] = rows.select("k").distinct().count()
-        return order(rows, "k", [("t", True)], sequence.day_bucket(F.col("t")), lags={"before": "t"}, number="n")
-
-    out = sequence.by_weight(df, "k", make)
-    assert seen == {"in_one_window": 2000, "ordered": 1}
+    assert sequence.heavy_keys(df, "k") == ["HOT"]
+    buckets = F.when(F.col("k") == "HOT", sequence.day_bucket(F.col("t"))).otherwise(F.raise_error(F.lit("only heavy keys have buckets")).cast("long"))
+    out = sequence.by_weight(df, "k", lambda rows, order: order(rows, "k", [("t", True)], buckets, lags={"before": "t"}, leads={"after": "t"}, number="n"))
     w = Window.partitionBy("k").orderBy("t")
-    plain = df.where("k is not null").select("*", F.lag("t").over(w).alias("before"), F.row_number().over(w).cast("long").alias("n"))
+    plain = df.where("k is not null").select("*", F.lag("t").over(w).alias("before"), F.lead("t").over(w).alias("after"), F.row_number().over(w).cast("long").alias("n"))
     assert out.exceptAll(plain).count() == 0 and out.count() == 3000

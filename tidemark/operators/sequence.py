@@ -15,6 +15,7 @@ together.  The result is that of the plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,26 +48,25 @@ def _rank(order: Sequence[tuple[str, bool]]) -> Column:
 HEAVY_SHARE = 1000
 
 
-def heavy_keys(df: DataFrame, key: str) -> DataFrame:
-    """The keys that hold more than one in ``HEAVY_SHARE`` rows, as column ``_heavy``.
+def heavy_keys(df: DataFrame, key: str) -> list:
+    """The keys that hold more than one in ``HEAVY_SHARE`` rows.
 
-    A sketch of bounded size counts them.  Its small error only moves a key near the limit to the other side.
+    A sketch of bounded size counts them in one pass over the key column.  Its small error only moves a key
+    near the limit to the other side.
     """
     top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {HEAVY_SHARE}, {10 * HEAVY_SHARE})").alias("_top"), F.count(F.lit(1)).alias("_all"))
-    return top.select("_all", F.inline("_top")).where(F.col("count") * HEAVY_SHARE > F.col("_all")).select(F.col("item").alias("_heavy"))
+    return [r[0] for r in top.select("_all", F.inline("_top")).where(F.col("count") * HEAVY_SHARE > F.col("_all")).select("item").collect()]
 
 
 def by_weight(df: DataFrame, key: str, make: Callable[[DataFrame, Callable], DataFrame]) -> DataFrame:
-    """``make(rows, order)`` over all rows with a key, where ``order`` is ``in_one_window`` or, for heavy keys, ``ordered``."""
-    keyed, heavy = df.where(F.col(key).isNotNull()), F.broadcast(heavy_keys(df, key))
-    same = F.col(key) == F.col("_heavy")
-    return make(keyed.join(heavy, same, "left_anti"), in_one_window).unionByName(make(keyed.join(heavy, same, "left_semi"), ordered))
+    """``make(rows, order)`` over all rows with a key, where ``order`` is ``ordered`` with only the heavy keys spread."""
+    return make(df.where(F.col(key).isNotNull()), partial(ordered, heavy=heavy_keys(df, key)))
 
 
 def in_one_window(
     df: DataFrame, key: str, order: Sequence[tuple[str, bool]], bucket: Column, *, lags: Mapping[str, str] = {}, leads: Mapping[str, str] = {}, number: str | None = None
 ) -> DataFrame:
-    """As ``ordered``, with all rows of a key in one task; ``bucket`` is not needed."""
+    """As ``ordered`` where no key is heavy: all rows of a key in one task; ``bucket`` is not needed."""
     w = Window.partitionBy(key).orderBy(*_sort(order))
     columns = {out: F.lag(src).over(w) for out, src in lags.items()} | {out: F.lead(src).over(w) for out, src in leads.items()}
     return df.withColumns(columns | ({number: F.row_number().over(w).cast(T.LongType())} if number else {}))
@@ -82,26 +82,32 @@ def ordered(
     leads: Mapping[str, str] = {},
     number: str | None = None,
     weight: str | None = None,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """Adds ``lags`` (previous row's values), ``leads`` (next row's) and ``number`` (position from 1).
 
     ``order`` lists (column, nulls_last) pairs, all ascending, and ``bucket``
     must never decrease along that order within a key.  Rows with a NULL key
     are dropped.  With ``weight``, a row stands for as many rows as that column says, and
-    ``number`` is the position of the last of them.
+    ``number`` is the position of the last of them.  With ``heavy``, only those keys are spread over
+    their buckets.
     """
+    if heavy == [] and not weight:
+        return in_one_window(df.where(F.col(key).isNotNull()), key, order, bucket, lags=lags, leads=leads, number=number)
+    spread = F.lit(True) if heavy is None else F.col(key).isin(heavy)
     w = Window.partitionBy(key, "_b").orderBy(*_sort(order))
     inner = {f"_in_{out}": F.lag(src).over(w) for out, src in lags.items()}
     inner.update({f"_in_{out}": F.lead(src).over(w) for out, src in leads.items()})
     inner["_rn"] = F.row_number().over(w)
     if weight:
         inner["_in_number"] = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = df.withColumn("_b", bucket).withColumns(inner)
+    placed = df.where(F.col(key).isNotNull()).withColumn("_b", F.when(spread, bucket).otherwise(0))
+    rows = placed.withColumns(inner)
 
     rank = _rank(order)
     last = F.struct(rank.alias("r"), *[F.col(src).alias(out) for out, src in lags.items()])
     first = F.struct(rank.alias("r"), *[F.col(src).alias(out) for out, src in leads.items()])
-    summary = rows.groupBy(key, "_b").agg(
+    summary = placed.where(spread).groupBy(key, "_b").agg(
         F.max(last).alias("_last"), F.min(first).alias("_first"), F.count(F.lit(1)).alias("_n"),
         *([F.sum(weight).alias("_weight")] if weight else []),
     )
@@ -112,9 +118,9 @@ def ordered(
         F.lead("_first").over(across).alias("_next_first"),
         F.coalesce(F.sum("_weight" if weight else "_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    joined = rows.join(edges, [key, "_b"])
+    joined = rows.join(edges, [key, "_b"], "left")
     cols = {out: F.when(F.col("_rn") == 1, F.col(f"_prev_last.{out}")).otherwise(F.col(f"_in_{out}")) for out in lags}
     cols.update({out: F.when(F.col("_rn") == F.col("_n"), F.col(f"_next_first.{out}")).otherwise(F.col(f"_in_{out}")) for out in leads})
     if number:
-        cols[number] = (F.col("_offset") + F.col("_in_number" if weight else "_rn")).cast(T.LongType())
+        cols[number] = (F.coalesce("_offset", F.lit(0)) + F.col("_in_number" if weight else "_rn")).cast(T.LongType())
     return joined.withColumns(cols).select(*df.columns, *cols.keys())
