@@ -131,6 +131,12 @@ def business_pairs(hist: DataFrame, spec: FeedSpec, columns: Sequence[str]) -> D
     return sequence.by_weight(hist, spec.key, lambda rows, ordered: ordered(rows, spec.key, order, sequence.day_bucket(F.col("valid_from")), lags=lags))
 
 
+def with_end(versions: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Adds ``valid_to``, the business time of the key's next version, to captured versions; NULL on the last."""
+    order = [("valid_from", True), (spec.capture_time, False), (spec.sequence, False)]
+    return sequence.by_weight(versions, spec.key, lambda rows, ordered: ordered(rows, spec.key, order, sequence.day_bucket(F.col("valid_from")), leads={"valid_to": "valid_from"}))
+
+
 def ever_deleted(hist: DataFrame, key: str) -> DataFrame:
     """Adds ``was_ever_deleted``: true on every version of a key that has any tombstone.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
-from tidemark.plans import checks, expenses, histories, landing, lookups, maintenance, organisation, reports, risk, sketches, timelines
+from tidemark.plans import businesses, checks, deliveries, expenses, histories, landing, ledger, lookups, maintenance, organisation, reports, risk, sketches, timelines
 from tidemark.plans.expenses import Feeds, Model
 from tidemark.operators.incremental import KeyedTable
 from tidemark.sources.feeds import read_fx_rates, read_table, write_csv
@@ -363,6 +363,42 @@ def expense_marts_from_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
     return expenses.build_marts(Model(Feeds(*landed)), store_root(spark))["fct_expense_claim_audit_log"]
 
 
+def fct_expense_line_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stores the line-item fact, replaced in full."""
+    m = model(spark, feed_dir)
+    fact = lookups.line_item_fact(m.current(LINE_ITEMS), m.claim_fact(), read_fx_rates(spark, feed_dir))
+    return publish_table(fact, store_root(spark), "marts", "fct_expense_line_items")
+
+
+# The books.
+def accounting_export(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return ledger.accounting_export(model(spark, feed_dir).feeds.claims)
+
+
+def payables_roll_forward(
+    spark: SparkSession, feed_dir: str, first: dt.date = dt.date(2022, 1, 1), last: dt.date = dt.date(2025, 12, 1)
+) -> DataFrame:
+    m = model(spark, feed_dir)
+    return ledger.payables_roll_forward(m.captured(CLAIMS), m.milestones(), first, last)
+
+
+def approved_versus_now(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return ledger.approved_versus_now(m.milestones(), m.captured(CLAIMS), m.current(CLAIMS), m.captured(LINE_ITEMS), m.current(LINE_ITEMS))
+
+
+def supplier_master(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return businesses.supplier_master(m.feeds.suppliers, m.current(CLAIMS))
+
+
+def csv_deliveries(spark: SparkSession, landing_dir: str, include_deleted: bool = False) -> DataFrame:
+    """Takes in the monthly CSV files that are new in ``landing_dir``; claims awaiting payment after each month's."""
+    store = deliveries.delivery_store(spark, _state_root(spark, landing_dir, "csv_deliveries"))
+    deliveries.take_in(store, landing_dir)
+    return deliveries.awaiting_by_month(store, include_deleted)
+
+
 # Sketches: approximate answers within stated error bounds.
 def approx_claim_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sketches.amount_quantiles(model(spark, feed_dir).claim_fact())

@@ -103,6 +103,24 @@ def claims_fx_converted(fact: DataFrame, rates: DataFrame) -> DataFrame:
     return in_pounds(claims, rates, "_on").drop("_on")
 
 
+def line_item_fact(lines: DataFrame, fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each current line item with what the claim fact knows of its claim, and its amount in pounds.
+
+    The rate is that of the claim's first approval, or of the line's last update where there is none.  Lines keep their row
+    whatever claim they name.
+    """
+    claims = fact.select(
+        "claim_id", "employee_id", "employee_department", "supplier_id", "supplier_category", "latest_status", "approved_at", "paid_at",
+        F.col("is_deleted").alias("claim_is_deleted"),
+    )
+    placed = lines.join(claims, "claim_id", "left").select(
+        "line_item_id", "claim_id", "description", F.col("amount").alias("total_amount"), "currency", "category",
+        F.col("receipt_url").isNotNull().alias("has_receipt"), "updated_at", "is_deleted", *claims.columns[1:],
+        F.to_date(F.coalesce("approved_at", "updated_at")).alias("_on"),
+    )
+    return in_pounds(placed, rates, "_on").withColumnRenamed("total_amount", "amount").drop("_on", "rate_date", "gbp_per_unit")
+
+
 def spend_by_department_in_gbp(fact: DataFrame, converted: DataFrame, as_of: dt.date) -> DataFrame:
     """Month-to-date approved and paid spend per department in pounds, with the count left unconverted."""
     start = dt.datetime(as_of.year, as_of.month, 1)

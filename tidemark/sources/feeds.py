@@ -6,7 +6,7 @@ does not parse to its declared type fails the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.spec import FX_RATES_SCHEMA, FeedSpec
@@ -23,6 +23,15 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
 NO_VALUE = "\0"
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "nullValue": NO_VALUE,
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "escape": '"',
+}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Reads a landed table with a declared schema.
 
@@ -34,15 +43,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        options = {
-            "header": "true",
-            "enforceSchema": "false",
-            "mode": "FAILFAST",
-            "nullValue": NO_VALUE,
-            "timestampNTZFormat": TIMESTAMP_FORMAT,
-            "multiLine": str(line_breaks).lower(),
-            "escape": '"',
-        }
+        options = CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": str(line_breaks).lower()}
         types = {f.name: f for f in schema}
         header = spark.read.options(**options).csv(path).columns
         found = T.StructType([types.get(name, T.StructField(name, T.StringType())) for name in header])
@@ -52,6 +53,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 
+def read_csv_rows(spark: SparkSession, paths: list[str], schema: T.StructType, rejected: str) -> DataFrame:
+    """Reads CSV files whose header names the columns of ``schema`` in order, keeping rows that don't parse.
+
+    Such a row has its original text in the added column ``rejected``, which is NULL for all others.  Every
+    column is parsed, whichever are used later, so the same rows are rejected each time.
+    """
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "multiLine": "true", "columnPruning": "false", "columnNameOfCorruptRecord": rejected}
+    return spark.read.schema(T.StructType([*schema, T.StructField(rejected, T.StringType())])).options(**options).csv(paths)
+
+
 def read_feed(spark: SparkSession, root: str, spec: FeedSpec, fmt: str = "parquet") -> DataFrame:
     """Reads one change feed from the landing folder ``root`` with its declared schema."""
     return read_table(spark, feed_path(root, spec.name, fmt), spec.schema, fmt)
@@ -62,16 +73,14 @@ def read_fx_rates(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     return read_table(spark, feed_path(root, "fx_rates", fmt), FX_RATES_SCHEMA, fmt)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a feed as header CSV in the layout ``read_table`` expects; text is kept as it is."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of header CSV in the layout that this module reads; text is kept as it is."""
+    return df.write.options(
+        header=True, timestampNTZFormat=TIMESTAMP_FORMAT, escape='"', emptyValue='""', nullValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes a feed as header CSV in the layout ``read_table`` expects."""
+    csv_writer(df).mode("overwrite").csv(path)

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, sorted; none if there is no such folder."""
+    location, files = _located(spark, folder)
+    return sorted(f.getPath().getName() for f in files.listStatus(location)) if files.exists(location) else []
+
+
 def put_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Writes a small file that appears in one piece; fails if there is one of that name."""
     final, files = _located(spark, f"{folder}/{name}")
