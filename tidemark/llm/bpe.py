@@ -36,8 +36,8 @@ from tidemark.llm.tokens import digest_tokens
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space as the pattern means it (the Unicode property, without the four separators 1C to 1F).
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Words and pairs remembered by one Python worker.
-REMEMBERED = 300_000
+#: Words, and entries that fit after a token, remembered within a task; and pairs of tokens, which only new ones of those need.
+REMEMBERED, PAIRS = 300_000, 50_000
 #: Stands for the token before the first.
 START = -1
 
@@ -51,18 +51,22 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.made_of: dict[int, list[int]] = {}
         self.prefix: dict[int, int | None] = {}
-        # The entry to take after a token, by that token and the longest entry at the position.
-        self.fits = Memo(self.fit, REMEMBERED)
-        # Ids of each stretch of text that follows a space.
-        self.words = Memo(self.encode_word, REMEMBERED)
+        self.forget()
         self.automaton = ahocorasick.Automaton()
         for token, i in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
 
+    def forget(self) -> None:
+        """Begins with no words and pairs remembered, so that a worker kept for other work does not hold them."""
+        self.pairs: dict[tuple[int, int], bool] = {}
+        # The entry to take after a token, by that token and the longest entry at the position.
+        self.fits = Memo(self.fit, REMEMBERED)
+        # Ids of each stretch of text that follows a space.
+        self.words = Memo(self.encode_word, REMEMBERED)
+
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """The definition: merges the adjacent pair of lowest rank again and again, here until ``until`` parts are left."""
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -102,7 +106,7 @@ class Encoder:
                 before, a = a, self.halves(a)[1]
             else:
                 known = True
-        if len(self.pairs) >= REMEMBERED:
+        if len(self.pairs) >= PAIRS:
             self.pairs.clear()
         self.pairs[left, right] = known
         return known
@@ -197,4 +201,4 @@ def tokenize(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str
     Null texts count as empty, null and repeated ids give a row each, and an empty table gives none.
     ``ranks`` must lie at the same path on every executor.
     """
-    return digest_tokens(docs, lambda: load(ranks), id_col, text_col, keep_ids)
+    return digest_tokens(docs, lambda: load(ranks), id_col, text_col, keep_ids, lambda: load(ranks).forget())

@@ -23,14 +23,15 @@ class Tokenizer(Protocol):
     def decode(self, ids: bytes) -> bytes: ...
 
 
-def digest_tokens(docs: DataFrame, load: Callable[[], Tokenizer], id_col: str, text_col: str, keep_ids: bool) -> DataFrame:
+def digest_tokens(docs: DataFrame, load: Callable[[], Tokenizer], id_col: str, text_col: str, keep_ids: bool, done: Callable[[], None] = lambda: None) -> DataFrame:
     """Encodes every whole text and decodes the ids again.
 
     Returns ``id_col``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``
     (digests of the ids and of the decoded bytes) and, with ``keep_ids``,
     ``token_ids`` (little-endian unsigned 32-bit).  A null text counts as
     empty and has no tokens; null and repeated ids give a row each; other
-    columns are ignored.  ``load`` makes the tokenizer in each task.
+    columns are ignored.  ``load`` makes the tokenizer in each task, and ``done`` is called
+    when a task has read all its rows.
     """
     schema = T.StructType([
         docs.schema[id_col], T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
@@ -55,5 +56,6 @@ def digest_tokens(docs: DataFrame, load: Callable[[], Tokenizer], id_col: str, t
                     rows, held = [], 0
             if rows:
                 yield batch_of(rows)
+        done()
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)

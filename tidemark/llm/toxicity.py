@@ -63,8 +63,8 @@ def count_marks(sample: DataFrame) -> DataFrame:
             counts[1].clear()
 
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[label].update({m for w in set(text.split()) for m in marks(w)})
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                counts[label].update({m for w in set(text.as_py().split()) for m in marks(w)})
                 if len(counts[0]) + len(counts[1]) > REMEMBERED:
                     yield from flush()
         yield from flush()
@@ -80,7 +80,7 @@ def find_marks(texts: DataFrame, known: frozenset[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(lambda word: tuple(m for m in marks(word) if m in known), REMEMBERED)
         for batch in batches:
-            found = [sorted({m for ms in map(memo.__getitem__, set((t or "").split())) if ms for m in ms}) for t in batch.column("text").to_pylist()]
+            found = [sorted({m for ms in map(memo.__getitem__, set((t.as_py() or "").split())) if ms for m in ms}) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in others], pa.array(found, pa.list_(pa.string()))], names=schema.names)
 
     return texts.mapInArrow(run, schema)
