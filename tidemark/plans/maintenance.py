@@ -27,9 +27,9 @@ CLOSED_HISTORY_COLUMNS = [
 ]
 
 
-def append_claim_history(spark: SparkSession, landing: str, pattern: str, store: str, checkpoint: str) -> DataFrame:
+def append_claim_history(spark: SparkSession, landing: str, pattern: str, store: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Runs the claim history stream over the landing folder and returns the stored versions."""
-    incremental.stream_history(spark, landing, store, checkpoint, CLAIMS, pattern=pattern)
+    incremental.stream_history(spark, landing, store, checkpoint, CLAIMS, pattern=pattern, files_per_batch=files_per_batch)
     return incremental.read_history_store(spark, store)
 
 
