@@ -22,7 +22,7 @@ def land(spark, folder: str, part: int) -> None:
 
 
 @pytest.mark.parametrize("job", [
-    jobs.incremental_history_append, jobs.close_intervals, jobs.streaming_audit_log, jobs.streaming_awaiting_payment,
+    jobs.incremental_history_append, jobs.close_intervals, jobs.streaming_audit_log, jobs.streaming_awaiting_payment, jobs.streaming_current_state,
 ])
 def test_streams_read_the_files_in_a_feeds_folder(spark, scratch_dir, job):
     land(spark, scratch_dir, 0)
