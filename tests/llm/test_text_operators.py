@@ -132,6 +132,15 @@ def test_leaks_equal_full_comparison_for_all_changes(spark):
     assert len(expected) == len(texts) - 1
 
 
+def test_leaks_in_long_texts(spark):
+    # Made-up texts: one repeats a benchmark passage a thousand times, others hold it across the ends of the pieces that are looked up.
+    item, places = prose(20, 6), range(decontaminate.PLACES - 22, decontaminate.PLACES + 3)
+    texts = [" ".join([item] * 1000), *[f"{prose(n, 7)} {item} {prose(300, 8)}" for n in places]]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.equal_words) for r in decontaminate.find_leaks(docs(spark, texts), bench).collect()}
+    assert found == {0: (0, 13)} | {d: best_stretch(texts[d].split(), item.split()) for d in range(1, len(texts))}
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_distinct, corpus_pipeline.keep_unleaked])
 def test_right_rows_are_dropped_when_files_are_split_anew(spark, scratch_dir, monkeypatch, stage):
     texts = [prose(60, 100 + i) for i in range(12)]
