@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 
 from tests.compare import rows_of_spark
 from tests.fixture import feed_rows, write_feeds, write_one
+from tidemark.operators import incremental
 from tidemark.plans import jobs
 from tidemark.spec import CLAIMS, LINE_ITEMS
 
@@ -31,3 +34,24 @@ def test_streams_read_the_files_in_a_feeds_folder(spark, scratch_dir, job):
     land(spark, scratch_dir, 2)
     whole = job(spark, write_feeds(spark, feed_rows()))
     assert whole.count() > 0 and Counter(rows_of_spark(job(spark, scratch_dir))) == Counter(rows_of_spark(whole))
+
+
+def test_intervals_are_closed_while_the_history_is_extended(spark, monkeypatch):
+    folder, append = write_feeds(spark, feed_rows()), incremental.append_new_versions
+    begun, closed = Event(), Event()
+
+    def held(*args):
+        monkeypatch.setattr(incremental, "append_new_versions", append)
+        begun.set()
+        closed.wait(60)
+        append(*args)
+
+    monkeypatch.setattr(incremental, "append_new_versions", held)
+    with ThreadPoolExecutor(1) as other:
+        extended = other.submit(jobs.incremental_history_append, spark, folder)
+        try:
+            assert begun.wait(60)
+            versions = jobs.close_intervals(spark, folder).count()
+        finally:
+            closed.set()
+        assert versions == extended.result().count() > 0
