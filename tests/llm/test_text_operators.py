@@ -51,6 +51,23 @@ def test_tokens_equal_the_library(spark, reference):
     assert bpe.tokenize(table.limit(0), bpe.rank_file()).count() == 0
 
 
+def test_texts_encoded_together_equal_the_library(reference, monkeypatch):
+    monkeypatch.setattr(bpe, "GROUP_CHARS", 5000)
+    monkeypatch.setattr(bpe, "SIDE_BY_SIDE", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    signs = ["it's", "end.\nNext", "naïve!?", "漢字漢字", "x²", "\ta", "_b_", "😀😀", "\u00a0c", "q" * 39, "ü" * 39, "r" * 40, "\x00", "ÿ'", "a\x1cb"]
+    pick = random.Random(4)
+    mixed = [" ".join(pick.choice(signs) + pick.choice(["", " ", ",", "\n", "er"]) for _ in range(50)) for _ in range(40)]
+    texts = [t or "" for t in ODD_TEXTS] + mixed + [prose(2000, seed) for seed in range(5)]
+    encoder = bpe.Encoder(bpe.load(bpe.rank_file()).ranks)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == [reference.encode_ordinary(t) for t in texts]
+
+
+def test_entries_that_no_merge_makes_stand_for_whole_words():
+    encoder = bpe.Encoder({bytes([b]): b for b in range(256)} | {b" xyz": 256, b"yz": 257})
+    assert [list(memoryview(ids).cast("I")) for ids in encoder.encode_all(["a xyz xyzz xyz."])] == [[97, 256, 32, 120, 257, 122, 256, 46]]
+
+
 def test_compatible_pairs_are_those_that_merging_keeps():
     encoder, pick = bpe.load(bpe.rank_file()), random.Random(1)
     for _ in range(3000):

@@ -14,6 +14,9 @@ the same two tokens.  The encoder therefore
    position that has led nowhere,
 3. remembers the compatibility of each pair of tokens, which entry fits after a
    token, and the ids of each word.
+
+Where many texts are at hand (``encode_all``), their new short words are merged side by
+side in arrays, by the definition itself.
 """
 
 from __future__ import annotations
@@ -22,10 +25,14 @@ import base64
 import os
 import re
 from array import array
-from functools import lru_cache
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain, pairwise
 from string import punctuation
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -38,6 +45,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words, and entries that fit after a token, remembered within a task; and pairs of tokens, which only new ones of those need.
 REMEMBERED, PAIRS = 300_000, 50_000
+#: Characters of text whose new words are merged together, words in one array, and characters from which on a word is encoded by itself.
+GROUP_CHARS, SIDE_BY_SIDE, SHORT = 1 << 20, 4096, 40
+#: Stands between matches; UTF-8 never holds this byte.
+CUT = b"\xff"
 #: Stands for the token before the first.
 START = -1
 
@@ -66,6 +77,8 @@ class Encoder:
         self.fits = Memo(self.fit, REMEMBERED)
         # Ids of each stretch of text that follows a space.
         self.words = Memo(self.encode_word, REMEMBERED)
+        # The same, of texts that were encoded together.
+        self.together: dict[str, bytes] = {}
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """The definition: merges the adjacent pair of lowest rank again and again, here until ``until`` parts are left."""
@@ -178,6 +191,100 @@ class Encoder:
         first, *rest = _WORD_START.split(text)
         return self.encode_matches(first) + b"".join(map(self.words.__getitem__, rest))
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``encode`` of each text in turn, faster where many words are new."""
+        group, held = [], 0
+        for text in texts:
+            group.append(_WORD_START.split(text))
+            held += len(text)
+            if held > GROUP_CHARS:
+                yield from self.encode_group(group)
+                group, held = [], 0
+        yield from self.encode_group(group)
+
+    def encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+        """Ids of texts that are split into the stretches between spaces."""
+        ids, firsts = self.together, [words.pop(0) for words in group]
+        if len(ids) > REMEMBERED:
+            ids.clear()
+        new = sorted(set(chain.from_iterable(group)).difference(ids), key=len)
+        short = bisect_left(new, SHORT, key=len)
+        for at in range(0, short, SIDE_BY_SIDE):
+            words = new[at : min(short, at + SIDE_BY_SIDE)]
+            matches = [b" " + word.encode() if word.isalpha() else self.cut(word) for word in words]
+            ids.update(zip(words, self.merge_all(matches)))
+            if self.unmade:
+                ids.update((word, self.encode_word(word)) for word, found in zip(words, matches) if not self.unmade.isdisjoint(found.split(CUT)))
+        ids.update((word, self.encode_word(word)) for word in new[short:])
+        for first, words in zip(firsts, group):
+            yield self.encode_matches(first) + b"".join(map(ids.__getitem__, words))
+        for word in new[short:]:
+            del ids[word]
+
+    def cut(self, word: str) -> bytes:
+        """A space and the stretch of text after it, with ``CUT`` between its matches."""
+        letters = word.rstrip(punctuation)
+        if letters.isalpha():
+            return b" " + letters.encode() + CUT + word[len(letters) :].encode()
+        return CUT.join([match.encode("utf-8", "replace") for match in _MATCH.findall(" " + word)])
+
+    @cached_property
+    def unmade(self) -> set[bytes]:
+        """Vocabulary entries that merging does not lead to; they are only taken for a whole match."""
+        entries = sorted(self.ranks, key=len)
+        groups = [entries[at : at + SIDE_BY_SIDE] for at in range(0, len(entries), SIDE_BY_SIDE)]
+        return {entry for group in groups for entry, ids in zip(group, self.merge_all(group)) if len(ids) != 4} - {CUT}
+
+    @cached_property
+    def joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that merge, as sorted numbers (see ``join``), and the tokens that they make."""
+        made = {self.ranks[t[:i]] * self.none + self.ranks[t[i:]]: r for t, r in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        keys = sorted(made)
+        return np.array([*keys, np.iinfo(np.int64).max]), np.array([*map(made.get, keys), self.none], dtype=np.int32)
+
+    @cached_property
+    def none(self) -> int:
+        """Stands for no token in arrays; greater than all tokens."""
+        return max(self.tokens) + 1
+
+    @cached_property
+    def of_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The token of each byte, and of each pair of bytes; ``none`` for ``CUT``."""
+        single = np.array([*(self.ranks[bytes([b])] for b in range(CUT[0])), self.none], dtype=np.int32)
+        return single, self.join(single[:, None], single[None, :]).astype(np.int32)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges to, which is its rank, too; ``none`` where it does not merge."""
+        keys, made = self.joins
+        pair = np.where((left == self.none) | (right == self.none), -1, left.astype(np.int64) * self.none + right)
+        at = keys.searchsorted(pair)
+        return np.where(keys[at] == pair, made[at], self.none)
+
+    def merge_all(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """The ids of each word.  Every step merges the first pair of lowest rank in each word that has one."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        width, column = sizes.max() + 2, np.arange(sizes.max() + 2)
+        # A row holds ``CUT``, the bytes of its word, and ``CUT`` to its end.
+        data = np.full((len(words), width), CUT[0], dtype=np.uint8)
+        data[(column > 0) & (column <= sizes[:, None])] = np.frombuffer(b"".join(words), dtype=np.uint8)
+        data, (single, double) = data.ravel(), self.of_bytes
+        tokens, pairs = single[data], np.append(double[data[:-1], data[1:]], self.none)
+        before, after = np.arange(len(tokens)) - 1, np.arange(len(tokens)) + 1
+        rows, live = pairs.reshape(-1, width), np.arange(len(words))
+        while len(live):
+            at = live * width + rows[live].argmin(1)
+            made = pairs[at]
+            more = made < self.none
+            live, at, made = live[more], at[more], made[more]
+            gone, left = after[at], before[at]
+            right = after[gone]
+            tokens[at], tokens[gone], pairs[gone] = made, self.none, self.none
+            after[at], before[right] = right, at
+            pairs[at], pairs[left] = self.join(made, tokens[right]), self.join(tokens[left], made)
+        kept = tokens != self.none
+        ids, ends = tokens[kept].astype("<u4").tobytes(), (4 * kept.reshape(-1, width).sum(1)).tolist()
+        return (ids[a:b] for a, b in pairwise(accumulate(ends, initial=0)))
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))

@@ -88,8 +88,8 @@ def cut_sequences(docs: DataFrame, ranks: str, sequence_tokens: int, id_col: str
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], names=schema.names)
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py() or ""), dtype="<u4")
+            for key, encoded in zip(batch.column(0), encoder.encode_all(text.as_py() or "" for text in batch.column(1))):
+                ids = np.frombuffer(encoded, dtype="<u4")
                 begun.append((key.as_py(), len(held) * sequence_tokens // stride, len(ids)))
                 held += np.append(ids, end).astype(kind).tobytes()
                 if len(held) > max(stride, BATCH_BYTES):
