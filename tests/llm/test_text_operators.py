@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -68,6 +69,24 @@ def test_entries_that_no_merge_makes_stand_for_whole_words():
     assert [list(memoryview(ids).cast("I")) for ids in encoder.encode_all(["a xyz xyzz xyz."])] == [[97, 256, 32, 120, 257, 122, 256, 46]]
 
 
+def test_each_word_is_merged_once_whatever_signs_follow(monkeypatch):
+    encoder, merged = bpe.Encoder(bpe.load(bpe.rank_file()).ranks), Counter()
+    assert not encoder.unmade
+    merge_all = encoder.merge_all
+    monkeypatch.setattr(encoder, "merge_all", lambda words: merged.update(m for word in words for m in word.split(bpe.CUT)) or merge_all(words))
+    texts = ["so qumblor, then qumblor. A qumblor!", "qumblor; qumblor? (qumblor)"]
+    assert [*encoder.encode_all(texts)] == [*map(encoder.encode, texts)]
+    assert merged[b" qumblor"] == 1
+
+
+def test_texts_are_cut_at_bounds_of_matches(reference):
+    signs = ["a", "é", "漢", " ", "  ", "\n", "\u00a0", "\u2003", "\u3000", "\u1680", "\x85", "“", "«", "か", "'s", "'", "7", ".", "_", "\x1c", "\u0301"]
+    pick = random.Random(8)
+    texts = ["".join(pick.choice(signs) for _ in range(pick.randrange(12))) for _ in range(5000)]
+    encoder = bpe.Encoder(bpe.load(bpe.rank_file()).ranks)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == [reference.encode_ordinary(t) for t in texts]
+
+
 def test_compatible_pairs_are_those_that_merging_keeps():
     encoder, pick = bpe.load(bpe.rank_file()), random.Random(1)
     for _ in range(3000):
@@ -100,6 +119,17 @@ def test_shards_hold_every_document_in_order(spark, scratch_dir, reference):
     assert training_order.write_shards(table.limit(0), f"{scratch_dir}/none", bpe.rank_file()).count() == 0
 
 
+def test_sequences_move_compressed_together(spark):
+    tokens = [np.random.default_rng(i).zipf(1.3, 2048).clip(max=50_000).astype("<u2").tobytes() for i in range(90)]
+    rows = spark.createDataFrame([(0, i, t) for i, t in enumerate(tokens)], "part long, number long, tokens binary").coalesce(1)
+    packed = training_order.pack_sequences(rows, 80, lambda part, number: number * 37 % 90).collect()
+    assert sorted((r.shard, len(r.slots)) for r in packed) == [(0, 16), (0, 64), (1, 10)]
+    assert sum(len(r.tokens) for r in packed) < 0.6 * sum(map(len, tokens))
+    whole = {r.slots[0]: pa.decompress(r.tokens, 4096 * len(r.slots), "zstd", asbytes=True) for r in packed}
+    found = {slot: whole[r.slots[0]][4096 * i : 4096 * (i + 1)] for r in packed for i, slot in enumerate(r.slots)}
+    assert found == {i * 37 % 90: t for i, t in enumerate(tokens)}
+
+
 def test_archives_are_read_alike_in_any_splits(spark, scratch_dir):
     # Made-up pages; one holds bytes that look like the start of a gzip member.
     html = ["<p>a</p>", "<p>a</p>", "", None, "\x1f\x8b\x08 not an archive", prose(30_000, 1), "<p>a</p>"]

@@ -15,8 +15,8 @@ the same two tokens.  The encoder therefore
 3. remembers the compatibility of each pair of tokens, which entry fits after a
    token, and the ids of each word.
 
-Where many texts are at hand (``encode_all``), their new short words are merged side by
-side in arrays, by the definition itself.
+Where many texts are at hand (``encode_all``), they are cut into words in arrays, each distinct
+word is encoded once, and new short words are merged side by side, by the definition itself.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from string import punctuation
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -45,8 +46,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words, and entries that fit after a token, remembered within a task; and pairs of tokens, which only new ones of those need.
 REMEMBERED, PAIRS = 300_000, 50_000
-#: Characters of text whose new words are merged together, words in one array, and characters from which on a word is encoded by itself.
-GROUP_CHARS, SIDE_BY_SIDE, SHORT = 1 << 20, 4096, 40
+#: Characters of text whose words are encoded together, words in one array, and bytes from which on a word is encoded by itself.
+GROUP_CHARS, SIDE_BY_SIDE, SHORT = 1 << 21, 4096, 40
 #: Stands between matches; UTF-8 never holds this byte.
 CUT = b"\xff"
 #: Stands for the token before the first.
@@ -54,6 +55,32 @@ START = -1
 
 _MATCH = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]").replace(r"\S", f"[^{WHITE_SPACE}]"))
 _WORD_START = re.compile(f" (?=[^{WHITE_SPACE}])")
+#: White space in UTF-8, as numbers of one to three bytes; and the kinds of single bytes.
+_WHITE = [int.from_bytes(c.encode()) for c in map(chr, range(0x3001)) if re.match(f"[{WHITE_SPACE}]", c)]
+_IS_WHITE, _LEADS_WHITE = np.isin(np.arange(256), _WHITE), np.isin(np.arange(256), [w >> 8 * (1 + (w > 0xFFFF)) for w in _WHITE if w > 0xFF])
+_IS_LETTER, _IS_OTHER = (np.array([bytes([b]).isalpha() == letter and b < 128 for b in range(256)]) for letter in (True, False))
+
+
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts in UTF-8, laid end to end, can be cut without changing the matches of the split pattern.
+
+    That is at ``ends`` (0 and the end of each text), at a space before anything but white space, and
+    between an ASCII letter and another ASCII character.
+    """
+    after = np.append(data[1:], np.zeros(3, dtype=np.uint8))
+    spaces = np.flatnonzero(data == ord(" "))
+    following = after[spaces]
+    white = _IS_WHITE[following]
+    at = np.flatnonzero(_LEADS_WHITE[following])
+    two = after[spaces[at]].astype(np.int32) << 8 | after[spaces[at] + 1]
+    white[at] = np.isin(two, _WHITE) | np.isin(two << 8 | after[spaces[at] + 2], _WHITE)
+    # White space that ends a text stays whole.
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[spaces[~white]] = True
+    cut[ends[1:] - 1] = False
+    cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_OTHER[data[1:]]
+    cut[ends] = True
+    return np.flatnonzero(cut)
 
 
 class Encoder:
@@ -77,8 +104,9 @@ class Encoder:
         self.fits = Memo(self.fit, REMEMBERED)
         # Ids of each stretch of text that follows a space.
         self.words = Memo(self.encode_word, REMEMBERED)
-        # The same, of texts that were encoded together.
-        self.together: dict[str, bytes] = {}
+        # Ids of the words of texts that were encoded together: of the latest ones, and of those before them.
+        self.together: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """The definition: merges the adjacent pair of lowest rank again and again, here until ``until`` parts are left."""
@@ -195,38 +223,51 @@ class Encoder:
         """``encode`` of each text in turn, faster where many words are new."""
         group, held = [], 0
         for text in texts:
-            group.append(_WORD_START.split(text))
+            group.append(text.encode("utf-8", "replace"))
             held += len(text)
             if held > GROUP_CHARS:
                 yield from self.encode_group(group)
                 group, held = [], 0
         yield from self.encode_group(group)
 
-    def encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
-        """Ids of texts that are split into the stretches between spaces."""
-        ids, firsts = self.together, [words.pop(0) for words in group]
-        if len(ids) > REMEMBERED:
-            ids.clear()
-        new = sorted(set(chain.from_iterable(group)).difference(ids), key=len)
+    def encode_group(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of texts in UTF-8, each distinct word of which is encoded once."""
+        ends = np.cumsum([0, *map(len, texts)])
+        if not ends[-1]:
+            yield from texts
+            return
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        bounds = word_bounds(data, ends)
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        _, offsets, ids = pa.array(self.encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices).buffers()
+        for a, b in pairwise(np.frombuffer(offsets, dtype=np.int64)[bounds.searchsorted(ends)].tolist()):
+            yield ids[a:b].to_pybytes()
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct stretches of text, which no match of the split pattern exceeds."""
+        if len(self.together) > REMEMBERED // 2:
+            self.older, self.together = self.together, {}
+        ids, older = self.together, self.older
+        new = set(words).difference(ids)
+        again = new.intersection(older)
+        ids.update(zip(again, map(older.__getitem__, again)))
+        new = sorted(new.difference(again), key=len)
         short = bisect_left(new, SHORT, key=len)
         for at in range(0, short, SIDE_BY_SIDE):
-            words = new[at : min(short, at + SIDE_BY_SIDE)]
-            matches = [b" " + word.encode() if word.isalpha() else self.cut(word) for word in words]
-            ids.update(zip(words, self.merge_all(matches)))
+            some = new[at : min(short, at + SIDE_BY_SIDE)]
+            matches = [word if (text := word.decode()).removeprefix(" ").isalpha() else self.cut(text) for word in some]
+            ids.update(zip(some, self.merge_all(matches)))
             if self.unmade:
-                ids.update((word, self.encode_word(word)) for word, found in zip(words, matches) if not self.unmade.isdisjoint(found.split(CUT)))
-        ids.update((word, self.encode_word(word)) for word in new[short:])
-        for first, words in zip(firsts, group):
-            yield self.encode_matches(first) + b"".join(map(ids.__getitem__, words))
+                ids.update((word, self.encode_matches(word.decode())) for word, found in zip(some, matches) if not self.unmade.isdisjoint(found.split(CUT)))
+        ids.update((word, self.encode_matches(word.decode())) for word in new[short:])
+        found = [*map(ids.__getitem__, words)]
         for word in new[short:]:
             del ids[word]
+        return found
 
-    def cut(self, word: str) -> bytes:
-        """A space and the stretch of text after it, with ``CUT`` between its matches."""
-        letters = word.rstrip(punctuation)
-        if letters.isalpha():
-            return b" " + letters.encode() + CUT + word[len(letters) :].encode()
-        return CUT.join([match.encode("utf-8", "replace") for match in _MATCH.findall(" " + word)])
+    def cut(self, text: str) -> bytes:
+        """A stretch of text with ``CUT`` between its matches."""
+        return CUT.join([match.encode() for match in _MATCH.findall(text)])
 
     @cached_property
     def unmade(self) -> set[bytes]:

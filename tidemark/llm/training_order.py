@@ -8,14 +8,15 @@ stop and go on.  ``write_shards`` therefore fixes the order once:
 * every sequence gets a global slot from a keyed permutation of 0..n-1, a
   Feistel network whose result is mapped again while it lies beyond n-1 (cycle
   walking), so no shuffle list is ever held;
-* the slots are dealt out in ranges of equal length, one to a shard, and written in order.
+* the slots are dealt out in ranges of equal length, one to a shard, and written in order.  What one
+  task sends to a shard is compressed together, since single sequences shrink less;
   All sequences take the same number of bytes, so slot times stride is the byte offset of a
   sequence in the shards taken together, and a reader resumes with one seek.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from tidemark.llm.tokens import BATCH_BYTES
 from tidemark.sources.storage import scratch_path
 
 ROUNDS = 6
+#: How hard tokens are compressed while they are stored and moved, and bytes of tokens compressed together at most.
+ZSTD_LEVEL, PACKED_BYTES = 5, 1 << 18
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
@@ -97,18 +100,28 @@ def cut_sequences(docs: DataFrame, ranks: str, sequence_tokens: int, id_col: str
         if held:
             held += np.full(-len(held) % stride // np.dtype(kind).itemsize, end, dtype=kind).tobytes()
             yield cut(len(held) // stride)
+        encoder.forget()
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
-def assign_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
-    """Adds ``sequence``, the number of each stored sequence, and ``slot``, its place in the training order; also returns how many there are.
+def count_sequences(sequences: DataFrame) -> tuple[np.ndarray, int]:
+    """The number of the first sequence that each task made, and how many sequences there are.
 
     One count per task that made sequences reaches Spark's driver.
     """
     counts = dict(sorted(sequences.groupBy("part").agg(F.count(F.lit(1))).collect()))
     n, first = sum(counts.values()), np.zeros(max(counts, default=0) + 1, dtype=np.int64)
     first[list(counts)] = np.cumsum([0, *counts.values()])[:-1]
+    return first, n
+
+
+def assign_slots(sequences: DataFrame, key: int, counted: tuple[np.ndarray, int] | None = None) -> tuple[DataFrame, int]:
+    """Adds ``sequence``, the number of each stored sequence, and ``slot``, its place in the training order; also returns how many there are.
+
+    ``counted`` is the result of ``count_sequences``, if that is known.
+    """
+    first, n = counted or count_sequences(sequences)
 
     @F.pandas_udf(T.LongType())
     def number(part, place):
@@ -121,6 +134,28 @@ def assign_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
     return sequences.withColumn("sequence", number("part", "number")).withColumn("slot", slot("sequence")), n
 
 
+def pack_sequences(sequences: DataFrame, per_shard: int, find_slots: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Puts sequences of the same shard together: ``shard``, ``slots``, and their compressed ``tokens`` in that order.
+
+    ``find_slots`` gives the slots of sequences by ``part`` and ``number``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=ZSTD_LEVEL)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            slots, tokens = find_slots(batch.column(0).to_numpy(), batch.column(1).to_numpy()), batch.column(2)
+            order, most = slots.argsort(), max(1, PACKED_BYTES // len(tokens[0].as_buffer()))
+            shards = np.split(order, np.flatnonzero(np.diff(slots[order] // per_shard)) + 1)
+            groups = [shard[at : at + most] for shard in shards for at in range(0, len(shard), most)]
+            packed = [codec.compress(b"".join(tokens.take(pa.array(group)).to_pylist()), asbytes=True) for group in groups]
+            columns = [slots[group[0]] // per_shard for group in groups], [slots[group] for group in groups], packed
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.list_(pa.int64()), pa.binary()))], names=["shard", "slots", "tokens"])
+
+    return sequences.select("part", "number", "tokens").mapInArrow(run, "shard int, slots array<long>, tokens binary")
+
+
 def write_shards(
     docs: DataFrame,
     folder: str,
@@ -138,31 +173,35 @@ def write_shards(
     sequence's place in the training order), ``first_token`` (within the sequence) and ``n_tokens`` (without
     the end mark), a row per input row.  A document that is longer than the rest of its sequence goes on in the next
     ones by number; ``permute`` gives their slots.  Ids are stored in 16 bits where the vocabulary allows
-    it, else in 32.  Every shard but the last holds ``shard_bytes``, and a task sorts one.  A null text counts
+    it, else in 32.  Every shard but the last holds ``shard_bytes``, and a task holds one in memory.  A null text counts
     as empty: its document is a lone end mark.  An empty table writes nothing.
     """
     spark, store = docs.sparkSession, scratch_path(docs.sparkSession, "sequences")
-    cut_sequences(docs, ranks, sequence_tokens, id_col, text_col).write.option("compression", "zstd").parquet(store)
-    numbered, n = assign_slots(spark.read.parquet(store), key)
+    cut_sequences(docs, ranks, sequence_tokens, id_col, text_col).write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": ZSTD_LEVEL}).parquet(store)
+    sequences = spark.read.parquet(store)
+    first, n = counted = count_sequences(sequences)
     stride = sequence_tokens * np.dtype(token_type(len(bpe.load(ranks).ranks))).itemsize
     per_shard = max(1, shard_bytes // stride)
     shards = max(1, -(-n // per_shard))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next((b for b in batches if b.num_rows), None)
-        if first is None:
-            return
-        shard, written = first.column(0)[0].as_py() // per_shard, 0
-        with files.finished_file(folder, f"shard-{shard:05d}.bin") as out:
-            for batch in (b for group in ([first], batches) for b in group):
-                for tokens in batch.column(1):
-                    out.write(tokens.as_buffer())
-                written += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([written])], names=["shard", "sequences"])
-
-    dealt = numbered.select("slot", "tokens").repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
+        codec, shard, written = pa.Codec("zstd"), None, 0
+        for batch in batches:
+            for number, slots, packed in zip(*batch.columns):
+                if shard is None:
+                    shard = number.as_py()
+                    held = np.empty((min(per_shard, n - shard * per_shard), stride), dtype=np.uint8)
+                places = slots.values.to_numpy() - shard * per_shard
+                held[places] = np.frombuffer(codec.decompress(packed.as_buffer(), len(places) * stride), dtype=np.uint8).reshape(-1, stride)
+                written += len(places)
+        if shard is not None:
+            with files.finished_file(folder, f"shard-{shard:05d}.bin") as out:
+                out.write(held)
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([written])], names=["shard", "sequences"])
+
+    dealt = pack_sequences(sequences, per_shard, lambda part, number: permute(first[part] + number, n, key)).repartitionById(shards, F.col("shard"))
     dealt.mapInArrow(write, "shard long, sequences long").write.format("noop").mode("overwrite").save()
-    placed = numbered.select("sequence", "slot", F.inline(F.arrays_zip("ids", "first_tokens", "counts")))
+    placed = assign_slots(sequences, key, counted)[0].select("sequence", "slot", F.inline(F.arrays_zip("ids", "first_tokens", "counts")))
     return placed.select(F.col("ids").alias(id_col), "sequence", "slot", F.col("first_tokens").alias("first_token"), F.col("counts").alias("n_tokens"))
 
 
